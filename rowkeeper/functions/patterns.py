@@ -17,8 +17,11 @@ NUMBER_RUN = r"[0-9](?:[ ()-]*[0-9]){6,}"
 CARD = r"(?<![0-9])[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{4}(?![0-9])"
 
 # White space that breaks joins: space, tab, CR, LF, no-break space, zero-width space.
-STRAY_SPACE_CLASS = "[ \t\r\n ​]"
-UNUSUAL_SPACE_CLASS = "[\t\r\n ​]"
+STRAY_SPACE_CLASS = "[ \t\r\n\u00a0\u200b]"
+UNUSUAL_SPACE_CLASS = "[\t\r\n\u00a0\u200b]"
+
+# Tab, no-break space and zero-width space: invisible or unusual white space.
+INVISIBLE_SPACE_CLASS = "[\\t\\u00a0\\u200b]"
 
 EMAIL_TOKEN = "[email]"
 NUMBER_TOKEN = "[number]"
