@@ -159,13 +159,13 @@ FROM v
 
 # Replays the feed key by key in order with a recursive walk; an independent
 # statement of the same result as the aggregate-based apply.
-APPLY_CHANGES_SQL = """
+_REPLAY_SQL = """
 WITH RECURSIVE
 start AS (
   SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY updated_at DESC) rn
                               FROM accounts_copy) WHERE rn = 1),
 ch AS (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY seq, change_id) AS k
-       FROM (SELECT DISTINCT * FROM row_changes)),
+       FROM (SELECT DISTINCT * FROM row_changes) __ACCEPTED__),
 keys AS (SELECT account_id FROM start UNION SELECT account_id FROM ch),
 walk(account_id, k, present, login, full_name, email, phone, birth_date, city, balance, status,
      created_at, updated_at, note, synced_at) AS (
@@ -194,3 +194,8 @@ SELECT account_id, login, full_name, email, phone, birth_date, city, balance, st
 FROM walk
 QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY k DESC) = 1 AND present
 """
+
+APPLY_CHANGES_SQL = _REPLAY_SQL.replace("__ACCEPTED__", "")
+
+GUARDED_CHANGE_STREAM_SQL = _REPLAY_SQL.replace(
+    "__ACCEPTED__", "c WHERE EXISTS (SELECT 1 FROM context_policy p WHERE p.context = c.context AND p.op = c.op)")

@@ -75,3 +75,52 @@ def change_audit_stream(spark: SparkSession, folder: str) -> DataFrame:
     return SC.read_audit(spark, out)
 
 
+
+
+LOGGED_EVENTS_SQL = """
+SELECT * FROM table_accesses
+WHERE epoch_us(received_at) - epoch_us(ts) <= 86400000000
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at, ts, login, host, app_name, table_name,
+                                        action, rows_touched, duration_ms) = 1
+"""
+
+ACCESS_LOG_STREAM_SQL = LOGGED_EVENTS_SQL
+
+ACCESS_COUNTS_HOURLY_STREAM_SQL = f"""
+SELECT table_name, action, date_trunc('hour', ts) AS hour, CAST(count(*) AS BIGINT) AS events,
+       CAST(sum(rows_touched) AS BIGINT) AS rows_touched
+FROM ({LOGGED_EVENTS_SQL}) GROUP BY ALL
+"""
+
+LOGIN_SESSIONS_STREAM_SQL = f"""
+WITH e AS (SELECT * FROM ({LOGGED_EVENTS_SQL}) WHERE login IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch_us(ts) - epoch_us(lag(ts) OVER w) > 1800000000
+                     THEN 1 ELSE 0 END AS new_session
+      FROM e WINDOW w AS (PARTITION BY login ORDER BY ts, event_id)),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY login ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT login, min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS session_end,
+       CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT table_name) AS BIGINT) AS tables
+FROM s GROUP BY login, sid
+"""
+
+_GUARD_SQL = """
+WITH ch AS (SELECT DISTINCT * FROM row_changes),
+pol AS (SELECT DISTINCT context, op FROM context_policy)
+SELECT ch.*, (p.context IS NOT NULL) AS accepted,
+       CASE WHEN p.context IS NOT NULL THEN 'ok'
+            WHEN ch.context IS NULL THEN 'no_context'
+            WHEN ch.context NOT IN (SELECT context FROM context_policy) THEN 'unknown_context'
+            ELSE 'op_not_allowed' END AS reason
+FROM ch LEFT JOIN pol p ON p.context = ch.context AND p.op = ch.op
+"""
+
+REJECTED_CHANGES_STREAM_SQL = f"""
+SELECT change_id, account_id, op, context, seq, changed_at, email, phone, status, balance, reason
+FROM ({_GUARD_SQL}) WHERE NOT accepted
+"""
+
+CHANGE_VOLUME_STREAM_SQL = """
+SELECT CAST(changed_at AS DATE) AS day, context, op, CAST(count(DISTINCT change_id) AS BIGINT) AS changes,
+       CAST(count(DISTINCT account_id) AS BIGINT) AS accounts
+FROM row_changes GROUP BY ALL
+"""
