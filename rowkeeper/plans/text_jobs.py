@@ -257,20 +257,28 @@ FROM t GROUP BY 1, 2
 """
 
 
-def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Accounts of one person, linked through a shared address or phone
-    number (7+ digits), directly or through other accounts."""
-    from rowkeeper.operators.graph import connected_groups
+def identity_links(spark: SparkSession, folder: str) -> DataFrame:
+    """(account_id, group_key): each account with the person address and the
+    phone number (7+ digits) it holds, and a key of its own so that accounts
+    without either still form a group."""
     acc = load(spark, folder, "accounts")
     g = email_groups(acc).select("account_id", "dedup_address")
     by_mail = g.filter(F.col("dedup_address").isNotNull()).select(
-        F.col("account_id").alias("node"), F.concat(F.lit("e:"), "dedup_address").alias("group_key"))
+        "account_id", F.concat(F.lit("e:"), "dedup_address").alias("group_key"))
     digits = F.regexp_replace(F.col("phone"), "[^0-9]", "")
-    by_phone = acc.select(F.col("account_id").alias("node"), digits.alias("d")).filter(F.length("d") >= 7).select(
-        "node", F.concat(F.lit("p:"), "d").alias("group_key"))
-    self_links = acc.select(F.col("account_id").alias("node"),
+    by_phone = acc.select("account_id", digits.alias("d")).filter(F.length("d") >= 7).select(
+        "account_id", F.concat(F.lit("p:"), "d").alias("group_key"))
+    self_links = acc.select("account_id",
                             F.concat(F.lit("a:"), F.col("account_id").cast("string")).alias("group_key"))
-    labels = connected_groups(by_mail.unionByName(by_phone).unionByName(self_links))
+    return by_mail.unionByName(by_phone).unionByName(self_links)
+
+
+def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts of one person, linked through a shared address or phone
+    number (7+ digits), directly or through other accounts."""
+    from rowkeeper.operators.graph import connected_groups
+    links = identity_links(spark, folder).select(F.col("account_id").alias("node"), "group_key")
+    labels = connected_groups(links)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("account_id"), F.col("label").alias("cluster_id"),
                                               "cluster_size")
