@@ -25,8 +25,16 @@ def run_until_done(stream: DataFrame, process, checkpoint: str) -> None:
 
 
 def write_days(df: DataFrame, root: str, batch_id: int, day_col: str = "day") -> None:
-    """Append one batch's rows to a store partitioned by (day, batch)."""
-    (df.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+    """Append one batch's rows to a store partitioned by (day, batch).
+
+    Rows are range-partitioned by day first (ties split by a hash of the
+    whole row, so a busy day still spreads over many tasks), so each task
+    writes one or two day folders instead of every task writing a small file
+    into every day.
+    """
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    (df.repartitionByRange(F.col(day_col), spread)
+     .withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(day_col, "batch").parquet(root))
 
 
