@@ -94,18 +94,30 @@ SESSION_COLUMNS = ["login", "session_start", "session_end", "events", "tables"]
 
 def sessions_of(events: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
     """Sessions of logins: a new session starts when an event comes more than
-    the gap after the previous one. session_end is the last event plus the gap."""
+    the gap after the previous one. session_end is the last event plus the gap.
+
+    Built in two steps so that a login holding a large share of the events
+    is never sorted whole in one task: Spark's session windows are first
+    formed inside each (login, hour), where partial aggregation keeps only
+    counts and table sets; the partial sessions, a few per login and hour,
+    are then chained across hours by a running maximum of their last event.
+    """
     from pyspark.sql import Window
-    w = Window.partitionBy("login").orderBy("ts", "event_id")
-    e = events.withColumn("_prev", F.lag("ts").over(w))
-    e = e.withColumn("_new", F.when(F.col("_prev").isNull() | (
-        F.unix_micros("ts") - F.unix_micros("_prev") > F.lit(gap_us)), 1).otherwise(0))
-    e = e.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return e.groupBy("login", "_sid").agg(
-        F.min("ts").alias("session_start"),
-        F.timestamp_micros(F.max(F.unix_micros("ts")) + F.lit(gap_us)).alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct("table_name").alias("tables")).select(*SESSION_COLUMNS)
+    parts = (events.groupBy("login", F.date_trunc("hour", "ts").alias("_hour"),
+                            F.session_window("ts", f"{gap_us} microseconds").alias("_w"))
+             .agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"), F.count(F.lit(1)).alias("_n"),
+                  F.collect_set("table_name").alias("_t")))
+    w = Window.partitionBy("login").orderBy("_lo", "_hi")
+    seen_hi = F.max(F.unix_micros("_hi")).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.withColumn("_new", F.when(seen_hi.isNull() | (F.unix_micros("_lo") - seen_hi > F.lit(gap_us)), 1)
+                             .otherwise(0))
+    parts = parts.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return parts.groupBy("login", "_sid").agg(
+        F.min("_lo").alias("session_start"),
+        F.timestamp_micros(F.max(F.unix_micros("_hi")) + F.lit(gap_us)).alias("session_end"),
+        F.sum("_n").cast("bigint").alias("events"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("_t")))).cast("bigint").alias("tables")).select(
+        *SESSION_COLUMNS)
 
 
 def _day_span(lo, hi) -> list:
