@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
+from rowkeeper.operators.keys import positions_in_key
 from rowkeeper.session import bounded_broadcast
 
 REASONS = ["ok", "no_context", "unknown_context", "op_not_allowed"]
@@ -100,17 +100,20 @@ def version_history(start: DataFrame, changes: DataFrame, key: str, order: list[
     Version 0 is the start row (valid from ``start_time``); each insert or
     update makes the next version; a delete makes none but ends the current
     one. valid_to is the time of the next event of the key, or null.
+
+    Events are numbered within their key by :func:`positions_in_key` and the
+    next event is found by an equi-join on (key, position + 1), so a key with
+    a large share of the changes is spread over many tasks, not sorted in one.
     """
+    oc = [f"_o{i}" for i in range(len(order))]
     s = start.select(key, *values, F.col(start_time).alias("_t"),
                      F.lit(None).cast("bigint").alias(id_col), F.lit("start").alias("_op"),
-                     F.lit(0).alias("_src"), *[F.lit(None).cast("bigint").alias(f"_o{i}") for i in range(len(order))])
+                     F.lit(0).alias("_src"), *[F.lit(None).cast("bigint").alias(c) for c in oc])
     c = changes.select(key, *values, F.col(time_col).alias("_t"), F.col(id_col), F.col(op).alias("_op"),
-                       F.lit(1).alias("_src"), *[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)])
-    ev = s.unionByName(c)
-    w = Window.partitionBy(key).orderBy("_src", *[f"_o{i}" for i in range(len(order))])
-    ev = ev.withColumn("valid_to", F.lead("_t").over(w))
-    versions = ev.filter(F.col("_op") != "delete")
-    wv = Window.partitionBy(key).orderBy("_src", *[f"_o{i}" for i in range(len(order))])
-    return versions.select(
-        key, (F.row_number().over(wv) - 1).alias("version"), *values,
-        F.col("_t").alias("valid_from"), "valid_to", id_col)
+                       F.lit(1).alias("_src"), *[F.col(o).alias(oc[i]) for i, o in enumerate(order)])
+    ev = positions_in_key(s.unionByName(c), [key], ["_src", *oc])
+    nxt = ev.select(F.col(key).alias("_nk"), (F.col("_pos") - 1).alias("_np"), F.col("_t").alias("valid_to"))
+    ev = ev.join(nxt, (F.col(key) == F.col("_nk")) & (F.col("_pos") == F.col("_np")), "left")
+    versions = ev.filter(F.col("_op") != "delete").select(key, *values, "_t", "valid_to", id_col, "_src", *oc)
+    versions = positions_in_key(versions, [key], ["_src", *oc], "version")
+    return versions.select(key, "version", *values, F.col("_t").alias("valid_from"), "valid_to", id_col)

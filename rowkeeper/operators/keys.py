@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -85,3 +86,37 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column], count_co
     extra = [count_col] if count_col else []
     return out.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols], *extra).select(
         *df.columns, *extra)
+
+
+def positions_in_key(df: DataFrame, keys: list[str], order: list[str], pos_col: str = "_pos") -> DataFrame:
+    """Add the 0-based position of every row within its key, by ``order``.
+
+    The same numbers as ``row_number() - 1`` over a window partitioned by the
+    key, but without a per-key window, which would sort every row of a key in
+    one task: the rows are range-partitioned and sorted by (keys, order), so
+    a key holding a large share of the rows spreads over many tasks; each row
+    gets its global rank from its place in its task plus the rows of the
+    tasks before (one small count per task, broadcast), and its position is
+    that rank minus the least rank of its key (a partial aggregate). The result is checkpointed, as later steps
+    read it more than once. Ties in
+    (keys, order) are broken by a hash of the whole row, so a recomputed
+    task numbers its rows as before; rows equal in every column may swap.
+    """
+    from rowkeeper.session import cut_lineage
+    tie = F.xxhash64(*[F.col(c) for c in df.columns if not isinstance(df.schema[c].dataType, T.MapType)])
+    cols = [F.col(c) for c in [*keys, *order]]
+    ranked = (df.withColumn("_tie", tie).repartitionByRange(*cols, F.col("_tie"))
+              .sortWithinPartitions(*cols, "_tie")
+              .withColumn("_task", F.spark_partition_id())
+              .withColumn("_local", F.monotonically_increasing_id()))
+    ranked = ranked.withColumn("_local", F.col("_local") - F.shiftleft(F.col("_task").cast("bigint"), 33))
+    per_task = ranked.groupBy("_task").agg(F.count(F.lit(1)).alias("_n"))
+    from pyspark.sql import Window
+    offsets = per_task.select("_task", (F.sum("_n").over(Window.orderBy("_task")) - F.col("_n")).alias("_before"))
+    glob = ranked.join(F.broadcast(offsets), "_task").select(
+        *df.columns, (F.col("_before") + F.col("_local")).alias("_rank"))
+    first = glob.groupBy(*keys).agg(F.min("_rank").alias("_first"))
+    first = first.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_first")
+    same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)])
+    out = glob.join(first, same_key).select(*df.columns, (F.col("_rank") - F.col("_first")).alias(pos_col))
+    return cut_lineage(out)

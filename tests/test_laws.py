@@ -357,3 +357,29 @@ def test_hex_sums_by_python_integers(spark, folder):
             n[r.ledger] += 1
     got = {r.ledger: (r.rows, r.total_hex) for r in numeral_jobs.hex_ledger_sums(spark, folder).collect()}
     assert got == {k: (n[k], _in_base(tot[k], 16)) for k in n}
+
+
+# --- change feed -----------------------------------------------------------
+
+def test_version_history_by_brute_force(spark, folder):
+    from rowkeeper.plans import change_jobs
+    start = {r.account_id: r for r in change_jobs.start_state(spark, folder).collect()}
+    acc = change_jobs.judged(spark, folder).filter("accepted").collect()
+    events = collections.defaultdict(list)
+    for k, r in start.items():
+        events[k].append(((0, -1, -1), "start", r.email, r.phone, r.status, r.balance, r.updated_at, None))
+    for r in acc:
+        events[r.account_id].append(((1, r.seq, r.change_id), r.op, r.email, r.phone, r.status, r.balance,
+                                     r.changed_at, r.change_id))
+    want = set()
+    for k, evs in events.items():
+        evs.sort(key=lambda e: e[0])
+        version = 0
+        for i, e in enumerate(evs):
+            if e[1] == "delete":
+                continue
+            valid_to = evs[i + 1][6] if i + 1 < len(evs) else None
+            want.add((k, version, *e[2:6], e[6], valid_to, e[7]))
+            version += 1
+    got = {tuple(r) for r in change_jobs.account_history_versions(spark, folder).collect()}
+    assert got == want
