@@ -7,11 +7,13 @@ Changes of one account are expected in sequence order across micro-batches
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowkeeper.functions.values import value_text
 from rowkeeper.operators import changes as C
+from rowkeeper.operators.keys import positions_in_key
 from rowkeeper.sources import store
 from rowkeeper.sources.tables import ROW_CHANGES, stream_table
 from rowkeeper.streaming.microbatch import batch_days, latest_snapshot, read_days, read_store, run_until_done, write_days
@@ -31,29 +33,34 @@ def _version_before(spark: SparkSession, root: str, batch_id: int) -> str | None
 
 
 def _audit(batch_acc: DataFrame, prior: DataFrame) -> DataFrame:
-    """Cells the accepted changes of one batch alter, from the state before each change."""
-    w = Window.partitionBy("account_id").orderBy(*ORDER)
-    e = batch_acc.withColumn("_k", F.row_number().over(w))
-    e = e.join(prior, "account_id", "left")
+    """Cells the accepted changes of one batch alter, from the state before each change.
+
+    The state before a change is the state after the previous change of its
+    account in this batch (found by an equi-join on the account and its
+    position, so a busy account is not sorted in one task), or, for the
+    account's first change, ``prior``.
+    """
+    e = positions_in_key(batch_acc, ["account_id"], ORDER, "_k").join(prior, "account_id", "left")
     after_present = F.col("op") != "delete"
     e = e.withColumn("_ap", after_present)
     for c in VALUES:
         e = e.withColumn(f"_a_{c}", F.when(after_present, F.col(c)))
-    first = F.col("_k") == 1
-    e = e.withColumn("_bp", F.when(first, F.coalesce(F.col("_pp"), F.lit(False))).otherwise(F.lag("_ap").over(w)))
+    prev = e.select(F.col("account_id").alias("_lk"), (F.col("_k") + 1).alias("_lpos"), F.col("_ap").alias("_lap"),
+                    *[F.col(f"_a_{c}").alias(f"_la_{c}") for c in VALUES])
+    e = e.join(prev, (F.col("account_id") == F.col("_lk")) & (F.col("_k") == F.col("_lpos")), "left")
+    first = F.col("_k") == 0
+    e = e.withColumn("_bp", F.when(first, F.coalesce(F.col("_pp"), F.lit(False))).otherwise(F.col("_lap")))
     for c in VALUES:
         e = e.withColumn(f"_b_{c}", F.when(first, F.when(F.col("_pp"), F.col(f"_p_{c}"))).otherwise(
-            F.lag(f"_a_{c}").over(w)))
-    types = {"email": "string", "phone": "string", "status": "string", "balance": "double"}
-    from pyspark.sql import types as T
-    tmap = {"string": T.StringType(), "double": T.DoubleType()}
+            F.col(f"_la_{c}")))
+    types = {"email": T.StringType(), "phone": T.StringType(), "status": T.StringType(), "balance": T.DoubleType()}
     cells = []
     for c in VALUES:
         b, a = F.col(f"_b_{c}"), F.col(f"_a_{c}")
         keep = F.when(~F.col("_bp") & ~F.col("_ap"), F.lit(False)).otherwise(~b.eqNullSafe(a))
         cells.append(F.when(keep, F.struct(F.lit(c).alias("column_name"),
-                                           value_text(b, tmap[types[c]]).alias("old_value"),
-                                           value_text(a, tmap[types[c]]).alias("new_value"))))
+                                           value_text(b, types[c]).alias("old_value"),
+                                           value_text(a, types[c]).alias("new_value"))))
     return e.select("change_id", "account_id", "op", "context", "changed_at",
                     F.inline(F.filter(F.array(*cells), lambda x: x.isNotNull()))).select(
         "change_id", "account_id", "op", "context", "column_name", "old_value", "new_value", "changed_at")

@@ -383,3 +383,32 @@ def test_version_history_by_brute_force(spark, folder):
             version += 1
     got = {tuple(r) for r in change_jobs.account_history_versions(spark, folder).collect()}
     assert got == want
+
+
+def test_change_audit_by_brute_force(spark, folder):
+    from rowkeeper.plans import change_jobs, stream_jobs
+    state = {r.account_id: (r.email, r.phone, r.status, r.balance)
+             for r in change_jobs.start_state(spark, folder).collect()}
+    acc = sorted(change_jobs.judged(spark, folder).filter("accepted").collect(),
+                 key=lambda r: (r.account_id, r.seq, r.change_id))
+    names = ["email", "phone", "status", "balance"]
+    want = set()
+    for r in acc:
+        before = state.get(r.account_id)
+        after = None if r.op == "delete" else (r.email, r.phone, r.status, r.balance)
+        if before is not None or after is not None:
+            b, a = before or (None,) * 4, after or (None,) * 4
+            for i, c in enumerate(names):
+                if b[i] != a[i]:
+                    want.add((r.change_id, c, b[i], a[i]))
+        if after is None:
+            state.pop(r.account_id, None)
+        else:
+            state[r.account_id] = after
+
+    def back(c, v):
+        return None if v is None else float(v) if c == "balance" else v
+
+    got = {(r.change_id, r.column_name, back(r.column_name, r.old_value), back(r.column_name, r.new_value))
+           for r in stream_jobs.change_audit_stream(spark, folder).collect()}
+    assert got == want
