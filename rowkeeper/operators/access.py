@@ -36,20 +36,22 @@ def late_report(accesses: DataFrame, id_col: str = "event_id", ts_col: str = "ts
     """Late deliveries per day of the event time.
 
     late_deliveries, late_events (distinct ids), lost_events (ids with no
-    delivery in time) and the longest delay in whole seconds.
+    delivery in time) and the longest delay in whole seconds. Two partial
+    aggregates (late deliveries per event and day, timely deliveries per
+    event) meet in a join of one row per event, so an event delivered very
+    often never gathers its deliveries in one place.
     """
     d = delay_micros(F.col(received_col), F.col(ts_col))
     late = d > F.lit(delay_us)
-    per_event = accesses.groupBy(id_col).agg(
-        F.count_if(~late).alias("_ok"),
-        F.collect_list(F.when(late, F.struct(F.to_date(ts_col).alias("day"),
-                                             F.floor(d / F.lit(1_000_000)).alias("delay_s")))).alias("_late"))
-    rows = per_event.filter(F.size("_late") > 0).select(id_col, "_ok", F.inline("_late"))
+    per_day = accesses.filter(late).groupBy(id_col, F.to_date(ts_col).alias("day")).agg(
+        F.count(F.lit(1)).alias("_n"), F.max(F.floor(d / F.lit(1_000_000))).alias("_delay"))
+    timely = accesses.groupBy(id_col).agg(F.count_if(~late).alias("_ok"))
+    rows = per_day.join(timely, id_col)
     return rows.groupBy("day").agg(
-        F.count(F.lit(1)).alias("late_deliveries"),
-        F.count_distinct(id_col).alias("late_events"),
-        F.count_distinct(F.when(F.col("_ok") == 0, F.col(id_col))).alias("lost_events"),
-        F.max("delay_s").cast("bigint").alias("max_delay_s"))
+        F.sum("_n").cast("bigint").alias("late_deliveries"),
+        F.count(F.lit(1)).cast("bigint").alias("late_events"),
+        F.count_if(F.col("_ok") == 0).cast("bigint").alias("lost_events"),
+        F.max("_delay").cast("bigint").alias("max_delay_s"))
 
 
 def duplicate_deliveries(accesses: DataFrame, id_col: str = "event_id", received_col: str = "received_at") -> DataFrame:
