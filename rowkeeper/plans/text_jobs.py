@@ -14,9 +14,8 @@ from rowkeeper.operators import chars as CH
 from rowkeeper.operators.access import salted_key
 from rowkeeper.operators.people import email_groups
 from rowkeeper.plans.common import load
-from rowkeeper.session import run_dir
+from rowkeeper.session import mask_salt, run_dir
 
-SALT = "k9"
 
 
 def email_cleanup(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,8 +114,9 @@ def personal_data_columns(spark: SparkSession, folder: str) -> DataFrame:
     return out.filter((F.col("with_email") > 0) | (F.col("with_number") > 0))
 
 
-def masked_accounts(acc: DataFrame) -> DataFrame:
-    """Accounts with personal data masked; joins on the e-mail key still work."""
+def masked_accounts(acc: DataFrame, salt: str) -> DataFrame:
+    """Accounts with personal data masked; joins on the e-mail key (a salted
+    hash of the trimmed, lower-cased address) still work."""
     email_t = F.lower(F.btrim(F.col("email"), F.lit(" \t")))
     shaped = email_t.rlike(r"\A[^@]+@[^@]+\.[^@]+\z") & ~email_t.rlike(r"\A[^@]*@[^@]*\.\z") \
         & ~email_t.rlike(r"\A[^@]+@\.")
@@ -126,8 +126,8 @@ def masked_accounts(acc: DataFrame) -> DataFrame:
     phone = F.regexp_replace(F.col("phone"), r"[0-9](?=(?:[^0-9]*[0-9]){2})", "#")
     note, _, _ = P.mask_text(F.col("note"))
     return acc.select(
-        "account_id", salted_key(F.col("login"), SALT).alias("login"), name.alias("full_name"),
-        masked_email.alias("email"), salted_key(email_t, SALT).alias("email_key"), phone.alias("phone"),
+        "account_id", salted_key(F.col("login"), salt).alias("login"), name.alias("full_name"),
+        masked_email.alias("email"), salted_key(email_t, salt).alias("email_key"), phone.alias("phone"),
         F.trunc("birth_date", "year").alias("birth_date"), "city", "balance", "status", "roles",
         "created_at", "updated_at", note.alias("note"))
 
@@ -142,7 +142,7 @@ def check_masked(df: DataFrame, cols: list[str]) -> None:
 
 def masked_account_export(spark: SparkSession, folder: str) -> DataFrame:
     """A masked copy of accounts, written and checked for readable addresses and numbers."""
-    out = masked_accounts(load(spark, folder, "accounts"))
+    out = masked_accounts(load(spark, folder, "accounts"), mask_salt(spark))
     path = f"{run_dir(spark, 'masked_account_export')}/accounts"
     out.write.parquet(path)
     written = spark.read.parquet(path)

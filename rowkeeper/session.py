@@ -51,3 +51,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+# Session setting that holds the salt of masked keys. Set a secret salt of
+# your own on every production session; the default only makes runs without
+# one reproducible.
+SALT_SETTING = "rowkeeper.mask.salt"
+DEFAULT_SALT = "k9"
+
+
+def mask_salt(spark: SparkSession) -> str:
+    """The salt for hashed keys, from the session setting ``rowkeeper.mask.salt``."""
+    return spark.conf.get(SALT_SETTING, DEFAULT_SALT)
