@@ -48,14 +48,16 @@ def to_limbs(digits: Column, base: Column, limb: tuple[int, int]) -> Column:
 def limb_text(limbs: Column, limb: tuple[int, int], out_base: int) -> Column:
     """Text of a limb array in ``out_base`` (lower case), no leading zeros, '0' for zero."""
     width = limb[1]
-    if out_base == 10:
-        fmt = lambda x: x.cast("string")
-    elif out_base == 16:
-        fmt = lambda x: F.lower(F.hex(x))
-    elif out_base == 2:
-        fmt = lambda x: F.bin(x)
-    else:
-        fmt = lambda x: F.lower(F.conv(x.cast("string"), 10, out_base))
+
+    def fmt(x: Column) -> Column:
+        if out_base == 10:
+            return x.cast("string")
+        if out_base == 16:
+            return F.lower(F.hex(x))
+        if out_base == 2:
+            return F.bin(x)
+        return F.lower(F.conv(x.cast("string"), 10, out_base))
+
     parts = F.transform(F.reverse(limbs), lambda x: F.lpad(fmt(x), width, "0"))
     return F.regexp_replace(F.array_join(parts, ""), "^0+(?=.)", "")
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowkeeper.operators.access import MICROS_PER_DAY, is_late, logged_events
+from rowkeeper.operators.access import MICROS_PER_DAY, is_late
 from rowkeeper.sources.tables import TABLE_ACCESSES, stream_table
 from rowkeeper.streaming.microbatch import (batch_days, latest_snapshot, read_days, read_store, run_until_done,
                                             write_days)
@@ -14,53 +14,76 @@ from rowkeeper.streaming.microbatch import (batch_days, latest_snapshot, read_da
 LOG_COLUMNS = [f.name for f in TABLE_ACCESSES]
 
 
-def access_log_batch(out: str, delay_us: int = MICROS_PER_DAY, hourly: bool = False, sessions: bool = False):
-    """The foreachBatch function of the access log.
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Per event id: its earliest received delivery, and the timestamps of the
+    micro-batches that first and last delivered it.
 
-    Per batch: late deliveries are counted per day of ts (side table ``late``);
-    of the rest the earliest delivery of each event is taken; events already
-    logged by earlier batches on the same day are dropped; the new events are
-    appended to ``log``. With ``hourly``, the counts of the days the batch
-    touched are recomputed from the log and written as a new snapshot; with
-    ``sessions`` the login sessions the new events touch are rebuilt.
+    A streaming aggregation keyed by event id; its state keeps one entry per
+    event id, so each micro-batch looks up only the ids it carries, however
+    long the log has grown. In update mode a micro-batch emits the ids it
+    delivered; those whose first and last batch are this one are new.
+    """
+    others = [c for c in LOG_COLUMNS if c != "event_id"]
+    return (deliveries.withColumn("_bt", F.current_timestamp())
+            .groupBy("event_id")
+            .agg(F.min_by(F.struct(*[F.col(c) for c in others]),
+                          F.struct(F.col("received_at"), *[F.col(c) for c in others if c != "received_at"]))
+                 .alias("_r"),
+                 F.min("_bt").alias("_first"), F.max("_bt").alias("_last")))
+
+
+def late_batch(out: str):
+    """The foreachBatch function that counts late deliveries per day of ts."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy(F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("late_deliveries"))
+         .withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
+         .parquet(f"{out}/late"))
+    return process
+
+
+def access_log_batch(out: str, hourly: bool = False, sessions: bool = False):
+    """The foreachBatch function of the access log, over :func:`first_deliveries`.
+
+    Per batch: the events first delivered in this batch are appended to
+    ``log`` (by day of ts). With ``hourly``, the counts of the days the new
+    events touch are recomputed from the log and written as a new snapshot;
+    with ``sessions`` the login sessions the new events touch are rebuilt.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        new = (batch.filter(F.col("_first") == F.col("_last"))
+               .select("event_id", "_r.*").select(*LOG_COLUMNS).withColumn("day", F.to_date("ts"))).persist()
         try:
-            late = batch.filter(is_late(F.col("received_at"), F.col("ts"), delay_us))
-            (late.groupBy(F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("late_deliveries"))
-             .withColumn("batch", F.lit(batch_id).cast("bigint"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-             .parquet(f"{out}/late"))
-            fresh = logged_events(batch, delay_us=delay_us).withColumn("day", F.to_date("ts")).persist()
-            days = batch_days(fresh)
-            prior = read_days(spark, f"{out}/log", days, before_batch=batch_id)
-            if prior is not None:
-                fresh_new = fresh.join(prior.select("day", "event_id"), ["day", "event_id"], "left_anti")
-            else:
-                fresh_new = fresh
-            write_days(fresh_new.select(*LOG_COLUMNS, "day"), f"{out}/log", batch_id)
-            if sessions and days:
-                new_ids = read_days(spark, f"{out}/log", days).filter(F.col("batch") == batch_id)
-                update_sessions(spark, out, new_ids, batch_id)
-            fresh.unpersist()
-            if hourly and days:
-                logged = read_days(spark, f"{out}/log", days)
-                counts = (logged.groupBy("table_name", "action", F.date_trunc("hour", "ts").alias("hour"))
-                          .agg(F.count(F.lit(1)).alias("events"), F.sum("rows_touched").alias("rows_touched"))
-                          .withColumn("day", F.to_date("hour")))
-                write_days(counts, f"{out}/hourly", batch_id)
+            write_days(new, f"{out}/log", batch_id)
+            days = batch_days(new) if (hourly or sessions) else []
         finally:
-            batch.unpersist()
+            new.unpersist()
+        if sessions and days:
+            new_ids = read_days(spark, f"{out}/log", days).filter(F.col("batch") == batch_id)
+            update_sessions(spark, out, new_ids, batch_id)
+        if hourly and days:
+            logged = read_days(spark, f"{out}/log", days)
+            counts = (logged.groupBy("table_name", "action", F.date_trunc("hour", "ts").alias("hour"))
+                      .agg(F.count(F.lit(1)).alias("events"), F.sum("rows_touched").alias("rows_touched"))
+                      .withColumn("day", F.to_date("hour")))
+            write_days(counts, f"{out}/hourly", batch_id)
     return process
 
 
 def run_access_log(spark: SparkSession, folder: str, out: str, files_per_trigger: int | None = None,
-                   hourly: bool = False, sessions: bool = False) -> None:
-    """Read table_accesses from ``folder`` as a stream and keep the log in ``out``."""
+                   hourly: bool = False, sessions: bool = False, delay_us: int = MICROS_PER_DAY) -> None:
+    """Read table_accesses from ``folder`` as a stream and keep the log in ``out``.
+
+    Two queries over the same source, each with its own checkpoint: late
+    deliveries are counted per day; the others go through
+    :func:`first_deliveries` and the new events are logged.
+    """
     src = stream_table(spark, folder, "table_accesses", TABLE_ACCESSES, files_per_trigger)
-    run_until_done(src, access_log_batch(out, hourly=hourly, sessions=sessions), f"{out}/_checkpoint")
+    late = is_late(F.col("received_at"), F.col("ts"), delay_us)
+    run_until_done(src.filter(late), late_batch(out), f"{out}/_checkpoint/late")
+    run_until_done(first_deliveries(src.filter(~late)), access_log_batch(out, hourly=hourly, sessions=sessions),
+                   f"{out}/_checkpoint/log", output_mode="update")
 
 
 def read_log(spark: SparkSession, out: str) -> DataFrame:

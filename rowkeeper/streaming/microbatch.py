@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from rowkeeper.sources import store
 
 
-def run_until_done(stream: DataFrame, process, checkpoint: str) -> None:
+def run_until_done(stream: DataFrame, process, checkpoint: str, output_mode: str = "append") -> None:
     """Process everything available now in micro-batches, then stop."""
     q = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+         .outputMode(output_mode).trigger(availableNow=True).start())
     q.awaitTermination()
 
 

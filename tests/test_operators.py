@@ -17,3 +17,144 @@ def test_positions_in_key_equal_row_number(spark):
     want = df.withColumn("_pos", F.row_number().over(w) - 1).groupBy("k", "o").agg(
         F.collect_set("_pos").alias("p")).collect()
     assert {(r.k, r.o): sorted(r.p) for r in got} == {(r.k, r.o): sorted(r.p) for r in want}
+
+
+import datetime as dt
+
+import pytest
+
+from rowkeeper.functions import emails as E
+from rowkeeper.functions import numerals as N
+from rowkeeper.functions import sqltext as Q
+from rowkeeper.operators import changes as C
+from rowkeeper.operators import chars as CH
+from rowkeeper.operators import sync as S
+from rowkeeper.operators.keys import KeyError_
+from rowkeeper.streaming.access import sessions_of
+
+ROWS = "id bigint, name string, score double"
+
+
+def test_diff_refuses_a_repeated_source_key(spark):
+    src = spark.createDataFrame([(1, "a", 1.0), (1, "b", 2.0)], ROWS)
+    tgt = spark.createDataFrame([(1, "a", 1.0)], ROWS)
+    with pytest.raises(KeyError_):
+        S.diff_tables(src, tgt, ["id"]).collect()
+
+
+def test_diff_ops_with_nulls_nan_and_a_repeated_target_key(spark):
+    src = spark.createDataFrame([(1, None, float("nan")), (2, "b", 1.0), (3, "c", 0.0), (5, "e", 1.0)], ROWS)
+    tgt = spark.createDataFrame([(1, None, float("nan")), (2, "B", 1.0), (3, "c", -0.0), (4, "d", None),
+                                 (5, "e", 1.0), (5, "e2", 1.0)], ROWS)
+    got = {r.id: r.op for r in S.diff_tables(src, tgt, ["id"], keep_same=True).collect()}
+    assert got == {1: "same", 2: "update", 3: "same", 4: "delete", 5: "conflict"}
+    summary = {r.op: r.rows for r in S.diff_summary(src, tgt, ["id"]).collect()}
+    assert summary == {"insert": 0, "update": 1, "delete": 1, "same": 2, "conflict": 1}
+
+
+def test_guard_reasons(spark):
+    policy = spark.createDataFrame([("etl", "insert", "n"), ("etl", "update", "n"), ("etl", "update", "n"),
+                                    ("app", "update", "n")], "context string, op string, note string")
+    changes = spark.createDataFrame([(1, "etl", "insert"), (2, None, "update"), (3, "ETL", "update"),
+                                     (4, "app", "delete"), (5, "app", "update")], "id int, context string, op string")
+    got = {r.id: (r.accepted, r.reason) for r in C.guard_changes(changes, policy).collect()}
+    assert got == {1: (True, "ok"), 2: (False, "no_context"), 3: (False, "unknown_context"),
+                   4: (False, "op_not_allowed"), 5: (True, "ok")}
+
+
+DIGITS = "0123456789abcdefghijklmnopqrstuvwxyz"
+
+
+def test_numerals_against_python_integers(spark):
+    # made-up numerals: long, mixed case, leading zeros and invalid ones
+    rows = [("ff", 16), ("FF", 16), ("0007", 8), ("z" * 40, 36), ("1" * 130, 2), ("19", 8), ("", 10),
+            (None, 10), ("12", None), ("12", 1), ("1_000", 10), (" 12", 10), ("-5", 10), ("9" * 70, 10)]
+    df = spark.createDataFrame(rows, "numeral string, base int")
+    got = df.select("numeral", "base", N.invalid_reason(F.col("numeral"), F.col("base")).alias("reason"),
+                    N.value_text(F.col("numeral"), F.col("base"), 10).alias("v10"),
+                    N.value_text(F.col("numeral"), F.col("base"), 36).alias("v36")).collect()
+    for r in got:
+        ok = (r.numeral not in (None, "") and r.base is not None and 2 <= r.base <= 36
+              and all(c in DIGITS[:r.base] for c in r.numeral.lower()))
+        assert (r.reason == "ok") == ok
+        if ok:
+            v = int(r.numeral, r.base)
+            assert r.v10 == str(v)
+            assert int(r.v36, 36) == v
+
+
+def test_headers_of_made_up_definitions(spark):
+    texts = [
+        "-- CREATE PROCEDURE dbo.old\nCREATE OR ALTER PROCEDURE [sales].[Refresh] AS SELECT 1",
+        "/* create view x.y */ create view \"rep\".\"Daily\" as select 1",
+        "ALTER FUNCTION calc_tax() RETURNS int",
+        "SELECT * FROM t  -- a fragment with no header",
+        "CREATE PROC dbo.p1 AS EXEC dbo.p2",
+    ]
+    df = spark.createDataFrame([(t,) for t in texts], "d string")
+    kind, schema, name = Q.header_parts(F.col("d"))
+    got = [tuple(r) for r in df.select(kind, schema, name).collect()]
+    assert got == [("PROCEDURE", "sales", "Refresh"), ("VIEW", "rep", "Daily"), ("FUNCTION", None, "calc_tax"),
+                   (None, None, None), ("PROCEDURE", "dbo", "p1")]
+
+
+def test_pieces_of_odd_texts_join_back(spark):
+    limit = 10
+    texts = ["", "short", "a" * 25, "line one\r\nline two\nx", "\n\n\n", "exactly10!" * 3, "é😀 " * 9]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "k int, t string")
+    rows = df.select("k", F.posexplode(F.regexp_extract_all("t", F.lit(Q.piece_pattern(limit)), 0))).collect()
+    parts = {}
+    for r in sorted(rows, key=lambda r: (r.k, r.pos)):
+        assert 0 < len(r.col) <= limit
+        parts[r.k] = parts.get(r.k, "") + r.col
+    for i, t in enumerate(texts):
+        assert parts.get(i, "") == t
+
+
+def test_alphabet_of_odd_strings(spark):
+    texts = ["héllo", "", None, "a b​😀😀", "é"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r.ch: (r.code, r.n, r.rows) for r in CH.column_alphabet(df, "t").collect()}
+    want = {}
+    for t in texts:
+        for ch in set(t or ""):
+            code, n, rows = want.get(ch, (ord(ch), 0, 0))
+            want[ch] = (code, n + t.count(ch), rows + 1)
+    assert got == want
+
+
+def test_email_normalisation_cases(spark):
+    # made-up addresses
+    rows = [(" Ann.Lee+News@Mail.TEST\t",), ("x at y.test",), ("x@",), ("@y.test",), ("x@@y.test",), ("x@y",),
+            (None,)]
+    df = spark.createDataFrame(rows, "e string")
+    n = E.email_norm(F.col("e"))
+    got = [tuple(r) for r in df.select(E.is_valid(n), E.dedup_address(n)).collect()]
+    assert got == [(True, "ann.lee@mail.test"), (False, None), (False, None), (False, None), (False, None),
+                   (False, None), (False, None)]
+
+
+def test_sessions_by_brute_force(spark):
+    base = dt.datetime(2026, 1, 1, 0, 50)
+    gaps = [0, 20, 30, 31, 5, 0, 45, 29, 29, 29, 120]  # minutes after the previous event
+    ts, rows = base, []
+    for i, g in enumerate(gaps):
+        ts = ts + dt.timedelta(minutes=g)
+        rows.append((i, "svc", ts, f"t{i % 3}"))
+    rows.append((100, "other", base, "t9"))
+    df = spark.createDataFrame(rows, "event_id int, login string, ts timestamp, table_name string")
+    got = sorted((r.login, r.session_start, r.session_end, r.events, r.tables) for r in sessions_of(df).collect())
+    want, cur = [], None
+    for login in ("other", "svc"):
+        evs = sorted((r for r in rows if r[1] == login), key=lambda r: r[2])
+        cur = None
+        for r in evs:
+            if cur is None or r[2] - cur["last"] > dt.timedelta(minutes=30):
+                if cur:
+                    want.append(cur)
+                cur = {"login": login, "start": r[2], "last": r[2], "n": 0, "t": set()}
+            cur["last"], cur["n"] = r[2], cur["n"] + 1
+            cur["t"].add(r[3])
+        want.append(cur)
+    want = sorted((w["login"], w["start"], w["last"] + dt.timedelta(minutes=30), w["n"], len(w["t"])) for w in want)
+    assert got == want
