@@ -1,4 +1,4 @@
-"""Change feeds: judging changes against a context policy and applying them.
+"""Change feeds: checking changes against a context policy and applying them.
 
 Applying a feed per key in sequence order needs no sequential scan: the
 final row of a key is decided by its last change (by sequence) and by

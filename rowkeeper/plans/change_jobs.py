@@ -27,18 +27,18 @@ def start_state(spark: SparkSession, folder: str) -> DataFrame:
     return latest_per_key(copy, ["account_id"], [F.col("updated_at")])
 
 
-def judged(spark: SparkSession, folder: str) -> DataFrame:
+def assessed(spark: SparkSession, folder: str) -> DataFrame:
     return C.guard_changes(feed(spark, folder), load(spark, folder, "context_policy"))
 
 
 def guard_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each change's context may make its operation, and why not."""
-    return judged(spark, folder).select("change_id", "account_id", "op", "context", "accepted", "reason")
+    return assessed(spark, folder).select("change_id", "account_id", "op", "context", "accepted", "reason")
 
 
 def rejected_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected changes per context, operation and reason."""
-    rej = judged(spark, folder).filter(~F.col("accepted"))
+    rej = assessed(spark, folder).filter(~F.col("accepted"))
     return rej.groupBy("context", "op", "reason").agg(
         F.count(F.lit(1)).alias("changes"),
         F.count_distinct("account_id").alias("accounts"),
@@ -71,12 +71,12 @@ def apply_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def guarded_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Apply only the changes the policy accepts (batch form of the guarded stream)."""
-    return _apply(spark, folder, judged(spark, folder).filter("accepted").drop("accepted", "reason"))
+    return _apply(spark, folder, assessed(spark, folder).filter("accepted").drop("accepted", "reason"))
 
 
 def account_history_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Version history of each account from the copy and the accepted changes."""
-    acc = judged(spark, folder).filter("accepted")
+    acc = assessed(spark, folder).filter("accepted")
     hist = C.version_history(start_state(spark, folder), acc, "account_id", ORDER, VALUES,
                              "updated_at", "changed_at", "change_id")
     hist = hist.select("account_id", F.col("version").cast("int"), *VALUES, "valid_from", "valid_to", "change_id")

@@ -12,23 +12,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowkeeper.functions import numerals as N
+from rowkeeper.operators import numerals as NS
 from rowkeeper.plans.common import load
 from rowkeeper.session import run_dir
 
 
-def judged(spark: SparkSession, folder: str) -> DataFrame:
-    rows = load(spark, folder, "numeral_rows")
-    return rows.withColumn("reason", N.invalid_reason(F.col("numeral"), F.col("base")))
-
-
-def _limbs(df: DataFrame) -> DataFrame:
-    return df.withColumn("limbs", N.to_limbs(N.digit_values(F.col("numeral")), F.col("base"), N.DECIMAL_LIMB))
+def assessed(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger entries, each with 'ok' or why its numeral is invalid."""
+    return NS.valid_numerals(load(spark, folder, "numeral_rows"))
 
 
 def numeral_values(spark: SparkSession, folder: str) -> DataFrame:
     """Each entry's value in base 10, or why its numeral is invalid; invalid
     entries are also written to a quarantine table."""
-    j = judged(spark, folder)
+    j = assessed(spark, folder)
     out = j.select("entry_id", "ledger", "base", "reason",
                    F.when(F.col("reason") == "ok", N.value_text(F.col("numeral"), F.col("base"), 10)).alias("value"),
                    F.length("numeral").cast("int").alias("digits"))
@@ -39,49 +36,28 @@ def numeral_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def numeral_to_base(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid numeral rewritten in base 36 and in base 2."""
-    j = judged(spark, folder).filter(F.col("reason") == "ok")
+    j = assessed(spark, folder).filter(F.col("reason") == "ok")
     return j.select("entry_id", "base", "numeral",
                     N.value_text(F.col("numeral"), F.col("base"), 36).alias("value_b36"),
                     N.value_text(F.col("numeral"), F.col("base"), 2).alias("value_b2"))
 
 
-def _pos_sums(valid: DataFrame, group: list[str]) -> DataFrame:
-    """DECIMAL(38,0) sum of limbs per group and limb position."""
-    ex = _limbs(valid).select(*group, F.posexplode("limbs").alias("pos", "limb"))
-    return ex.groupBy(*group, "pos").agg(F.sum(F.col("limb").cast("decimal(38,0)")).alias("s"))
-
-
-def _total_text(sums: DataFrame, group: list[str]) -> DataFrame:
-    g = sums.groupBy(*group).agg(F.collect_list(F.struct("pos", "s")).alias("ps"))
-    limbs = N.carry_limbs(F.col("ps"), N.DECIMAL_LIMB[0])
-    return g.select(*group, N.limb_text(limbs, N.DECIMAL_LIMB, 10).alias("total"))
-
-
-def _decimal_to_hex(text) -> F.Column:
-    return N.limb_text(N.to_limbs(N.digit_values(text), F.lit(10), N.HEX_LIMB), N.HEX_LIMB, 16)
-
-
 def numeral_ledger_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Exact sums per ledger in base 10 and base 16, invalid entries set aside."""
-    j = judged(spark, folder)
+    rows = load(spark, folder, "numeral_rows")
     out = run_dir(spark, "numeral_ledger_totals")
-    j.filter(F.col("reason") != "ok").write.parquet(f"{out}/quarantine")
-    counts = j.groupBy("ledger").agg(F.count(F.lit(1)).alias("rows"),
-                                     F.count_if(F.col("reason") != "ok").alias("bad_rows"))
-    totals = _total_text(_pos_sums(j.filter(F.col("reason") == "ok"), ["ledger"]), ["ledger"])
-    res = counts.join(totals, "ledger", "left").select(
-        "ledger", "rows", "bad_rows", F.coalesce("total", F.lit("0")).alias("total"))
-    res = res.withColumn("total_hex", _decimal_to_hex(F.col("total")))
+    NS.valid_numerals(rows).filter(F.col("reason") != "ok").write.parquet(f"{out}/quarantine")
+    res = NS.sum_numerals(rows, ["ledger"]).withColumn("total_hex", NS.decimal_to_hex(F.col("total")))
     res.write.parquet(f"{out}/totals")
     return spark.read.parquet(f"{out}/totals")
 
 
 def numeral_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Exact sums per ledger and day, with the running total of the ledger."""
-    j = judged(spark, folder).withColumn("day", F.to_date("entered_at"))
+    j = assessed(spark, folder).withColumn("day", F.to_date("entered_at"))
     days = j.groupBy("ledger", "day").agg(F.count(F.lit(1)).alias("entries"),
                                           F.count_if(F.col("reason") != "ok").alias("bad_entries"))
-    sums = _pos_sums(j.filter(F.col("reason") == "ok"), ["ledger", "day"])
+    sums = NS.limb_sums(j.filter(F.col("reason") == "ok"), ["ledger", "day"])
     width = sums.groupBy("ledger").agg(F.max("pos").alias("maxpos"))
     grid = (days.select("ledger", "day").join(width, "ledger")
             .select("ledger", "day", F.explode(F.sequence(F.lit(0), F.col("maxpos"))).alias("pos")))
@@ -91,9 +67,8 @@ def numeral_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     full = full.withColumn("cum", F.sum("s").over(w).cast("decimal(38,0)"))
     g = full.groupBy("ledger", "day").agg(F.collect_list(F.struct("pos", "s")).alias("ps"),
                                           F.collect_list(F.struct("pos", F.col("cum").alias("s"))).alias("cs"))
-    texts = g.select("ledger", "day",
-                     N.limb_text(N.carry_limbs(F.col("ps"), N.DECIMAL_LIMB[0]), N.DECIMAL_LIMB, 10).alias("total"),
-                     N.limb_text(N.carry_limbs(F.col("cs"), N.DECIMAL_LIMB[0]), N.DECIMAL_LIMB, 10).alias("running"))
+    texts = g.select("ledger", "day", NS.limb_total(F.col("ps")).alias("total"),
+                     NS.limb_total(F.col("cs")).alias("running"))
     res = days.join(texts, ["ledger", "day"], "left")
     # days before a ledger's first valid entry have no limbs yet
     return res.select("ledger", "day", "entries", "bad_entries", F.coalesce("total", F.lit("0")).alias("total"),
@@ -102,14 +77,8 @@ def numeral_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def hex_ledger_sums(spark: SparkSession, folder: str) -> DataFrame:
     """Base-16 numerals of any length added digit position by digit position."""
-    j = judged(spark, folder).filter((F.col("reason") == "ok") & (F.col("base") == 16))
-    rows = j.groupBy("ledger").agg(F.count(F.lit(1)).alias("rows"))
-    digits = j.select("ledger", F.posexplode(F.reverse(N.digit_values(F.col("numeral")))).alias("pos", "d"))
-    sums = digits.groupBy("ledger", "pos").agg(F.sum(F.col("d").cast("decimal(38,0)")).alias("s"))
-    g = sums.groupBy("ledger").agg(F.collect_list(F.struct("pos", "s")).alias("ps"))
-    hexdigits = N.carry_limbs(F.col("ps"), 16, spare=40)
-    text = F.regexp_replace(F.array_join(F.transform(F.reverse(hexdigits), N.digit_char), ""), "^0+(?=.)", "")
-    return rows.join(g.select("ledger", text.alias("total_hex")), "ledger")
+    j = assessed(spark, folder).filter((F.col("reason") == "ok") & (F.col("base") == 16))
+    return NS.sum_digits(j, ["ledger"], "numeral", 16).withColumnRenamed("total", "total_hex")
 
 
 def _is_valid_sql() -> str:

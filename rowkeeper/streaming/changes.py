@@ -1,4 +1,4 @@
-"""The change feed as a stream: judged against the policy, quarantined,
+"""The change feed as a stream: assessed against the policy, quarantined,
 counted, applied to the copy and audited, each micro-batch exactly once.
 
 Changes of one account are expected in sequence order across micro-batches
@@ -70,7 +70,7 @@ def change_feed_batch(out: str, policy: DataFrame, start: DataFrame, apply: bool
                       volume: bool = False):
     """The foreachBatch function of the change feed.
 
-    Always: new distinct changes are judged and stored (``changes``), and the
+    Always: new distinct changes are assessed and stored (``changes``), and the
     rejected ones appended to ``quarantine``. With ``volume``, the counts of
     the days the batch touched are recomputed (``volume``). With ``apply`` the
     per-account summary (``summary/v<batch>``) and the whole new copy
@@ -84,16 +84,16 @@ def change_feed_batch(out: str, policy: DataFrame, start: DataFrame, apply: bool
             days = batch_days(b)
             prior = read_days(spark, f"{out}/changes", days, before_batch=batch_id)
             new = b if prior is None else b.join(prior.select("day", "change_id"), ["day", "change_id"], "left_anti")
-            judged = C.guard_changes(new, policy).persist()
-            write_days(judged, f"{out}/changes", batch_id)
-            write_days(judged.filter(~F.col("accepted")).select(*FEED_COLUMNS, "reason", "day"),
+            assessed = C.guard_changes(new, policy).persist()
+            write_days(assessed, f"{out}/changes", batch_id)
+            write_days(assessed.filter(~F.col("accepted")).select(*FEED_COLUMNS, "reason", "day"),
                        f"{out}/quarantine", batch_id)
             if volume and days:
                 seen = read_days(spark, f"{out}/changes", days)
                 counts = seen.groupBy("day", "context", "op").agg(
                     F.count_distinct("change_id").alias("changes"), F.count_distinct("account_id").alias("accounts"))
                 write_days(counts, f"{out}/volume", batch_id)
-            acc = judged.filter("accepted").select(*FEED_COLUMNS)
+            acc = assessed.filter("accepted").select(*FEED_COLUMNS)
             prev_path = _version_before(spark, f"{out}/summary", batch_id) if (apply or audit) else None
             prev = spark.read.parquet(prev_path) if prev_path else None
             if audit:
@@ -122,7 +122,7 @@ def change_feed_batch(out: str, policy: DataFrame, start: DataFrame, apply: bool
                 summ = C.summarize_feed(acc, "account_id", ORDER, VALUES, "changed_at")
                 merged = summ if prev is None else C.merge_summaries(prev, summ, "account_id", ORDER)
                 merged.write.mode("overwrite").parquet(f"{out}/summary/v{batch_id:012d}")
-            judged.unpersist()
+            assessed.unpersist()
         finally:
             b.unpersist()
     return process

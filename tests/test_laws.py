@@ -364,7 +364,7 @@ def test_hex_sums_by_python_integers(spark, folder):
 def test_version_history_by_brute_force(spark, folder):
     from rowkeeper.plans import change_jobs
     start = {r.account_id: r for r in change_jobs.start_state(spark, folder).collect()}
-    acc = change_jobs.judged(spark, folder).filter("accepted").collect()
+    acc = change_jobs.assessed(spark, folder).filter("accepted").collect()
     events = collections.defaultdict(list)
     for k, r in start.items():
         events[k].append(((0, -1, -1), "start", r.email, r.phone, r.status, r.balance, r.updated_at, None))
@@ -389,7 +389,7 @@ def test_change_audit_by_brute_force(spark, folder):
     from rowkeeper.plans import change_jobs, stream_jobs
     state = {r.account_id: (r.email, r.phone, r.status, r.balance)
              for r in change_jobs.start_state(spark, folder).collect()}
-    acc = sorted(change_jobs.judged(spark, folder).filter("accepted").collect(),
+    acc = sorted(change_jobs.assessed(spark, folder).filter("accepted").collect(),
                  key=lambda r: (r.account_id, r.seq, r.change_id))
     names = ["email", "phone", "status", "balance"]
     want = set()
