@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowkeeper.functions import sqltext as Q
+from rowkeeper.operators import definitions as DF
 from rowkeeper.operators import graph as G
 from rowkeeper.operators.keys import latest_per_key
 from rowkeeper.plans.access_jobs import top_tables
@@ -21,8 +22,7 @@ def definitions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_names(df: DataFrame) -> DataFrame:
-    kind, schema, name = Q.header_parts(F.col("definition"))
-    return df.withColumn("kind", kind).withColumn("schema_name", schema).withColumn("object_name", name)
+    return DF.definition_names(df, "definition")
 
 
 def module_name_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,25 +50,18 @@ def _named_latest(spark: SparkSession, folder: str) -> DataFrame:
                           ["server", "db_name", "schema_key", "name_key"], [F.col("modified_at"), F.col("def_id")])
 
 
-def _normalised(c):
-    return F.btrim(F.regexp_replace(F.lower(c), r"\s+", " "), F.lit(" "))
+def _side(d: DataFrame, server: str) -> DataFrame:
+    return d.filter(F.col("server") == server).select("db_name", "schema_key", "name_key", "definition")
 
 
 def definition_comparison_report(spark: SparkSession, folder: str) -> DataFrame:
     """prod against stage by name: same, same up to blanks and case, different,
     or on one side only. Only text hashes travel through the join."""
-    d = _named_latest(spark, folder).select(
-        "server", "db_name", "schema_key", "name_key",
-        F.sha2("definition", 256).alias("h"), F.sha2(_normalised(F.col("definition")), 256).alias("hn"))
+    d = _named_latest(spark, folder)
     key = ["db_name", "schema_key", "name_key"]
-    p = d.filter(F.col("server") == "prod").select(*key, F.col("h").alias("ph"), F.col("hn").alias("phn"))
-    s = d.filter(F.col("server") == "stage").select(*key, F.col("h").alias("sh"), F.col("hn").alias("shn"))
-    j = p.join(s, key, "full_outer")
-    status = (F.when(F.col("sh").isNull(), "only_prod").when(F.col("ph").isNull(), "only_stage")
-              .when(F.col("ph") == F.col("sh"), "same").when(F.col("phn") == F.col("shn"), "same_normalised")
-              .otherwise("different"))
-    out = j.select("db_name", F.col("schema_key").alias("schema_name"), F.col("name_key").alias("object_name"),
-                   status.alias("status"))
+    cmp = DF.compare_definitions(_side(d, "prod"), _side(d, "stage"), key, "definition", ("prod", "stage"))
+    out = cmp.select("db_name", F.col("schema_key").alias("schema_name"), F.col("name_key").alias("object_name"),
+                     "status")
     path = f"{run_dir(spark, 'definition_comparison_report')}/report"
     out.write.parquet(path)
     return spark.read.parquet(path)
@@ -79,16 +72,9 @@ def compare_definition_lines(spark: SparkSession, folder: str) -> DataFrame:
     names on both servers (a multiset difference: order is not compared)."""
     d = _named_latest(spark, folder)
     key = ["db_name", "schema_key", "name_key"]
-    both = d.groupBy(*key).agg(F.count_distinct("server").alias("_s")).filter("_s = 2").select(*key)
-    lines = d.join(both, key, "left_semi").select(
-        *key, "server", F.explode(F.split("definition", "\n", -1)).alias("line"))
-    lines = lines.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
-    c = lines.groupBy(*key, "line").agg(
-        F.count_if(F.col("server") == "prod").alias("n_prod"),
-        F.count_if(F.col("server") == "stage").alias("n_stage"))
-    return c.filter(F.col("n_prod") != F.col("n_stage")).select(
-        "db_name", F.col("schema_key").alias("schema_name"), F.col("name_key").alias("object_name"),
-        "line", "n_prod", "n_stage")
+    c = DF.compare_lines(_side(d, "prod"), _side(d, "stage"), key, "definition", ("n_prod", "n_stage"))
+    return c.select("db_name", F.col("schema_key").alias("schema_name"), F.col("name_key").alias("object_name"),
+                    "line", "n_prod", "n_stage")
 
 
 def definition_deploy_plan(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,9 +105,7 @@ def definition_deploy_plan(spark: SparkSession, folder: str) -> DataFrame:
 def long_text_pieces(spark: SparkSession, folder: str, limit: int = PIECE_LIMIT) -> DataFrame:
     """Definitions cut into pieces of at most ``limit`` characters at line ends."""
     d = load(spark, folder, "object_definitions").select("def_id", "definition").distinct()
-    return d.select("def_id", F.posexplode(F.regexp_extract_all("definition", F.lit(Q.piece_pattern(limit)), 0))
-                    .alias("piece_no", "piece")).select(
-        "def_id", (F.col("piece_no") + 1).cast("int").alias("piece_no"), "piece")
+    return DF.split_long_text(d, ["def_id"], "definition", limit)
 
 
 def long_definitions(spark: SparkSession, folder: str, limit: int = PIECE_LIMIT) -> DataFrame:

@@ -412,3 +412,20 @@ def test_change_audit_by_brute_force(spark, folder):
     got = {(r.change_id, r.column_name, back(r.column_name, r.old_value), back(r.column_name, r.new_value))
            for r in stream_jobs.change_audit_stream(spark, folder).collect()}
     assert got == want
+
+
+def test_definition_lines_by_brute_force(spark, folder):
+    texts = collections.defaultdict(dict)
+    for r in definition_jobs._named_latest(spark, folder).collect():
+        texts[(r.db_name, r.schema_key, r.name_key)][r.server] = r.definition
+    want = set()
+    for k, sides in texts.items():
+        if len(sides) < 2:
+            continue
+        counts = [collections.Counter(re.sub(r"\r$", "", ln) for ln in sides[s].split("\n"))
+                  for s in ("prod", "stage")]
+        for line in set(counts[0]) | set(counts[1]):
+            if counts[0][line] != counts[1][line]:
+                want.add((*k, line, counts[0][line], counts[1][line]))
+    got = {tuple(r) for r in definition_jobs.compare_definition_lines(spark, folder).collect()}
+    assert got == want
