@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowkeeper.functions import emails as E
+from rowkeeper.operators import emails as EM
 from rowkeeper.operators import changes as C
 from rowkeeper.operators.keys import latest_per_key
 from rowkeeper.plans.common import COPY_COLUMNS, load
@@ -101,12 +101,7 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_emails(spark: SparkSession, folder: str, drop_tag: bool = True) -> DataFrame:
     """Normalised addresses of the change feed, split into local part and domain."""
     ch = load(spark, folder, "row_changes").select("change_id", "email").distinct()
-    norm = E.email_norm(F.col("email"))
-    local = E.untagged_local(norm) if drop_tag else E.local_part(norm)
-    out = ch.select("change_id", norm.alias("email_norm"), E.is_valid(norm).alias("is_valid"),
-                    local.alias("local_part"), E.domain(norm).alias("domain"))
-    return out.withColumn("email_out", F.when(F.col("is_valid"),
-                                              F.concat("local_part", F.lit("@"), "domain")))
+    return EM.normalize_emails(ch, "email", drop_tag).drop("email")
 
 
 GUARD_CHANGES_SQL = """

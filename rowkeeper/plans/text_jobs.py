@@ -11,6 +11,8 @@ from pyspark.sql import types as T
 from rowkeeper.functions import emails as E
 from rowkeeper.functions import patterns as P
 from rowkeeper.operators import chars as CH
+from rowkeeper.operators import emails as EM
+from rowkeeper.operators import mask as MK
 from rowkeeper.operators.access import salted_key
 from rowkeeper.operators.people import email_groups
 from rowkeeper.plans.common import load
@@ -29,11 +31,7 @@ def email_cleanup(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_by_email(spark: SparkSession, folder: str) -> DataFrame:
     """One account per person address with the number of accounts it stands
     for; accounts without a valid address all stay."""
-    acc = load(spark, folder, "accounts")
-    g = email_groups(acc).select("account_id", "dedup_address", "keeper_id", "group_size")
-    j = acc.join(g, "account_id")
-    return j.filter(F.col("dedup_address").isNull() | (F.col("account_id") == F.col("keeper_id"))).select(
-        *acc.columns, "dedup_address", F.col("group_size").alias("variants"))
+    return EM.dedup_by_email(load(spark, folder, "accounts"), "account_id")
 
 
 def email_domain_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,17 +58,13 @@ def account_ticket_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_emails(spark: SparkSession, folder: str) -> DataFrame:
     """Every address in ticket bodies, lower-cased, in order of occurrence."""
-    t = load(spark, folder, "tickets").select("ticket_id", "body").filter(F.col("body").contains("@"))
-    found = t.select("ticket_id", F.posexplode(F.regexp_extract_all("body", F.lit(P.EMAIL), 0)).alias("pos", "email"))
-    return found.select("ticket_id", F.col("pos").cast("int"), F.lower("email").alias("email"))
+    return EM.extract_emails(load(spark, folder, "tickets"), ["ticket_id"], "body")
 
 
 def mask_in_text(spark: SparkSession, folder: str) -> DataFrame:
     """Account notes with addresses and long numbers masked, and counts."""
     acc = load(spark, folder, "accounts").select("account_id", "note")
-    masked, e, n = P.mask_text(F.col("note"))
-    return acc.select("account_id", masked.alias("masked"), e.cast("int").alias("email_hits"),
-                      n.cast("int").alias("number_hits"))
+    return MK.mask_in_text(acc, "note").select("account_id", "masked", "email_hits", "number_hits")
 
 
 def masked_ticket_export(spark: SparkSession, folder: str) -> DataFrame:

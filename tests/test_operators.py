@@ -158,3 +158,45 @@ def test_sessions_by_brute_force(spark):
         want.append(cur)
     want = sorted((w["login"], w["start"], w["last"] + dt.timedelta(minutes=30), w["n"], len(w["t"])) for w in want)
     assert got == want
+
+
+def test_mask_columns_rules(spark):
+    from rowkeeper.operators.mask import mask_columns
+    # made-up personal data for the test
+    rows = [(1, "Anna Ёлкина 7", " Anna.X+1@Mail.Test ", "4111222233334444", dt.date(1990, 5, 17), 100.0),
+            (2, None, "not an address", "12", None, None),
+            (3, "bob", None, "1234567", dt.date(2001, 1, 1), -50.0)]
+    df = spark.createDataFrame(rows, "id int, name string, email string, card string, born date, balance double")
+    rules = {"name": "chars", "email": "email", "card": ("partial", 2, 3), "born": "year",
+             "balance": ("noise", 10)}
+    got = mask_columns(df, rules, salt="s", key="id").orderBy("id").collect()
+    assert [r.name for r in got] == ["Xxxx Xxxxxx n", None, "xxx"]
+    assert [r.email for r in got] == ["a***@mail.test", None, None]
+    assert [r.card for r in got] == ["41" + "*" * 11 + "444", "12", "12**567"]
+    assert [r.born for r in got] == [dt.date(1990, 1, 1), None, dt.date(2001, 1, 1)]
+    for r, (_, _, _, _, _, bal) in zip(got, rows):
+        assert (r.balance is None) == (bal is None)
+        if bal is not None:
+            assert abs(r.balance - bal) <= abs(bal) * 0.1 + 1e-9
+    again = mask_columns(df, rules, salt="s", key="id").orderBy("id").collect()
+    assert [r.balance for r in again] == [r.balance for r in got]
+    h = mask_columns(df, {"email": "hash"}, salt="s").collect()
+    assert len({r.email for r in h if r.email}) == 2 and any(r.email is None for r in h)
+    with pytest.raises(ValueError):
+        mask_columns(df, {"name": "scramble"}, salt="s")
+
+
+def test_extract_and_dedup_emails(spark):
+    from rowkeeper.operators.emails import dedup_by_email, extract_emails, normalize_emails
+    # made-up addresses
+    texts = spark.createDataFrame([(1, "write A@B.test or c.d@e-f.example.org, not x@y"), (2, None), (3, "none")],
+                                  "k int, t string")
+    got = [(r.k, r.pos, r.email) for r in extract_emails(texts, ["k"], "t").orderBy("k", "pos").collect()]
+    assert got == [(1, 0, "a@b.test"), (1, 1, "c.d@e-f.example.org")]
+    acc = spark.createDataFrame([(1, "Ann+x@M.test", dt.datetime(2026, 1, 2)), (2, "ann@m.test", dt.datetime(2026, 1, 1)),
+                                 (3, "bad", dt.datetime(2026, 1, 1)), (4, None, dt.datetime(2026, 1, 1))],
+                                "account_id int, email string, created_at timestamp")
+    kept = {r.account_id: r.variants for r in dedup_by_email(acc, "account_id").collect()}
+    assert kept == {2: 2, 3: 1, 4: 1}
+    n = {r.account_id: r.email_out for r in normalize_emails(acc, "email", drop_tag=True).collect()}
+    assert n == {1: "ann@m.test", 2: "ann@m.test", 3: None, 4: None}
