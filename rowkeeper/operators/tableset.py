@@ -54,3 +54,38 @@ def sync_report(pairs: dict[str, tuple]) -> DataFrame:
     counts = reduce(DataFrame.unionByName, parts).unionByName(schema)
     return (F.broadcast(grid).join(counts, ["table_name", "op"], "left")
             .select("table_name", "op", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")))
+
+
+class SchemaMismatch(ValueError):
+    """Source and target of a pair differ in columns or types."""
+
+
+def sync_tables(pairs: dict[str, tuple], on_schema: str = "fail") -> dict[str, DataFrame]:
+    """The new content of every target of a table set: equal to its source.
+
+    ``pairs`` maps a name to (source, target, keys, compared columns, columns
+    to ignore in the schema comparison). Source keys must be unique and not
+    null. With ``on_schema='fail'`` a pair whose schemas differ stops the
+    run; with ``'evolve'`` source-only columns are added, and target-only
+    columns are kept (their values stay on keys the target held; a key held
+    twice keeps its greatest row) and are null on new keys. Nothing is
+    written; each result is a plan joined on its keys.
+    """
+    from rowkeeper.operators.keys import require_key
+    if on_schema not in ("fail", "evolve"):
+        raise ValueError(f"on_schema must be 'fail' or 'evolve', not {on_schema!r}")
+    out = {}
+    for name, (source, target, keys, _compare, ignore) in pairs.items():
+        st = {f.name: f.dataType for f in source.schema if f.name not in ignore}
+        tt = {f.name: f.dataType for f in target.schema if f.name not in ignore}
+        if on_schema == "fail" and st != tt:
+            raise SchemaMismatch(f"{name}: source and target schemas differ: {sorted(set(st) ^ set(tt))}")
+        require_key(source, keys, f"source of {name}")
+        target_only = [c for c in target.columns if c not in source.columns]
+        new = source
+        if target_only:
+            kept = latest_per_key(target.select(*keys, *target_only), keys, [F.lit(0)])
+            new = source.join(kept, keys, "left")
+        cols = [c for c in target.columns if c in new.columns] + [c for c in source.columns if c not in target.columns]
+        out[name] = new.select(*cols)
+    return out

@@ -200,3 +200,19 @@ def test_extract_and_dedup_emails(spark):
     assert kept == {2: 2, 3: 1, 4: 1}
     n = {r.account_id: r.email_out for r in normalize_emails(acc, "email", drop_tag=True).collect()}
     assert n == {1: "ann@m.test", 2: "ann@m.test", 3: None, 4: None}
+
+
+def test_sync_tables_make_targets_equal(spark):
+    from rowkeeper.operators.sync import diff_summary
+    from rowkeeper.operators.tableset import SchemaMismatch, sync_tables
+    src = spark.createDataFrame([(1, "a", 1.0), (2, "b", None), (4, "d", 4.0)], ROWS)
+    tgt = spark.createDataFrame([(1, "a", 9.0, "x"), (2, "b", None, "y"), (2, "b2", None, "z"), (3, "c", 3.0, "w")],
+                                ROWS + ", extra string")
+    with pytest.raises(SchemaMismatch):
+        sync_tables({"t": (src, tgt, ["id"], ["name", "score"], [])})
+    new = sync_tables({"t": (src, tgt, ["id"], ["name", "score"], [])}, on_schema="evolve")["t"]
+    assert new.columns == ["id", "name", "score", "extra"]
+    got = {r.id: (r.name, r.score, r.extra) for r in new.collect()}
+    assert got == {1: ("a", 1.0, "x"), 2: ("b", None, "z"), 4: ("d", 4.0, None)}
+    ops = {r.op: r.rows for r in diff_summary(src, new.drop("extra"), ["id"]).collect()}
+    assert ops["same"] == 3 and ops["insert"] == ops["update"] == ops["delete"] == ops["conflict"] == 0
