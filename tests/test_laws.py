@@ -10,8 +10,12 @@ import os
 import re
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
+from rowkeeper.functions import patterns as P
+from rowkeeper.functions import sqltext as Q
+
 from rowkeeper.operators import sync as S
 from rowkeeper.plans import (access_jobs, definition_jobs, numeral_jobs, stats_jobs, sync_jobs, text_jobs)
 from rowkeeper.plans.common import ACCOUNT_COMMON, load
@@ -429,3 +433,117 @@ def test_definition_lines_by_brute_force(spark, folder):
                 want.add((*k, line, counts[0][line], counts[1][line]))
     got = {tuple(r) for r in definition_jobs.compare_definition_lines(spark, folder).collect()}
     assert got == want
+
+
+# --- more brute force over definitions and text ---------------------------
+
+def _defs(spark, folder):
+    return {r.def_id: r for r in definition_jobs.definitions(spark, folder).collect()}
+
+
+def _strip(t):
+    return regex.sub(Q.COMMENTS, " ", t)
+
+
+def test_object_kind_counts_by_brute_force(spark, folder):
+    names = {r.def_id: r for r in definition_jobs.module_name_catalog(spark, folder).collect()}
+    want = collections.defaultdict(lambda: [set(), 0, 0])
+    for k, r in _defs(spark, folder).items():
+        g = want[(r.server, r.db_name, names[k].kind)]
+        g[0].add(k)
+        g[1] += len(r.definition)
+        g[2] = max(g[2], len(r.definition))
+    got = {(r.server, r.db_name, r.kind): (r.objects, r.total_chars, r.max_chars)
+           for r in definition_jobs.object_kind_counts(spark, folder).collect()}
+    assert got == {k: (len(v[0]), v[1], v[2]) for k, v in want.items()}
+
+
+def test_long_definitions_by_brute_force(spark, folder):
+    limit = definition_jobs.PIECE_LIMIT
+    pieces = collections.Counter(r.def_id for r in definition_jobs.long_text_pieces(spark, folder).collect())
+    want = {k: (len(r.definition), r.definition.count("\n") + 1, pieces[k])
+            for k, r in _defs(spark, folder).items() if len(r.definition) > limit}
+    got = {r.def_id: (r.chars, r.lines, r.pieces) for r in definition_jobs.long_definitions(spark, folder).collect()}
+    assert got == want
+
+
+def test_objects_using_table_by_brute_force(spark, folder):
+    pat = regex.compile(Q.table_reference("fin", "ledger_entry"))
+    want = {k: len(pat.findall(_strip(r.definition))) for k, r in _defs(spark, folder).items()}
+    want = {k: n for k, n in want.items() if n}
+    got = {r.def_id: r.hits for r in definition_jobs.objects_using_table(spark, folder).collect()}
+    assert got == want
+
+
+def test_hot_table_dependents_by_brute_force(spark, folder):
+    top = access_jobs.top_tables_by_access(spark, folder).collect()
+    defs = _defs(spark, folder).values()
+    want = set()
+    for t in top:
+        schema, _, name = t.table_name.partition(".")
+        pat = regex.compile(Q.table_reference(schema, name) if name else Q.table_reference("dbo", schema))
+        for server in ("prod", "stage"):
+            n = len({r.def_id for r in defs if r.server == server and pat.search(_strip(r.definition))})
+            want.add((t.rank, t.table_name, server, t.events, n))
+    got = {tuple(r) for r in definition_jobs.hot_table_dependents(spark, folder).collect()}
+    assert got == want
+
+
+def test_deploy_plan_by_brute_force(spark, folder):
+    names = {r.def_id: r.object_name for r in definition_jobs.module_name_catalog(spark, folder).collect()}
+    latest = {}
+    for k, r in _defs(spark, folder).items():
+        key = (r.server, r.db_name, r.object_id)
+        if key not in latest or (r.modified_at, r.def_id) > (latest[key].modified_at, latest[key].def_id):
+            latest[key] = r
+    want = set()
+    for db, oid in {(k[1], k[2]) for k in latest}:
+        p, s = latest.get(("prod", db, oid)), latest.get(("stage", db, oid))
+        if s is None:
+            want.add((db, oid, names[p.def_id], "create", p.definition))
+        elif p is None:
+            want.add((db, oid, names[s.def_id], "drop", None))
+        elif p.definition != s.definition:
+            want.add((db, oid, names[p.def_id], "alter", p.definition))
+    got = {tuple(r) for r in definition_jobs.definition_deploy_plan(spark, folder).collect()}
+    assert got == want
+
+
+def test_mask_in_text_by_brute_force(spark, folder):
+    email, number = regex.compile(P.EMAIL), regex.compile(P.NUMBER_RUN)
+    got = {r.account_id: (r.masked, r.email_hits, r.number_hits)
+           for r in text_jobs.mask_in_text(spark, folder).collect()}
+    for r in load(spark, folder, "accounts").select("account_id", "note").collect():
+        if r.note is None:
+            assert got[r.account_id] == (None, 0, 0)
+            continue
+        step = email.sub(P.EMAIL_TOKEN, r.note)
+        want = (number.sub(P.NUMBER_TOKEN, step), len(email.findall(r.note)), len(number.findall(step)))
+        assert got[r.account_id] == want
+
+
+def test_personal_data_columns_by_brute_force(spark, folder):
+    email, number = regex.compile(P.EMAIL), regex.compile(P.NUMBER_RUN)
+    want = set()
+    for name in ["accounts", "accounts_copy", "row_changes", "tickets"]:
+        df = load(spark, folder, name)
+        cols = [f.name for f in df.schema if f.dataType.simpleString() == "string"]
+        rows = df.select(*cols).collect()
+        for c in cols:
+            vals = [getattr(r, c) for r in rows if getattr(r, c) is not None]
+            e = sum(1 for v in vals if email.search(v))
+            n = sum(1 for v in vals if number.search(email.sub(P.EMAIL_TOKEN, v)))
+            if e or n:
+                want.add((name, c, len(vals), e, n))
+    got = {tuple(r) for r in text_jobs.personal_data_columns(spark, folder).collect()}
+    assert got == want
+
+
+def test_table_set_report_adds_up(spark, folder):
+    rep = {(r.table_name, r.op): r.rows for r in sync_jobs.sync_table_set(spark, folder).collect()}
+    acc = {r.op: r.rows for r in sync_jobs.diff_summary(spark, folder).collect()}
+    for op in ("insert", "delete", "same"):
+        assert rep[("accounts", op)] == acc[op]
+    copy_keys = load(spark, folder, "accounts_copy").groupBy("account_id").count()
+    assert rep[("accounts", "conflict")] == copy_keys.filter("count > 1").count()
+    assert rep[("accounts", "schema_add")] == 1 and rep[("accounts", "schema_drop")] == 1
