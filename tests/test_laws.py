@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from rowkeeper.functions import patterns as P
 from rowkeeper.functions import sqltext as Q
-
 from rowkeeper.operators import sync as S
 from rowkeeper.plans import (access_jobs, definition_jobs, numeral_jobs, stats_jobs, sync_jobs, text_jobs)
 from rowkeeper.plans.common import ACCOUNT_COMMON, load
