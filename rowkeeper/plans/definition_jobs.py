@@ -196,38 +196,8 @@ def deploy_order(spark: SparkSession, folder: str) -> DataFrame:
     return lv.select("server", "db_name", F.col("node").alias("object_name"), "level")
 
 
-# Keywords after which a statement names an object it creates or uses.
-NAME_KEYWORDS = ["FROM", "JOIN", "INTO", "UPDATE", "EXEC", "EXECUTE", "REFERENCES", "TABLE", "PROCEDURE",
-                 "PROC", "FUNCTION", "VIEW", "TRIGGER", "ON", "APPLY", "MERGE", "DELETE", "TRUNCATE"]
-
-
 def definition_names_parsed(spark: SparkSession, folder: str) -> DataFrame:
-    """Every object name a definition creates or uses.
-
-    A keyword-driven reading of every statement (FROM, JOIN, INTO, UPDATE,
-    EXEC, REFERENCES, CREATE ... and so on followed by a one- to three-part
-    name), after comments are removed; variables (@x) and temporary tables
-    (#x) are not objects. role is 'creates' for the header's own name and
-    'uses' otherwise. Not a full grammar: names built in dynamic SQL or
-    written as string literals are not seen.
-    """
-    part = r"(?:\[[^\]]+\]|\"[^\"]+\"|[\p{L}_][\p{L}\p{N}_@#$]*)"
-    pat = (r"(?i)(?<![\p{L}\p{N}_@#$])(" + "|".join(NAME_KEYWORDS) + r")\s+(" + part + r"(?:\s*\.\s*" + part +
-           r"){0,2})(?![\p{L}\p{N}_@#$(])?")
-    d = with_names(definitions(spark, folder))
-    hits = d.select("def_id", "server", "db_name", F.col("object_name").alias("_own"), F.posexplode(
-        F.regexp_extract_all(Q.strip_comments(F.col("definition")), F.lit(pat), 0)).alias("pos", "m"))
-    kw = F.upper(F.regexp_extract("m", pat, 1))
-    full = F.regexp_extract("m", pat, 2)
-    parts = F.split(F.regexp_replace(full, r"\s*\.\s*", "."), r"\.(?=(?:[^\]\"]*[\[\"][^\]\"]*[\]\"])*[^\]\"]*$)")
-    last = F.element_at(parts, -1)
-    schema = F.when(F.size(parts) >= 2, F.element_at(parts, -2))
-    out = hits.select("def_id", "server", "db_name", "pos", kw.alias("keyword"),
-                      Q.unquote(F.coalesce(schema, F.lit(""))).alias("schema_name"),
-                      Q.unquote(last).alias("object_name"), "_own")
-    out = out.filter(~F.col("object_name").startswith("#") & ~F.col("object_name").startswith("@")
-                     & ~F.upper("object_name").isin(*NAME_KEYWORDS, "SELECT", "AS", "SET", "WITH", "DBO"))
-    role = F.when((F.col("keyword").isin("PROCEDURE", "PROC", "FUNCTION", "VIEW", "TRIGGER"))
-                  & (F.col("object_name") == F.col("_own")), "creates").otherwise("uses")
-    return out.select("def_id", "server", "db_name", (F.col("pos") + 1).cast("int").alias("occurrence"),
-                      "keyword", role.alias("role"), "schema_name", "object_name")
+    """Every object name a definition creates or uses (see
+    :func:`rowkeeper.operators.definitions.statement_names`)."""
+    d = definitions(spark, folder).select("def_id", "server", "db_name", "definition")
+    return DF.statement_names(d, ["def_id", "server", "db_name"], "definition")

@@ -216,3 +216,19 @@ def test_sync_tables_make_targets_equal(spark):
     assert got == {1: ("a", 1.0, "x"), 2: ("b", None, "z"), 4: ("d", 4.0, None)}
     ops = {r.op: r.rows for r in diff_summary(src, new.drop("extra"), ["id"]).collect()}
     assert ops["same"] == 3 and ops["insert"] == ops["update"] == ops["delete"] == ops["conflict"] == 0
+
+
+def test_statement_names_of_a_made_up_definition(spark):
+    from rowkeeper.operators.definitions import statement_names
+    text = ("-- CREATE PROCEDURE dbo.commented_out\n"
+            "CREATE TRIGGER [audit].[trg_acc] ON dbo.accounts AFTER UPDATE AS\n"
+            "BEGIN\n  DECLARE @x int;\n  INSERT INTO audit.log (id) SELECT i.id FROM inserted i\n"
+            "  JOIN [sales].[Orders] o ON o.id = i.id;\n  SELECT * INTO #tmp FROM \"rep\" . \"Daily\";\n"
+            "  EXEC dbo.notify @x;\nEND")
+    df = spark.createDataFrame([(1, text)], "k int, t string")
+    got = [(r.occurrence, r.keyword, r.role, r.schema_name, r.object_name)
+           for r in statement_names(df, ["k"], "t").orderBy("occurrence").collect()]
+    assert got == [(1, "TRIGGER", "creates", "audit", "trg_acc"), (2, "ON", "uses", "dbo", "accounts"),
+                   (3, "INTO", "uses", "audit", "log"), (4, "FROM", "uses", None, "inserted"),
+                   (5, "JOIN", "uses", "sales", "Orders"), (6, "FROM", "uses", "rep", "Daily"),
+                   (7, "EXEC", "uses", "dbo", "notify")]
