@@ -157,3 +157,29 @@ def sync_to_source(source: DataFrame, target: DataFrame, keys: list[str], stamp_
     return j.select(*keys, *[F.col(f"s_{c}").alias(c) for c in compare],
                     F.when(keep, F.col("_stamp")).otherwise(run_time).alias(stamp_col),
                     F.when(F.col("_n").isNull(), "insert").when(keep, "same").otherwise("update").alias("_op"))
+
+
+def apply_change_set(target: DataFrame, changes: DataFrame, keys: list[str], order_by: list[str] | None = None,
+                     op: str = "op") -> DataFrame:
+    """``target`` after a change set such as :func:`diff_tables` returns.
+
+    insert and update rows put their plain columns in place of the key's
+    target rows; delete removes the key; other ops (same, conflict) leave
+    the target as it is. A key that occurs more than once in ``changes`` is
+    settled by its last row by ``order_by``, which is then required. The
+    latest change per key is taken with ``max_by`` (partial before the
+    shuffle), and the target is joined on the key once.
+    """
+    cols = target.columns
+    acting = changes.filter(F.col(op).isin("insert", "update", "delete"))
+    if order_by:
+        latest = latest_per_key(acting.select(*keys, op, *[c for c in cols if c not in keys], *order_by), keys,
+                                [F.col(c) for c in order_by])
+    else:
+        repeated = acting.groupBy(*keys).count().filter("count > 1").limit(1).count()
+        if repeated:
+            raise ValueError(f"keys {keys} repeat in the change set; give order_by to settle them")
+        latest = acting
+    kept = target.join(latest.select(*keys), keys, "left_anti")
+    new = latest.filter(F.col(op) != "delete").select(*cols)
+    return kept.unionByName(new)

@@ -38,15 +38,15 @@ def test_diff_tables_counts_equal_summary(spark, folder):
 
 
 def test_applying_the_diff_gives_the_source(spark, folder):
-    src, tgt = load(spark, folder, "accounts"), load(spark, folder, "accounts_copy")
+    src = load(spark, folder, "accounts").select("account_id", *ACCOUNT_COMMON)
+    tgt = load(spark, folder, "accounts_copy").select("account_id", *ACCOUNT_COMMON)
     diff = sync_jobs.diff_tables(spark, folder)
-    gone = diff.filter(F.col("op").isin("delete", "conflict", "update")).select("account_id")
-    kept = tgt.select("account_id", *ACCOUNT_COMMON).join(gone, "account_id", "left_anti")
-    added = diff.filter(F.col("op").isin("insert", "update")).select("account_id", *ACCOUNT_COMMON)
+    applied = S.apply_change_set(tgt, diff, ["account_id"])
+    # conflicts carry no values: those keys are settled from the source by hand
     conflicted = diff.filter(F.col("op") == "conflict").select("account_id")
-    added = added.unionByName(src.select("account_id", *ACCOUNT_COMMON).join(conflicted, "account_id", "left_semi"))
-    again = S.diff_summary(src.select("account_id", *ACCOUNT_COMMON), kept.unionByName(added), ["account_id"])
-    counts = {r.op: r.rows for r in again.collect()}
+    fixed = applied.join(conflicted, "account_id", "left_anti").unionByName(
+        src.join(conflicted, "account_id", "left_semi"))
+    counts = {r.op: r.rows for r in S.diff_summary(src, fixed, ["account_id"]).collect()}
     assert counts["same"] == src.count()
     assert counts["insert"] == counts["update"] == counts["delete"] == counts["conflict"] == 0
 

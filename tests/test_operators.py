@@ -232,3 +232,14 @@ def test_statement_names_of_a_made_up_definition(spark):
                    (3, "INTO", "uses", "audit", "log"), (4, "FROM", "uses", None, "inserted"),
                    (5, "JOIN", "uses", "sales", "Orders"), (6, "FROM", "uses", "rep", "Daily"),
                    (7, "EXEC", "uses", "dbo", "notify")]
+
+
+def test_apply_change_set_settles_repeated_keys_by_order(spark):
+    tgt = spark.createDataFrame([(1, "a", 1.0), (2, "b", 2.0), (3, "c", 3.0)], ROWS)
+    changes = spark.createDataFrame([("update", 1, "a1", 1.5, 1), ("update", 1, "a2", 1.7, 2), ("delete", 2, None, None, 1),
+                                     ("insert", 4, "d", None, 1), ("same", 3, "zz", 0.0, 1)],
+                                    "op string, id bigint, name string, score double, seq int")
+    with pytest.raises(ValueError):
+        S.apply_change_set(tgt, changes, ["id"]).collect()
+    got = {r.id: (r.name, r.score) for r in S.apply_change_set(tgt, changes, ["id"], ["seq"]).collect()}
+    assert got == {1: ("a2", 1.7), 3: ("c", 3.0), 4: ("d", None)}
