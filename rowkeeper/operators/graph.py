@@ -2,11 +2,15 @@
 
 Each algorithm is a short loop of joins and aggregations over the whole edge
 table; the loop runs as many times as the graph is deep (not as it is
-large), and every round's result is checkpointed so plans stay short.
+large). Closure and levels checkpoint each round's new rows once and return
+the union of the rounds; connected groups checkpoint the labels of each
+round. Plans stay short and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,21 +26,22 @@ def closure(edges: DataFrame, part: list[str], src: str = "src", dst: str = "dst
     """
     e = edges.select(*part, src, dst).distinct()
     e = cut_lineage(e)
-    known = cut_lineage(e.withColumn("depth", F.lit(1)))
-    frontier = known
+    parts = [cut_lineage(e.withColumn("depth", F.lit(1)))]
+    frontier = parts[0]
     depth = 1
     while depth < max_rounds:
         depth += 1
         step = (frontier.select(*part, F.col(src).alias("_a"), F.col(dst).alias("_m"))
                 .join(e.select(*part, F.col(src).alias("_m"), F.col(dst).alias("_b")), [*part, "_m"])
                 .select(*part, F.col("_a").alias(src), F.col("_b").alias(dst)).distinct())
-        new = step.join(known.select(*part, src, dst), [*part, src, dst], "left_anti")
-        new = cut_lineage(new.withColumn("depth", F.lit(depth)))
+        known = reduce(DataFrame.unionByName, parts).select(*part, src, dst)
+        new = cut_lineage(step.join(known, [*part, src, dst], "left_anti").withColumn("depth", F.lit(depth)))
         if new.isEmpty():
             break
-        known = cut_lineage(known.unionByName(new))
+        parts.append(new)
         frontier = new
-    return known
+    # each round's pairs are written once; the union of the parts is the closure
+    return reduce(DataFrame.unionByName, parts)
 
 
 def levels(nodes: DataFrame, edges: DataFrame, part: list[str], node: str = "node", src: str = "src",
@@ -46,8 +51,9 @@ def levels(nodes: DataFrame, edges: DataFrame, part: list[str], node: str = "nod
     n = nodes.select(*part, node).distinct()
     e = cut_lineage(edges.select(*part, src, dst).distinct())
     outdeg = e.groupBy(*part, F.col(src).alias(node)).agg(F.count(F.lit(1)).alias("_out"))
-    lv = cut_lineage(n.join(outdeg, [*part, node], "left_anti").withColumn("level", F.lit(0)))
+    parts = [cut_lineage(n.join(outdeg, [*part, node], "left_anti").withColumn("level", F.lit(0)))]
     for _ in range(max_rounds):
+        lv = reduce(DataFrame.unionByName, parts)
         reach = (e.join(lv.select(*part, F.col(node).alias(dst), "level"), [*part, dst])
                  .groupBy(*part, F.col(src).alias(node))
                  .agg(F.count(F.lit(1)).alias("_done"), F.max("level").alias("_top")))
@@ -57,7 +63,8 @@ def levels(nodes: DataFrame, edges: DataFrame, part: list[str], node: str = "nod
         ready = cut_lineage(ready)
         if ready.isEmpty():
             break
-        lv = cut_lineage(lv.unionByName(ready))
+        parts.append(ready)
+    lv = reduce(DataFrame.unionByName, parts)
     return n.join(lv, [*part, node], "left").select(*part, node, F.col("level").cast("int"))
 
 
