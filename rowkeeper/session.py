@@ -18,14 +18,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder, from the session.
 
     Jobs write their outputs, stream checkpoints and lineage cuts below it.
-    Only when the session names none (a local run) is a private folder made
-    and registered as the checkpoint folder.
+    It is read from the context's checkpoint folder or the setting
+    ``spark.checkpoint.dir``. Only a local session (master ``local``) with
+    neither gets a private folder of its own; a cluster session without one
+    stops, as a folder on one machine would not be seen by the executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
             current = tempfile.mkdtemp(prefix="rowkeeper-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
