@@ -11,14 +11,21 @@ from rowkeeper.operators import graph as G
 from rowkeeper.operators.keys import latest_per_key
 from rowkeeper.plans.access_jobs import top_tables
 from rowkeeper.plans.common import load
-from rowkeeper.session import run_dir
+from rowkeeper.session import run_dir, text_partitions
 
 PIECE_LIMIT = 4000
 
 
 def definitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct definition rows (rows exported twice are exact copies)."""
-    return load(spark, folder, "object_definitions").distinct()
+    """Distinct definition rows (rows exported twice are exact copies).
+
+    Copies share their def_id, so hashing by def_id into a fixed number of
+    partitions both brings copies together for the distinct (no second
+    shuffle) and keeps one task per core for the regular expressions that
+    follow, however few bytes the texts take.
+    """
+    d = load(spark, folder, "object_definitions")
+    return d.repartition(text_partitions(spark), "def_id").distinct()
 
 
 def with_names(df: DataFrame) -> DataFrame:
@@ -104,7 +111,7 @@ def definition_deploy_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def long_text_pieces(spark: SparkSession, folder: str, limit: int = PIECE_LIMIT) -> DataFrame:
     """Definitions cut into pieces of at most ``limit`` characters at line ends."""
-    d = load(spark, folder, "object_definitions").select("def_id", "definition").distinct()
+    d = definitions(spark, folder).select("def_id", "definition")
     return DF.split_long_text(d, ["def_id"], "definition", limit)
 
 

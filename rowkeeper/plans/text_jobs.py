@@ -16,6 +16,7 @@ from rowkeeper.operators import mask as MK
 from rowkeeper.operators.access import salted_key
 from rowkeeper.operators.people import email_groups
 from rowkeeper.plans.common import load
+from rowkeeper.plans.definition_jobs import definitions
 from rowkeeper.session import mask_salt, run_dir
 
 
@@ -166,13 +167,13 @@ def column_alphabet(spark: SparkSession, folder: str) -> DataFrame:
 
 def definitions_alphabet_by_server(spark: SparkSession, folder: str) -> DataFrame:
     """Characters of code object texts per server, with counts."""
-    d = load(spark, folder, "object_definitions").distinct()
+    d = definitions(spark, folder)
     return CH.column_alphabet(d.select("server", "definition"), "definition", ["server"])
 
 
 def char_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Carriage returns per code object text."""
-    d = load(spark, folder, "object_definitions").select("def_id", "definition").distinct()
+    d = definitions(spark, folder).select("def_id", "definition")
     return CH.char_counts(d, ["def_id"], "definition", "\r")
 
 

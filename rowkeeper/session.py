@@ -67,3 +67,9 @@ DEFAULT_SALT = "k9"
 def mask_salt(spark: SparkSession) -> str:
     """The salt for hashed keys, from the session setting ``rowkeeper.mask.salt``."""
     return spark.conf.get(SALT_SETTING, DEFAULT_SALT)
+
+
+def text_partitions(spark: SparkSession) -> int:
+    """Partitions for regular-expression work over long texts: one or more
+    per core of the cluster, as that work is bound by CPU, not by bytes."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
