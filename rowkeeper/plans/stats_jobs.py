@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowkeeper.functions.patterns import STRAY_SPACE_CLASS, UNUSUAL_SPACE_CLASS
 from rowkeeper.operators import stats as ST
@@ -49,6 +50,32 @@ def whitespace_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return ST.whitespace_report(load(spark, folder, "accounts"), STRAY_SPACE_CLASS, UNUSUAL_SPACE_CLASS)
 
 
+def table_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Per domain table: rows, columns, and the single columns that can serve
+    as its key (no null, no value twice), to see which tables have a key and
+    which need one.
+
+    One cheap aggregate per table counts rows and non-null values per column;
+    only the columns without nulls are then counted exactly for distinct
+    values, in one more aggregate. Only a handful of numbers per table
+    reach the driver.
+    """
+    from rowkeeper.sources.tables import DOMAIN_TABLES
+    out = []
+    for name in DOMAIN_TABLES:
+        df = load(spark, folder, name)
+        plain = [f.name for f in df.schema if f.dataType.typeName() not in ("array", "map", "struct")]
+        filled = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(c)).alias(c) for c in plain]).collect()[0]
+        n = filled["_rows"]
+        cand = [c for c in plain if filled[c] == n]
+        keys = []
+        if cand and n:
+            exact = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in cand]).collect()[0]
+            keys = [c for c in cand if exact[c] == n]
+        out.append((name, int(n), len(df.columns), ",".join(keys)))
+    return spark.createDataFrame(out, "table_name string, rows bigint, columns int, key_columns string")
+
+
 def _ts_text(c: str) -> str:
     return (f"strftime({c} AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') || "
             f"CASE WHEN epoch_us({c}) % 1000000 = 0 THEN '' ELSE "

@@ -546,3 +546,20 @@ def test_table_set_report_adds_up(spark, folder):
     copy_keys = load(spark, folder, "accounts_copy").groupBy("account_id").count()
     assert rep[("accounts", "conflict")] == copy_keys.filter("count > 1").count()
     assert rep[("accounts", "schema_add")] == 1 and rep[("accounts", "schema_drop")] == 1
+
+
+def test_table_overview_by_brute_force(spark, folder):
+    from rowkeeper.sources.tables import DOMAIN_TABLES
+    got = {r.table_name: (r.rows, r.columns, r.key_columns) for r in stats_jobs.table_overview(spark, folder).collect()}
+    assert set(got) == set(DOMAIN_TABLES)
+    for name in DOMAIN_TABLES:
+        df = load(spark, folder, name)
+        rows = df.collect()
+        keys = []
+        for f in df.schema:
+            if f.dataType.typeName() in ("array", "map", "struct"):
+                continue
+            vals = [getattr(r, f.name) for r in rows]
+            if all(v is not None for v in vals) and len(set(vals)) == len(vals) and vals:
+                keys.append(f.name)
+        assert got[name] == (len(rows), len(df.columns), ",".join(keys))
