@@ -137,33 +137,45 @@ def _may_be_similar() -> Column:
     return bits * (100 + sets.SIMILAR) <= (100 - sets.SIMILAR) * (F.col("a.n") + F.col("b.n"))
 
 
-def _links(pairs: DataFrame, texts: DataFrame, described: DataFrame) -> DataFrame:
-    """The pairs of representatives ``a`` and ``b`` whose sets are similar, compared exactly."""
-    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    few = texts.join(bounded_broadcast(wanted, MAX_BROADCAST_KEYS), "key", "left_semi")
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, data, offsets in text_slices(batch.column(1)):
+            shingles, first = sets.shingle_sets(data, offsets)
+            found = [shingles[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(found)), pa.array(found, pa.binary())],
+                                             ["key", "shingles"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, data, offsets in text_slices(batch.column(1)):
-                shingles, first = sets.shingle_sets(data, offsets)
-                found = [shingles[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(found)), pa.array(found, pa.binary())],
-                                                 ["key", "shingles"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column(2), batch.column(3)):
-                a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * common >= sets.SIMILAR * (len(a) + len(b) - common))
-            yield batch.filter(pa.array(keep, pa.bool_())).select([0, 1])
 
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare each set with the one whose key is ``at``, which comes first; only that one is kept."""
+    at, own = None, np.zeros(0, np.uint64)
+    for batch in batches:
+        keep = []
+        for here, key, shingles in zip(*[batch.column(k) for k in range(3)]):
+            found = np.frombuffer(shingles.as_py(), np.uint64)
+            if here.equals(key):
+                at, own = here, found
+                keep.append(False)
+            else:
+                common = len(np.intersect1d(own, found, assume_unique=True)) if here.equals(at) else 0
+                keep.append(100 * common >= sets.SIMILAR * (len(own) + len(found) - common))
+        yield batch.filter(pa.array(keep, pa.bool_())).select([0, 1]).rename_columns(["a", "b"])
+
+
+def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs of representatives ``a`` and ``b`` whose sets are similar, compared exactly.
+
+    The texts that occur in pairs are read again, and only their shingles move:
+    each set goes to the first of every pair it is in.
+    """
     kind = texts.schema["key"].dataType.simpleString()
-    shingles = cut_lineage(few.select("key", "text").mapInArrow(run, f"key {kind}, shingles binary"))
-    both = pairs.join(shingles.withColumnsRenamed({"key": "a", "shingles": "sa"}), "a") \
-        .join(shingles.withColumnsRenamed({"key": "b", "shingles": "sb"}), "b").select("a", "b", "sa", "sb")
-    return cut_lineage(both.mapInArrow(compare, f"a {kind}, b {kind}"))
+    meet = cut_lineage(pairs.select(F.col("b").alias("key"), F.col("a").alias("at"))
+                       .union(pairs.select("a", "a")).distinct())
+    few = texts.join(bounded_broadcast(meet.select("key").distinct(), MAX_BROADCAST_KEYS), "key", "left_semi")
+    moved = few.select("key", "text").mapInArrow(_shingles, f"key {kind}, shingles binary") \
+        .join(bounded_broadcast(meet, MAX_BROADCAST_KEYS), "key").select("at", "key", "shingles")
+    return cut_lineage(moved.repartition("at").sortWithinPartitions("at", F.col("key") != F.col("at"))
+                       .mapInArrow(_compare, f"a {kind}, b {kind}"))
 
 
 def _groups(links: DataFrame) -> DataFrame:
@@ -173,9 +185,8 @@ def _groups(links: DataFrame) -> DataFrame:
     return connected_groups(ends).withColumnRenamed("node", "key")
 
 
-def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _across(table: pa.Table) -> pa.Table:
     """Pairs of one block, from different connected groups, whose sketches are close enough."""
-    table = pa.Table.from_batches(list(batches))
     own, other = table["own"].to_numpy(), table["other"].to_numpy()
     key, label, n = table["key"], table["label"].to_numpy(), table["n"].to_numpy()
     sketch = np.stack([table[s].to_numpy() for s in SKETCH], axis=1).view(np.uint64)
@@ -188,8 +199,7 @@ def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         near = near[bits * (100 + sets.SIMILAR) <= (100 - sets.SIMILAR) * (n[near] + n[i])]
         found.append(np.stack((np.full(len(near), i), near)))
     a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-    for batch in pa.table({"a": key.take(pa.array(a)), "b": key.take(pa.array(b))}).to_batches():
-        yield batch
+    return pa.table({"a": key.take(pa.array(a)), "b": key.take(pa.array(b))})
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -214,7 +224,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     close = pairs.withColumnsRenamed({"a": "x", "b": "y"}).join(firsts.alias("a"), F.col("x") == F.col("a.set")) \
         .join(firsts.alias("b"), F.col("y") == F.col("b.set")).where(_may_be_similar()) \
         .select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
-    links = _links(cut_lineage(close), texts, described)
+    links = _links(cut_lineage(close), texts)
     labels = _groups(links)
 
     # what is left: holders of large signatures that aren't connected yet
@@ -231,18 +241,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))) \
         .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
     across = dealt.select("signature", "key", "label", "n", "own", "other", "low", "high", *SKETCH) \
-        .groupBy("signature", "low", "high").applyInArrow(_across_table, f"a {kind}, b {kind}")
+        .groupBy("signature", "low", "high").applyInArrow(_across, f"a {kind}, b {kind}")
     more = cut_lineage(across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     if not more.isEmpty():
-        links = links.union(_links(more, texts, described))
+        links = links.union(_links(more, texts))
         labels = _groups(links)
 
     of_set = firsts.select("set", F.col("key").alias("first")).join(labels.withColumnRenamed("key", "first"), "first", "left") \
         .select("set", F.coalesce("label", "first").alias("group"))
     return described.withColumn("set", F.when(F.col("n") > 0, F.col("set"))).join(of_set, "set", "left") \
         .select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("group", "key").alias("component_id"))
-
-
-def _across_table(table: pa.Table) -> pa.Table:
-    schema = pa.schema([("a", table["key"].type), ("b", table["key"].type)])
-    return pa.Table.from_batches(list(_across(table.to_batches())), schema)

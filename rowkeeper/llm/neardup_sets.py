@@ -24,6 +24,8 @@ SPARE = 0.15
 #: Deals of the elements: first without frequent ones, then of all, each with other segments.
 DEALS = 5
 SKETCH_WORDS = 8
+#: Shorter signatures take less space in the shuffle; the few that meet by chance only cost a comparison.
+SIGNATURE_BITS = 48
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +124,7 @@ def signatures(shingles: np.ndarray, first: np.ndarray, frequent: np.ndarray) ->
                 spot, content = every, all_content
                 of = np.searchsorted(base, spot, "right") - 1
             tag = (band[of] * DEALS + deal).astype(np.uint64) << np.uint64(32) | (spot - base[of]).astype(np.uint64)
-            out.append(mix(content ^ mix(tag)))
+            out.append(mix(content ^ mix(tag)) >> np.uint64(64 - SIGNATURE_BITS))
             owners.append(of)
             full = np.bincount(of, minlength=len(sizes))
             todo = todo & (segments - full > spare)
