@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An e-mail address inside text.
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+# An e-mail address inside text. It begins where a run of its characters does, or
+# where the last match ended, so a long run without an at sign is read only once.
+EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 
 # A number run: from a digit to a digit over digits, spaces, hyphens and
-# parentheses, holding at least seven digits.
-NUMBER_RUN = r"[0-9](?:[ ()-]*[0-9]){6,}"
+# parentheses, holding at least seven digits. Possessive, so a run of any length
+# is read in a loop instead of one call for each digit.
+NUMBER_RUN = r"[0-9](?:[ ()-]*+[0-9]){6,}+"
 
 # Four groups of four digits joined by single spaces or hyphens, not inside a
 # longer digit sequence.

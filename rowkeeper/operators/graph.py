@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from rowkeeper.session import cut_lineage
 
 
-def closure(edges: DataFrame, part: list[str], src: str = "src", dst: str = "dst",
-            max_rounds: int = 10_000) -> DataFrame:
+def closure(edges: DataFrame, part: list[str], src: str = "src", dst: str = "dst") -> DataFrame:
     """Every (src, dst) pair joined by a path, with the least number of edges.
 
     Breadth first: each round extends the newest pairs by one edge and keeps
@@ -29,7 +28,7 @@ def closure(edges: DataFrame, part: list[str], src: str = "src", dst: str = "dst
     parts = [cut_lineage(e.withColumn("depth", F.lit(1)))]
     frontier = parts[0]
     depth = 1
-    while depth < max_rounds:
+    while True:
         depth += 1
         step = (frontier.select(*part, F.col(src).alias("_a"), F.col(dst).alias("_m"))
                 .join(e.select(*part, F.col(src).alias("_m"), F.col(dst).alias("_b")), [*part, "_m"])
@@ -45,14 +44,14 @@ def closure(edges: DataFrame, part: list[str], src: str = "src", dst: str = "dst
 
 
 def levels(nodes: DataFrame, edges: DataFrame, part: list[str], node: str = "node", src: str = "src",
-           dst: str = "dst", max_rounds: int = 10_000) -> DataFrame:
+           dst: str = "dst") -> DataFrame:
     """Level of every node: 0 without out-edges, else 1 + the greatest level of
     the nodes it points to; null on a cycle or when a cycle is reachable."""
     n = nodes.select(*part, node).distinct()
     e = cut_lineage(edges.select(*part, src, dst).distinct())
     outdeg = e.groupBy(*part, F.col(src).alias(node)).agg(F.count(F.lit(1)).alias("_out"))
     parts = [cut_lineage(n.join(outdeg, [*part, node], "left_anti").withColumn("level", F.lit(0)))]
-    for _ in range(max_rounds):
+    while True:
         lv = reduce(DataFrame.unionByName, parts)
         reach = (e.join(lv.select(*part, F.col(node).alias(dst), "level"), [*part, dst])
                  .groupBy(*part, F.col(src).alias(node))
@@ -68,8 +67,7 @@ def levels(nodes: DataFrame, edges: DataFrame, part: list[str], node: str = "nod
     return n.join(lv, [*part, node], "left").select(*part, node, F.col("level").cast("int"))
 
 
-def connected_groups(links: DataFrame, node: str = "node", group: str = "group_key",
-                     max_rounds: int = 10_000) -> DataFrame:
+def connected_groups(links: DataFrame, node: str = "node", group: str = "group_key") -> DataFrame:
     """Connected groups of nodes linked through shared group keys.
 
     ``links`` pairs a node with a key it holds (an address, a phone number);
@@ -80,7 +78,7 @@ def connected_groups(links: DataFrame, node: str = "node", group: str = "group_k
     """
     lk = cut_lineage(links.select(node, group).distinct())
     label = cut_lineage(lk.select(node).distinct().withColumn("label", F.col(node)))
-    for _ in range(max_rounds):
+    while True:
         per_key = lk.join(label, node).groupBy(group).agg(F.min("label").alias("_k"))
         per_node = lk.join(per_key, group).groupBy(node).agg(F.min("_k").alias("_n"))
         nxt = label.join(per_node, node, "left").select(

@@ -97,8 +97,9 @@ def positions_in_key(df: DataFrame, keys: list[str], order: list[str], pos_col:
     a key holding a large share of the rows spreads over many tasks; each row
     gets its global rank from its place in its task plus the rows of the
     tasks before (one small count per task, broadcast), and its position is
-    that rank minus the least rank of its key (a partial aggregate). The result is checkpointed, as later steps
-    read it more than once. Ties in
+    that rank minus the least rank of its key (a partial aggregate). The partitioned
+    rows are checkpointed before ranks are taken from them: every step must see the
+    same partitions, and each would otherwise sample range bounds of its own. Ties in
     (keys, order) are broken by a hash of the whole row, so a recomputed
     task numbers its rows as before; rows equal in every column may swap.
     """
@@ -109,7 +110,7 @@ def positions_in_key(df: DataFrame, keys: list[str], order: list[str], pos_col:
               .sortWithinPartitions(*cols, "_tie")
               .withColumn("_task", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()))
-    ranked = ranked.withColumn("_local", F.col("_local") - F.shiftleft(F.col("_task").cast("bigint"), 33))
+    ranked = cut_lineage(ranked.withColumn("_local", F.col("_local") - F.shiftleft(F.col("_task").cast("bigint"), 33)))
     per_task = ranked.groupBy("_task").agg(F.count(F.lit(1)).alias("_n"))
     from pyspark.sql import Window
     offsets = per_task.select("_task", (F.sum("_n").over(Window.orderBy("_task")) - F.col("_n")).alias("_before"))

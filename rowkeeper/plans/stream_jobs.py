@@ -2,8 +2,9 @@
 
 Each job reads its table as a stream with a declared schema, processes
 everything available, and returns the table the stream keeps. Outputs and
-checkpoints live in a new folder below the session's checkpoint folder, so
-a stopped job restarts from its checkpoint without counting twice.
+checkpoints live in the folder ``out``: a job called again with the same one
+goes on where it stopped, without counting twice. Without it, a job begins
+anew in a new folder below the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -17,61 +18,61 @@ from rowkeeper.streaming import access as SA
 from rowkeeper.streaming import changes as SC
 
 
-def access_log_stream(spark: SparkSession, folder: str) -> DataFrame:
+def access_log_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Append-only access log: each event once, late deliveries left out and
     counted per day in the side table ``late``."""
     use_utc(spark)
-    out = run_dir(spark, "access_log_stream")
+    out = out or run_dir(spark, "access_log_stream")
     SA.run_access_log(spark, folder, out)
     return SA.read_log(spark, out)
 
 
-def access_counts_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
+def access_counts_hourly_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Logged accesses and rows touched per table, action and hour."""
     use_utc(spark)
-    out = run_dir(spark, "access_counts_hourly_stream")
+    out = out or run_dir(spark, "access_counts_hourly_stream")
     SA.run_access_log(spark, folder, out, hourly=True)
     return SA.read_hourly(spark, out)
 
 
-def login_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
+def login_sessions_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Sessions of each login, split by 30 minutes of silence."""
     use_utc(spark)
-    out = run_dir(spark, "login_sessions_stream")
+    out = out or run_dir(spark, "login_sessions_stream")
     SA.run_access_log(spark, folder, out, sessions=True)
     return SA.read_sessions(spark, out)
 
 
-def _feed(spark: SparkSession, folder: str, job: str, **outputs) -> str:
+def _feed(spark: SparkSession, folder: str, job: str, out: str | None, **outputs) -> str:
     use_utc(spark)
-    out = run_dir(spark, job)
+    out = out or run_dir(spark, job)
     SC.run_change_feed(spark, folder, out, load(spark, folder, "context_policy"),
                        start_state(spark, folder).select(*COPY_COLUMNS), **outputs)
     return out
 
 
-def rejected_changes_stream(spark: SparkSession, folder: str) -> DataFrame:
+def rejected_changes_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The quarantine of refused changes, each change once."""
-    out = _feed(spark, folder, "rejected_changes_stream")
+    out = _feed(spark, folder, "rejected_changes_stream", out)
     return SC.read_quarantine(spark, out)
 
 
-def change_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
+def change_volume_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Distinct changes and accounts per day of change, context and operation."""
-    out = _feed(spark, folder, "change_volume_stream", volume=True)
+    out = _feed(spark, folder, "change_volume_stream", out, volume=True)
     return SC.read_volume(spark, out)
 
 
-def guarded_change_stream(spark: SparkSession, folder: str) -> DataFrame:
+def guarded_change_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """accounts_copy after the accepted changes; refused ones quarantined."""
-    out = _feed(spark, folder, "guarded_change_stream", apply=True)
+    out = _feed(spark, folder, "guarded_change_stream", out, apply=True)
     copy = SC.read_copy(spark, out)
     return copy if copy is not None else start_state(spark, folder).select(*COPY_COLUMNS)
 
 
-def change_audit_stream(spark: SparkSession, folder: str) -> DataFrame:
+def change_audit_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every cell the accepted changes alter, with old and new value."""
-    out = _feed(spark, folder, "change_audit_stream", audit=True)
+    out = _feed(spark, folder, "change_audit_stream", out, audit=True)
     return SC.read_audit(spark, out)
 
 

@@ -243,3 +243,33 @@ def test_apply_change_set_settles_repeated_keys_by_order(spark):
         S.apply_change_set(tgt, changes, ["id"]).collect()
     got = {r.id: (r.name, r.score) for r in S.apply_change_set(tgt, changes, ["id"], ["seq"]).collect()}
     assert got == {1: ("a2", 1.7), 3: ("c", 3.0), 4: ("d", None)}
+
+
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_positions_in_key_over_many_partitions(spark, coalesce):
+    # small partitions, so that rows are really cut into ranges and these merged again
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": coalesce, "spark.sql.shuffle.partitions": "32",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
+                "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        n = 600_000
+        df = spark.range(n).select((F.col("id") % 3 * (F.col("id") % 1000)).alias("k"), F.col("id").alias("o"),
+                                   F.sha2(F.col("id").cast("string"), 256).alias("pad"))
+        got = positions_in_key(df, ["k"], ["o"])
+        want = df.select("k", "o", (F.row_number().over(Window.partitionBy("k").orderBy("o")) - 1).alias("want"))
+        same = got.join(want, ["k", "o"]).where(F.col("_pos") == F.col("want")).count()
+        assert (got.count(), same) == (n, n)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_long_runs_of_digits_and_letters_are_masked(spark):
+    from rowkeeper.functions.patterns import mask_text
+    texts = ["7" * 100_000, "x" * 1_000_000, "a@b.com_x@y.de 1234567"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [tuple(r) for r in df.select(*mask_text(F.col("t"))).collect()]
+    assert got == [("[number]", 0, 1), (texts[1], 0, 0), ("[email][email] [number]", 2, 1)]
