@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowkeeper.llm import bpe, langid, mixing, neardup, pii, rules, urls
+from rowkeeper.llm import ann, bpe, kneser_ney, langid, mixing, neardup, pii, rules, urls
 from rowkeeper.llm.ship import ship_library
 from rowkeeper.sources.tables import read_table
 
@@ -69,3 +69,14 @@ def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that are equal or nearly so."""
     return neardup.near_duplicates(_load(spark, sf_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return ann.nearest_vectors(_load(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def document_perplexity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents read like those labelled as good and not toxic."""
+    trusted = _load(spark, sf_dir, "labels").where("quality = 1 AND toxic = 0")
+    return kneser_ney.judge_perplexity(_load(spark, sf_dir, "documents"), trusted)
