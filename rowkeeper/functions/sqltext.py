@@ -30,6 +30,11 @@ def strip_comments(c: Column) -> Column:
     return F.regexp_replace(c, COMMENTS, " ")
 
 
+def strip_comments_and_literals(c: Column) -> Column:
+    """Comments replaced by a space, string literals by an empty one."""
+    return F.regexp_replace(c, COMMENTS + r"|(')[^']*'", " $1$1 ")
+
+
 def unquote(part: Column) -> Column:
     """A name part without its [] or double quotes; '' (no part) is null."""
     inner = part.substr(F.lit(2), F.length(part) - F.lit(2))

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowkeeper.functions import emails as E
 from rowkeeper.functions import patterns as P
 from rowkeeper.functions.values import value_text
 
@@ -22,23 +21,24 @@ RULES = ["chars", "partial", "email", "hash", "year", "noise", "null"]
 def _chars(c: Column) -> Column:
     """Upper-case letters to X, other letters to x, digits to n; the rest stays."""
     lower = F.regexp_replace(c.cast("string"), r"[\p{L}&&[^\p{Lu}]]", "x")
-    return F.regexp_replace(F.regexp_replace(lower, r"\p{Lu}", "X"), r"\p{Nd}", "n")
+    return F.regexp_replace(F.regexp_replace(lower, r"\p{Lu}", "X"), r"[0-9]", "n")
 
 
 def _partial(c: Column, left: int, right: int) -> Column:
     """The first ``left`` and last ``right`` characters kept, the others '*';
-    a value no longer than left + right stays as it is."""
+    a value no longer than left + right is hidden whole."""
     s = c.cast("string")
     n = F.length(s)
     tail = F.substring(s, n - F.lit(right) + 1, F.lit(right)) if right else F.lit("")
-    return F.when(n <= left + right, s).otherwise(
+    return F.when(n <= left + right, F.repeat(F.lit("*"), n)).otherwise(
         F.concat(F.substring(s, 1, left), F.repeat(F.lit("*"), n - F.lit(left + right)), tail))
 
 
 def _email(c: Column) -> Column:
-    """First character of the address, '***@', its domain; not an address gives null."""
-    norm = E.email_norm(c)
-    return F.when(E.is_valid(norm), F.concat(F.substring(norm, 1, 1), F.lit("***@"), E.domain(norm)))
+    """First character of the trimmed, lower-case address, '***@', its domain; not an address gives null."""
+    text = F.lower(F.btrim(c, F.lit(" \t")))
+    shaped = text.rlike(r"\A[^@]+@[^@]+\.[^@]+\z") & ~text.rlike(r"\A[^@]*@[^@]*\.\z") & ~text.rlike(r"\A[^@]+@\.")
+    return F.when(shaped, F.concat(F.substring(text, 1, 1), F.lit("***@"), F.substring_index(text, "@", -1)))
 
 
 def _hash(c: Column, dt: T.DataType, salt: str) -> Column:

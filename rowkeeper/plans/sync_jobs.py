@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowkeeper.operators import keys as K
 from rowkeeper.operators import sync as S
+from rowkeeper.operators.tableset import sync_report, sync_tables
 from rowkeeper.plans.common import ACCOUNT_COMMON, COPY_COLUMNS, load
 from rowkeeper.session import run_dir
 from rowkeeper.sources import store
@@ -132,7 +133,6 @@ def change_log_capture(spark: SparkSession, folder: str, actor: str = "sync",
 
 def sync_table_set(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per op and schema differences for every pair of a table set."""
-    from rowkeeper.operators.tableset import sync_report
     src, tgt = _pair(spark, folder)
     defs = load(spark, folder, "object_definitions").distinct()
     pairs = {
@@ -205,3 +205,29 @@ FROM accounts_copy
 QUALIFY row_number() OVER (PARTITION BY account_id
                            ORDER BY updated_at DESC, synced_at DESC, balance DESC NULLS LAST) = 1
 """
+
+
+def deploy_table_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Make accounts_copy equal to accounts, and stage's code objects equal to prod's.
+
+    Columns that a target lacks are added. Both new versions are written
+    before a marker beside them publishes them together, with the rows per
+    kind of change and the added columns. Returns both new targets, one below
+    the other.
+    """
+    objects = load(spark, folder, "object_definitions")
+    on = lambda server: objects.where(F.col("server") == server)
+    object_key = ["db_name", "object_id"]
+    prod = K.latest_per_key(on("prod"), object_key, [F.col("modified_at"), F.col("def_id")]).drop("server", "def_id")
+    pairs = {"accounts": (*_pair(spark, folder), KEY, ACCOUNT_COMMON, []),
+             "definitions": (prod, on("stage").drop("server", "def_id"), object_key, ["definition", "modified_at"], [])}
+    out = run_dir(spark, "deploy_table_set")
+    paths = {name: store.publish_version(new, f"{out}/{name}") for name, new in sync_tables(pairs, "evolve").items()}
+    added = [(name, c) for name, (source, target, *_) in pairs.items() for c in source.columns if c not in target.columns]
+    spark.createDataFrame(added, "table_name string, column_name string").write.parquet(f"{out}/added_columns")
+    sync_report(pairs).write.parquet(f"{out}/counts")
+    spark.createDataFrame(list(paths.items()), "table_name string, path string").write.parquet(f"{out}/published")
+    new = [spark.read.parquet(path).withColumn("table_name", F.lit(name)) for name, path in paths.items()]
+    columns = ["table_name", "account_id", "login", "full_name", "email", "phone", "birth_date", "city", "balance", "status",
+               "roles", "created_at", "updated_at", "note", "synced_at", "db_name", "object_id", "definition", "modified_at"]
+    return new[0].unionByName(new[1], allowMissingColumns=True).select(*columns)

@@ -18,7 +18,7 @@ from rowkeeper.operators.people import email_groups
 from rowkeeper.plans.common import load
 from rowkeeper.plans.definition_jobs import definitions
 from rowkeeper.session import mask_salt, run_dir
-
+from rowkeeper.sources import store
 
 
 def email_cleanup(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,3 +277,33 @@ def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("account_id"), F.col("label").alias("cluster_id"),
                                               "cluster_size")
+
+
+# What leaves a shared copy of the accounts, column by column.
+SHARING_RULES = {"login": "hash", "full_name": "chars", "email": "email", "phone": ("partial", 2, 2), "birth_date": "year",
+                 "balance": ("noise", 10), "note": "null"}
+
+
+def mask_by_rules(spark: SparkSession, folder: str, table: str = "accounts_copy", key: str = "account_id",
+                  rules: dict | None = None) -> DataFrame:
+    """A table masked by column rules (``SHARING_RULES`` if none are given), written for sharing."""
+    masked = MK.mask_columns(load(spark, folder, table), rules or SHARING_RULES, mask_salt(spark), key)
+    return spark.read.parquet(store.publish_version(masked, f"{run_dir(spark, 'mask_by_rules')}/{table}"))
+
+
+def text_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """accounts without invisible characters and stray white space in its text columns.
+
+    The cleaned table is published as a new version; each changed cell is
+    written beside it with its key, column, old and new value.
+    """
+    acc = load(spark, folder, "accounts")
+    texts = [f.name for f in acc.schema if f.dataType.simpleString() == "string"]
+    clean = {c: F.btrim(F.regexp_replace(F.regexp_replace(c, "\u200b", ""), "[ \t\r\n\u00a0]+", " "), F.lit(" ")) for c in texts}
+    changed = sum((F.coalesce(F.col(c) != v, F.lit(False)).cast("long") for c, v in clean.items()), F.lit(0).cast("long"))
+    out = run_dir(spark, "text_cleanup")
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("old_value"), v.alias("new_value"))
+                      for c, v in clean.items()])
+    acc.select("account_id", F.inline(cells)).where("old_value != new_value").write.parquet(f"{out}/changed_cells")
+    cleaned = acc.select(*[clean[c].alias(c) if c in clean else F.col(c) for c in acc.columns], changed.alias("changed_cells"))
+    return spark.read.parquet(store.publish_version(cleaned, f"{out}/accounts"))

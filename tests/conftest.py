@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["accounts", "accounts_copy", "row_changes", "context_policy", "table_accesses",
-          "object_definitions", "numeral_rows", "tickets"]
+          "object_definitions", "numeral_rows", "tickets",
+          "grants", "lock_snapshots", "access_filters", "index_definitions"]
 
 
 @pytest.fixture(scope="session")

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from rowkeeper.plans import (access_jobs, change_jobs, numeral_jobs, search_jobs, stats_jobs, stream_jobs,
-                             sync_jobs, text_jobs)
+                             sync_jobs, text_jobs, usage_jobs)
 from tests.conftest import canon, duck_for
 
 CASES = [
@@ -44,6 +44,9 @@ CASES = [
     (search_jobs.find_value_contains, search_jobs.FIND_VALUE_CONTAINS_SQL),
     (search_jobs.find_value_counts, search_jobs.FIND_VALUE_COUNTS_SQL),
     (search_jobs.find_value_regex, search_jobs.FIND_VALUE_REGEX_SQL),
+    (usage_jobs.grant_report, usage_jobs.GRANT_REPORT_SQL),
+    (usage_jobs.lock_wait_report, usage_jobs.LOCK_WAIT_REPORT_SQL),
+    (usage_jobs.index_usage_report, usage_jobs.INDEX_USAGE_REPORT_SQL),
     (stream_jobs.access_log_stream, stream_jobs.ACCESS_LOG_STREAM_SQL),
     (stream_jobs.access_counts_hourly_stream, stream_jobs.ACCESS_COUNTS_HOURLY_STREAM_SQL),
     (stream_jobs.login_sessions_stream, stream_jobs.LOGIN_SESSIONS_STREAM_SQL),

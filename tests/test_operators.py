@@ -172,7 +172,7 @@ def test_mask_columns_rules(spark):
     got = mask_columns(df, rules, salt="s", key="id").orderBy("id").collect()
     assert [r.name for r in got] == ["Xxxx Xxxxxx n", None, "xxx"]
     assert [r.email for r in got] == ["a***@mail.test", None, None]
-    assert [r.card for r in got] == ["41" + "*" * 11 + "444", "12", "12**567"]
+    assert [r.card for r in got] == ["41" + "*" * 11 + "444", "**", "12**567"]
     assert [r.born for r in got] == [dt.date(1990, 1, 1), None, dt.date(2001, 1, 1)]
     for r, (_, _, _, _, _, bal) in zip(got, rows):
         assert (r.balance is None) == (bal is None)
@@ -234,6 +234,19 @@ def test_statement_names_of_a_made_up_definition(spark):
                    (7, "EXEC", "uses", "dbo", "notify")]
 
 
+@pytest.mark.parametrize("text,names", [
+    ("PRINT 'taken from stock'; SELECT 'it''s from x' FROM a", [(None, "a")]),
+    ("SELECT * FROM srv.db1.dbo.acc", [("dbo", "acc")]),
+    ("SELECT * FROM db2..tab", [(None, "tab")]),
+    ("WITH q AS (SELECT 1 AS n), r (n) AS (SELECT 2) SELECT * FROM q, dbo.second AS s, r JOIN dbo.third t ON t.n = s.n",
+     [("dbo", "second"), ("dbo", "third")]),
+])
+def test_statement_names_of_single_statements(spark, text, names):
+    from rowkeeper.operators.definitions import statement_names
+    rows = statement_names(spark.createDataFrame([(1, text)], "k int, t string"), ["k"], "t").orderBy("occurrence").collect()
+    assert [(r.schema_name, r.object_name) for r in rows] == names
+
+
 def test_apply_change_set_settles_repeated_keys_by_order(spark):
     tgt = spark.createDataFrame([(1, "a", 1.0), (2, "b", 2.0), (3, "c", 3.0)], ROWS)
     changes = spark.createDataFrame([("update", 1, "a1", 1.5, 1), ("update", 1, "a2", 1.7, 2), ("delete", 2, None, None, 1),
