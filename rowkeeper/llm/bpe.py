@@ -23,8 +23,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 #: Lower-case words, and chunks between blanks, whose ids a Python worker keeps: up to twice so many.
-CACHE_WORDS = 200_000
-CACHE_CHUNKS = 500_000
+CACHE_WORDS = 100_000
+CACHE_CHUNKS = 250_000
 
 _END = "￿"  # stands for the mark at a word's end; no byte is written so
 _NEVER = 1 << 60
@@ -118,13 +118,13 @@ class Recent(dict):
         super().__init__()
         self.most, self.older = most, {}
 
-    def __missing__(self, key: str) -> tuple[int, str, str] | None:
+    def __missing__(self, key: str) -> str | None:
         found = self.older.get(key)
         if found is not None:
             self.keep(key, found)
         return found
 
-    def keep(self, key: str, value: tuple[int, str, str]) -> None:
+    def keep(self, key: str, value: str) -> None:
         if len(key) < 64:
             if len(self) >= self.most:
                 self.older = dict(self)
@@ -135,8 +135,7 @@ class Recent(dict):
 class TextEncoder:
     """Encodes and decodes whole texts: normal form, lower case, words, ids.
 
-    What is found for a word or a text is (number of tokens, their ids, the
-    decoded tokens), the latter two as text joined by blanks.
+    What is found for a word is its ids as text, joined by blanks.
     """
 
     def __init__(self, spec: dict):
@@ -147,24 +146,23 @@ class TextEncoder:
         self.split = re.compile(split)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.shown = self.words.shown | {i: t for t, i in self.special.items()}
+        self.shown = {str(i): t for i, t in self.words.shown.items()} | {str(i): t for t, i in self.special.items()}
         self.chunks, self.controls = re.compile(f"[^{WHITE}]+"), re.compile("[\x1c-\x1f]")
         self.words_seen, self.chunks_seen = Recent(CACHE_WORDS), Recent(CACHE_CHUNKS)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: list[str]) -> str:
         """Tokens as the vocabulary writes them, joined by blanks."""
-        return " ".join([self.shown[i] for i in ids])
+        return " ".join(map(self.shown.__getitem__, ids))
 
-    def _word(self, word: str) -> tuple[int, str, str]:
+    def _word(self, word: str) -> str:
         letters = byte_letters()
-        ids = self.words.encode("".join([letters[b] for b in word.encode()]))
-        found = len(ids), " ".join(map(str, ids)), self.decode(ids)
+        found = " ".join(map(str, self.words.encode("".join([letters[b] for b in word.encode()]))))
         self.words_seen.keep(word, found)
         return found
 
-    def _chunk(self, chunk: str) -> tuple[int, str, str]:
+    def _chunk(self, chunk: str) -> str:
         words = [chunk] if chunk.isalpha() else self.split.findall(chunk)
-        found = _joined([self.words_seen[w] or self._word(w) for w in words])
+        found = " ".join([self.words_seen[w] or self._word(w) for w in words])
         self.chunks_seen.keep(chunk, found)
         return found
 
@@ -173,20 +171,16 @@ class TextEncoder:
         found, seen, one = [], self.chunks_seen, self._chunk
         for k, part in enumerate(self.specials.split(text) if self.specials else [text]):
             if k % 2:
-                found.append((1, str(self.special[part]), part))
+                found.append(str(self.special[part]))
             else:
                 # a capital sigma, wherever it stands, becomes the same small letter
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
                 # split() cuts at four control characters that aren't white space here
                 chunks = self.chunks.findall(part) if self.controls.search(part) else part.split()
                 found += [seen[c] or one(c) for c in chunks]
-        return _joined(found)
-
-
-def _joined(found: list[tuple[int, str, str]]) -> tuple[int, str, str]:
-    if len(found) == 1:
-        return found[0]
-    return sum([x[0] for x in found]), " ".join([x[1] for x in found]), " ".join([x[2] for x in found])
+        joined = " ".join(found)
+        ids = joined.split()
+        return len(ids), joined, self.decode(ids)
 
 
 @functools.cache
