@@ -21,8 +21,15 @@ NAME_CHARS = r"[\p{L}\p{N}_@#$]"
 _PART = r"(\[[^\]]*\]|\"[^\"]*\"|" + NAME_CHARS + r"+)"
 
 # The first header: verb, kind, then a one- or two-part name.
-HEADER = (r"(?i)(?<!" + NAME_CHARS + r")(CREATE\s+OR\s+ALTER|CREATE\s+OR\s+REPLACE|CREATE|ALTER)\s+"
-          r"(PROCEDURE|PROC|FUNCTION|VIEW|TRIGGER)\s+" + _PART + r"(?:\." + _PART + r")?")
+_OPENING = (r"(?i)(?<!" + NAME_CHARS + r")(CREATE\s+OR\s+ALTER|CREATE\s+OR\s+REPLACE|CREATE|ALTER)\s+"
+            r"(PROCEDURE|PROC|FUNCTION|VIEW|TRIGGER)\s+")
+_NAME = _PART + r"(?:\." + _PART + r")?"
+HEADER = _OPENING + _NAME
+
+# The same header in a text that still has its comments: whole comments are stepped over.
+_COMMENT = r"/\*[\s\S]*?\*/|--[^\n]*"
+_UP_TO_NAME = (r"\A((?>" + _COMMENT + r"|[^/\-CcAa]+|[\s\S])*?"
+               + _OPENING.replace(r"\s+", r"(?:\s|" + _COMMENT + r")+") + ")" + _NAME)
 
 
 def strip_comments(c: Column) -> Column:
@@ -56,6 +63,11 @@ def header_parts(text: Column) -> tuple[Column, Column, Column]:
     return kind, schema, name
 
 
+def without_header_name(text: Column) -> Column:
+    """The text, comments included, without the name in its first header."""
+    return F.regexp_replace(text, _UP_TO_NAME, "$1")
+
+
 def piece_pattern(limit: int) -> str:
     """Pieces of at most ``limit`` characters: the rest when it fits, else up
     to the last line feed within the limit, else exactly ``limit`` characters."""

@@ -74,6 +74,18 @@ def definition_comparison_report(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def definition_rename_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects that stage's refactored code holds under another name than prod, so that a deploy can rename them."""
+    prod = _named_latest(spark, folder).where("server = 'prod'")
+    stage = with_names(load(spark, folder, "stage_refactored")).where("object_name IS NOT NULL") \
+        .withColumn("schema_key", F.lower(F.coalesce("schema_name", F.lit("dbo")))).withColumn("name_key", F.lower("object_name"))
+    stage = latest_per_key(stage.select("db_name", "schema_key", "name_key", "modified_at", "object_id", "definition"),
+                           ["db_name", "schema_key", "name_key"], [F.col("modified_at"), F.col("object_id")])
+    sides = [d.select("db_name", F.col("schema_key").alias("schema"), F.col("name_key").alias("name"), "definition")
+             for d in (prod, stage)]
+    return DF.renamed_objects(*sides, ["db_name"], ["schema", "name"], labels=("prod", "stage"))
+
+
 def compare_definition_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines whose number of occurrences differs between prod and stage, for
     names on both servers (a multiset difference: order is not compared)."""
