@@ -1,4 +1,4 @@
-"""Send this library's code to the executors, for sessions where it isn't installed there."""
+"""Prepare a session for tasks in Python: this library's code on the executors, and small batches."""
 
 from __future__ import annotations
 
@@ -12,10 +12,13 @@ from pyspark.sql import SparkSession
 import rowkeeper
 
 ARCHIVE = "rowkeeper-code.zip"
+#: Texts go to Python in batches of about so many bytes, so that a task's memory doesn't grow with their length.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 
 def ship_library(spark: SparkSession) -> SparkSession:
     """Add the package to the session's Python files, once; functions in tasks import it from there."""
+    spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
     if os.path.exists(os.path.join(SparkFiles.getRootDirectory(), ARCHIVE)):
         return spark
     root = os.path.dirname(os.path.abspath(rowkeeper.__file__))
