@@ -1,9 +1,10 @@
 """Quality rules whose cutoffs keep false rejections under a proven limit.
 
 Each rule rejects texts whose figure lies above a cutoff. Cutoffs are chosen
-on labelled texts, per stratum: going from the loosest cutoff to tighter ones,
-a cutoff is taken while an exact binomial test shows, at the corrected level,
-that it rejects less than the allowed share of good texts.
+on labelled texts, per stratum: going through one fixed sequence of cutoffs of
+all rules, the next one is taken while an exact binomial test shows, at the
+corrected level, that all taken so far together reject less than the allowed
+share of good texts. Strata too small for such a proof are tested as one.
 """
 
 from __future__ import annotations
@@ -23,14 +24,18 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
 MIN_WORDS = 20
 
-#: Cutoffs of each rule, loosest first. They don't depend on the data, as the tests need.
-CUTOFFS = {
-    "symbols_per_word": [2.0, 1.0, 0.7, 0.5, 0.4, 0.3, 0.2, 0.15, 0.1, 0.05],
-    "dup_line_share": [0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1],
-    "repeat_word_share": [0.3, 0.25, 0.2, 0.15, 0.1, 0.05],
-    "chars_per_word": [40.0, 30.0, 20.0, 15.0, 12.0, 10.0],
-}
-#: Of the good texts of a stratum, all rules together reject less than this share ...
+#: Cutoffs in the order in which they are tried: first what hardly any prose reaches, then what
+#: some good texts may. They don't depend on the data, as the tests need.
+CUTOFFS = [(rule, cut) for rule, cuts in [
+    ("symbols_per_word", [2.0, 1.0, 0.7, 0.5, 0.4, 0.3, 0.2]),
+    ("chars_per_word", [40.0, 30.0, 20.0, 15.0]),
+    ("dup_line_share", [0.9, 0.8, 0.7, 0.6, 0.5]),
+    ("symbols_per_word", [0.15, 0.1, 0.05]),
+    ("chars_per_word", [12.0, 10.0]),
+    ("dup_line_share", [0.4, 0.3, 0.2, 0.1]),
+    ("repeat_word_share", [0.3, 0.25, 0.2, 0.15, 0.1, 0.05]),
+] for cut in cuts]
+#: Of the good texts of a stratum, or of small ones tested as one, all rules together reject less than this share ...
 MAX_FALSE = 0.01
 #: ... in all strata at once, but for this probability.
 RISK = 0.05
@@ -124,28 +129,42 @@ def binomial_below(k: int, n: int, share: float) -> float:
     return min(1.0, math.fsum(math.exp(log(i)) for i in range(k + 1)))
 
 
+def pool_strata(sizes: dict[str | None, int]) -> list[list[str | None]]:
+    """Strata that are tested together: as few of the smallest as make every test able to succeed.
+
+    A test can succeed if it does so when no good text is rejected. Only the
+    numbers of good texts decide. Empty if all texts together are too few.
+    """
+    order = sorted(sizes, key=lambda s: (sizes[s], str(s)))
+    for small in range(1, len(order) + 1):
+        pools = [order[:small], *[[s] for s in order[small:]]]
+        if all(binomial_below(0, sum(sizes[s] for s in pool), MAX_FALSE) <= RISK / len(pools) for pool in pools):
+            return pools
+    return []
+
+
 def choose_cutoffs(good: DataFrame, stratum: str) -> dict[str | None, dict[str, float]]:
-    """For each stratum, the tightest cutoff of each rule that the tests allow.
+    """For each stratum, the tightest cutoffs of the rules that the tests allow.
 
     ``good`` holds figures of texts labelled as good. Every such text counts:
-    Spark sums how many each cutoff rejects, and only these sums come back.
-    Rules without an allowed cutoff are left out of the stratum.
+    Spark counts how many each cutoff is the first to reject, and only these
+    counts come back. Rules without an allowed cutoff are left out.
     """
     figures = rule_figures()
-    sums = [F.sum((figures[rule] > cut).cast("long")).alias(f"{rule}_{i}")
-            for rule, cuts in CUTOFFS.items() for i, cut in enumerate(cuts)]
-    rows = good.groupBy(stratum).agg(F.count("*").alias("n"), *sums).collect()
-    allowed = MAX_FALSE / len(CUTOFFS)
-    level = RISK / (len(CUTOFFS) * max(1, len(rows)))
+    first = F.least(*[F.when(figures[rule] > cut, i) for i, (rule, cut) in enumerate(CUTOFFS)])
+    counts: dict[str | None, dict[int | None, int]] = {}
+    for name, step, n in good.groupBy(stratum, first.alias("first")).count().collect():
+        counts.setdefault(name, {})[step] = n
+    pools = pool_strata({name: sum(own.values()) for name, own in counts.items()})
     chosen: dict[str | None, dict[str, float]] = {}
-    for row in rows:
-        chosen[row[stratum]] = own = {}
-        for rule, cuts in CUTOFFS.items():
-            for i, cut in enumerate(cuts):
-                hits = row[f"{rule}_{i}"]
-                if hits >= allowed * row["n"] or binomial_below(hits, row["n"], allowed) > level:
-                    break
-                own[rule] = cut
+    for pool in pools:
+        n, hits, taken = sum(sum(counts[name].values()) for name in pool), 0, {}
+        for i, (rule, cut) in enumerate(CUTOFFS):
+            hits += sum(counts[name].get(i, 0) for name in pool)
+            if hits >= MAX_FALSE * n or binomial_below(hits, n, MAX_FALSE) > RISK / len(pools):
+                break
+            taken[rule] = cut
+        chosen |= dict.fromkeys(pool, taken)
     return chosen
 
 
@@ -153,9 +172,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
                   stratum: str = "lang") -> DataFrame:
     """Each text's counts, whether it fails the base rules, and whether it is kept.
 
-    ``labels`` has ``key`` and ``quality`` (1: good). A stratum without enough
-    good texts has no further rule, so its texts fail by the base rules alone;
-    a null stratum is one of its own. One row per input row.
+    ``labels`` has ``key`` and ``quality`` (1: good). A stratum with few good
+    texts shares its cutoffs with other small ones; one without any has no
+    further rule, as nothing shows what its good texts look like. A null
+    stratum is one of its own. One row per input row.
     """
     figures = cut_lineage(count_figures(docs.select(F.col(key).alias("key"), F.col(stratum).alias("stratum"),
                                                     F.col(text).alias("text")), "text"))

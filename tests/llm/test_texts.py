@@ -82,6 +82,18 @@ def test_cutoffs_reject_few_good_texts_and_many_bad_ones(spark):
     assert rules.binomial_below(10, 10, 0.5) == 1
 
 
+def test_small_languages_have_cutoffs_too(spark):
+    bad = "a # b $ c % d & e * f | " * 5
+    langs = ["en"] * 5 + ["fr"] * 2 + ["de", "es", None]
+    # every eleventh text looks bad; labels are made up for the test
+    texts = [" ".join(f"w{i * j}" for j in range(25)) if i % 11 else bad for i in range(2_750)]
+    labels = spark.createDataFrame([(i, int(i % 11 > 0)) for i in range(2_750)], "doc_id long, quality int")
+    got = rules.judge_quality(table(spark, texts, lang=langs), labels).collect()
+    assert len(got) == 2_750 and all(r["kept"] == (r["doc_id"] % 11 > 0) for r in got)
+    assert rules.pool_strata({"en": 2_013, "fr": 490, "de": 488, "es": 311}) == [["es", "de"], ["fr"], ["en"]]
+    assert rules.pool_strata({"en": 200, None: 50}) == []
+
+
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
 
