@@ -25,8 +25,11 @@ BITS = 16
 SHARD_BYTES, CHUNK = 32 << 20, 1 << 16
 #: Trusted keys that are sent to all executors; with more, trusted texts are found by a shuffle join.
 MAX_BROADCAST_KEYS = 2_000_000
-#: The share of held-out trusted texts whose perplexity is below the threshold of their language.
-QUANTILE = 0.999
+#: The share of held-out trusted texts whose perplexity is up to the threshold of their language and length.
+#: A looser one lets single odd texts set it; a tighter one costs clean texts in all languages alike.
+QUANTILE = 0.99
+#: Held-out trusted texts that a range of lengths needs for a threshold of its own.
+MIN_HELD_OUT = 100
 
 
 def ngrams(text: bytes) -> np.ndarray:
@@ -123,17 +126,20 @@ def _log_p(grams: np.ndarray, keys: np.ndarray, p: np.ndarray, rest: np.ndarray)
 
 
 def _score(model: pa.Table, docs: pa.Table) -> pa.Table:
-    """Mean log probability of the characters of each text in a shard."""
+    """Number and mean log probability of the characters of each text in a shard."""
     codec = pa.Codec("zstd")
     keys, p, rest = [np.concatenate([np.frombuffer(b.as_py(), kind) for b in model[c]] or [np.zeros(0, kind)])
                      for c, kind in (("grams", np.int64), ("p", np.float64), ("rest", np.float64))]
     order = np.argsort(keys)
     keys, p, rest = keys[order], np.log(p[order]), np.log(rest[order])
     means: list[float | None] = []
+    sizes: list[int] = []
     for text, size in zip(docs["packed"], docs["size"].to_pylist()):
         grams = ngrams(codec.decompress(text.as_py(), size, asbytes=True)) if size else np.zeros(0, np.int64)
+        sizes.append(len(grams))
         means.append(float(_log_p(grams, keys, p, rest).mean()) if len(grams) and len(keys) else None)
-    return pa.table({"key": docs["key"], "lang": docs["lang"], "trusted": docs["trusted"], "log_p": pa.array(means, pa.float64())})
+    return pa.table({"key": docs["key"], "lang": docs["lang"], "trusted": docs["trusted"],
+                     "n_chars": pa.array(sizes, pa.int64()), "log_p": pa.array(means, pa.float64())})
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,6 +156,7 @@ def score_texts(docs: DataFrame, model: DataFrame) -> DataFrame:
     """``log_p``, the mean log probability of a character, for each row of ``key``, ``text``, ``lang``, ``trusted``.
 
     It is null for texts without characters and languages without a model.
+    ``n_chars`` is the number of characters.
     """
     sizes = {r[0]: r[1] for r in docs.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect()}
     shards = F.lit(0)
@@ -168,16 +175,49 @@ def score_texts(docs: DataFrame, model: DataFrame) -> DataFrame:
         chunks, "lang string, grams binary, p binary, rest binary")
     copies = parts.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), shards - 1)))
     return copies.groupBy("lang", "shard").cogroup(packed.groupBy("lang", "shard")).applyInArrow(
-        _score, f"key {kind}, lang string, trusted boolean, log_p double")
+        _score, f"key {kind}, lang string, trusted boolean, n_chars bigint, log_p double")
+
+
+def length_ranges(counts: dict[int, int]) -> dict[int, int]:
+    """For each length in bits, the range of lengths that it belongs to.
+
+    ``counts`` has the number of texts by length in bits. From the longest
+    down, lengths are put together until a range has ``MIN_HELD_OUT`` texts;
+    what is left at the short end joins the last range. Lengths that no text
+    has belong to the range around them.
+    """
+    ranges: dict[int, int] = {}
+    label = n = 0
+    for bits in range(63, -1, -1):
+        ranges[bits] = label
+        n += counts.get(bits, 0)
+        left = sum(k for c, k in counts.items() if c < bits)
+        if n >= MIN_HELD_OUT and left >= MIN_HELD_OUT:
+            label, n = label + 1, 0
+    return ranges
+
+
+def _thresholds(held_out: DataFrame, quantile: float) -> DataFrame:
+    """``threshold`` by ``lang`` and ``bits``, the length in bits."""
+    counts: dict[str, dict[int, int]] = {}
+    for lang, bits, n in held_out.groupBy("lang", "bits").count().collect():  # at most 64 rows for each language
+        counts.setdefault(lang, {})[bits] = n
+    ranges = F.broadcast(held_out.sparkSession.createDataFrame(
+        [(lang, bits, r) for lang, own in counts.items() for bits, r in length_ranges(own).items()],
+        "lang string, bits int, range int"))
+    limits = held_out.join(ranges, ["lang", "bits"]).groupBy("lang", "range").agg(
+        F.percentile_approx("perplexity", F.lit(quantile), F.lit(100_000)).alias("threshold"))
+    return limits.join(ranges, ["lang", "range"]).select("lang", "bits", "threshold")
 
 
 def judge_perplexity(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
                      quantile: float = QUANTILE) -> DataFrame:
-    """The perplexity of each document, the threshold of its language, and whether it is kept.
+    """The perplexity of each document, the threshold of its language and length, and whether it is kept.
 
     ``trusted`` has the keys of trusted documents. Half of these, by a hash,
     teach the model; the thresholds are quantiles of the others, so that they
-    hold for texts not learned from. A document is kept up to its threshold,
+    hold for texts not learned from. Short texts vary more than long ones, so
+    each range of lengths has its own. A document is kept up to its threshold,
     and where its language has no threshold. One without characters has no
     perplexity and is not kept. A null language is one of its own.
     """
@@ -186,9 +226,9 @@ def judge_perplexity(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", t
     rows = rows.join(keys, F.col("key") == F.col("own"), "left").withColumn("trusted", F.col("own").isNotNull()).drop("own")
     teaches: Column = F.pmod(F.xxhash64("key"), F.lit(2)) == 0
     model = cut_lineage(learn_model(rows.where(F.col("trusted") & teaches & F.col("text").isNotNull())))
-    scores = cut_lineage(score_texts(rows, model).withColumn("perplexity", F.exp(-F.col("log_p"))))
-    limits = scores.where(F.col("trusted") & ~teaches & F.col("perplexity").isNotNull()).groupBy("lang").agg(
-        F.percentile_approx("perplexity", F.lit(quantile), F.lit(100_000)).alias("threshold"))
-    out = scores.join(F.broadcast(limits), "lang", "left")  # a row for each language
+    scores = cut_lineage(score_texts(rows, model).withColumn("perplexity", F.exp(-F.col("log_p")))
+                         .withColumn("bits", F.length(F.bin("n_chars"))))
+    limits = _thresholds(scores.where(F.col("trusted") & ~teaches & F.col("perplexity").isNotNull()), quantile)
+    out = scores.join(F.broadcast(limits), ["lang", "bits"], "left")  # 64 rows for each language
     kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
     return out.select(F.col("key").alias(key), F.col("lang").alias(lang), "perplexity", "threshold", kept.alias("kept"))

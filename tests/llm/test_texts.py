@@ -191,6 +191,21 @@ def test_perplexity_tells_noise_from_trusted_text(spark):
     assert sum(got[i]["kept"] for i in range(800) if i % 4 != 3) >= 0.97 * 600
 
 
+def test_odd_short_texts_leave_the_threshold_of_long_ones(spark):
+    rng = random.Random(7)
+    speak = lambda words, k: " ".join(rng.choices(words, k=k))
+    usual, other = ["the", "cat", "sat", "on", "a", "mat", "and", "slept"], ["dogs", "bark", "loud", "while", "mice", "hide"]
+    # made up for the test: every 20th short text is trusted noise; every 10th long one is in other words and not trusted
+    texts = [("xq#zj%" if i % 20 == 0 else speak(usual, 4)) if i < 600 else
+             speak(usual, 300) + " " + speak(other, 40 if i % 10 == 0 else 0) for i in range(1_200)]
+    trusted = spark.range(0, 1_200).where("id < 600 OR id % 10 != 0").withColumnRenamed("id", "doc_id")
+    got = {r["doc_id"]: r for r in kneser_ney.judge_perplexity(table(spark, texts, lang=["en"]), trusted).collect()}
+    assert not any(got[i]["kept"] for i in range(600, 1_200, 10))
+    assert sum(got[i]["kept"] for i in range(600, 1_200) if i % 10) >= 0.97 * 540
+    assert len(set(kneser_ney.length_ranges({3: 40, 5: 70, 9: 120, 12: 30}).values())) == 2
+    assert len(set(kneser_ney.length_ranges({3: 40, 9: 120, 12: 30}).values())) == 1
+
+
 def test_model_probabilities_sum_to_one(spark):
     docs = table(spark, ["abab abba baab", "aaab b", "ba ab"] * 3, lang=["en"])
     model = kneser_ney.learn_model(docs)
