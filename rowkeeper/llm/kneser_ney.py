@@ -218,8 +218,8 @@ def judge_perplexity(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", t
     teach the model; the thresholds are quantiles of the others, so that they
     hold for texts not learned from. Short texts vary more than long ones, so
     each range of lengths has its own. A document is kept up to its threshold,
-    and where its language has no threshold. One without characters has no
-    perplexity and is not kept. A null language is one of its own.
+    and where its language has no threshold, or no model and so no perplexity.
+    One without characters is not kept. A null language is one of its own.
     """
     keys = bounded_broadcast(trusted.select(F.col(key).alias("own")).distinct(), MAX_BROADCAST_KEYS)
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(F.col(lang), F.lit("und")).alias("lang"))
@@ -230,5 +230,5 @@ def judge_perplexity(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", t
                          .withColumn("bits", F.length(F.bin("n_chars"))))
     limits = _thresholds(scores.where(F.col("trusted") & ~teaches & F.col("perplexity").isNotNull()), quantile)
     out = scores.join(F.broadcast(limits), ["lang", "bits"], "left")  # 64 rows for each language
-    kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
+    kept = (F.col("n_chars") > 0) & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
     return out.select(F.col("key").alias(key), F.col("lang").alias(lang), "perplexity", "threshold", kept.alias("kept"))

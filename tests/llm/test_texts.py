@@ -206,6 +206,13 @@ def test_odd_short_texts_leave_the_threshold_of_long_ones(spark):
     assert len(set(kneser_ney.length_ranges({3: 40, 9: 120, 12: 30}).values())) == 1
 
 
+def test_languages_without_trusted_text_are_kept(spark):
+    docs = table(spark, ["the cat sat on a mat", "der Hund schläft", "no language", None, "", ""], lang=["en", "de", None])
+    for trusted in (spark.range(0, 1), spark.range(0)):
+        got = kneser_ney.judge_perplexity(docs, trusted.withColumnRenamed("id", "doc_id")).collect()
+        assert {r["doc_id"]: r["kept"] for r in got} == {0: True, 1: True, 2: True, 3: False, 4: False, 5: False}
+
+
 def test_model_probabilities_sum_to_one(spark):
     docs = table(spark, ["abab abba baab", "aaab b", "ba ab"] * 3, lang=["en"])
     model = kneser_ney.learn_model(docs)
