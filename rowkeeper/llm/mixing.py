@@ -9,6 +9,8 @@ Nothing is sorted, and no document moves.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,19 +57,20 @@ def _bucket(level: int) -> Column:
 
 
 def mix_sources(docs: DataFrame, weights: list[float], key: str = "doc_id", source: str = "source",
-                text: str = "text") -> DataFrame:
+                text: str = "text", carry: Sequence[str] = ()) -> DataFrame:
     """How often the mix takes each document.
 
     Returns ``key``, ``size`` (words), ``source_size``, ``target`` and
-    ``times``. A source first gives all its documents as often as they fit
+    ``times``, then the columns of ``docs`` named in ``carry``, so that rows
+    need not be found again by a key that may be null or repeat. A source first gives all its documents as often as they fit
     whole into its target, then those below its threshold once more, and one
     further document whose size comes closest to what is still missing. A null
     source is a source; documents without words have size 0. Reruns agree, as
     places depend on ``key`` alone; rows of equal key go together.
     """
-    sizes = cut_lineage(docs.select(
-        F.col(key).alias("key"), F.col(source).alias("source"), count_words(text).alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.col(key)), 64 - SCALE_BITS).alias("place")))
+    figures = [F.col(key).alias("key"), F.col(source).alias("source"), count_words(text).alias("size"),
+               F.shiftrightunsigned(F.xxhash64(F.col(key)), 64 - SCALE_BITS).alias("place")]
+    sizes = cut_lineage(docs.select(*figures))
     sources = share_out(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
     times = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     plan = cut_lineage(sources.withColumn("all", times)
@@ -102,8 +105,11 @@ def mix_sources(docs: DataFrame, weights: list[float], key: str = "doc_id", sour
     plan = cut_lineage(plan.alias("p").join(last.alias("l"), F.col("p.source").eqNullSafe(F.col("l.source")), "left")
                        .select("p.source", "source_size", "target", "all", "below", "last"))
     once_more = (F.col("place") < F.col("below")) | F.coalesce(F.col("place") == F.col("last"), F.lit(False))
+    if carry:  # words are counted again, as that costs less than storing the carried columns
+        sizes = docs.select(*figures, F.struct(*carry).alias("carried"))
     return _with_plan(sizes, plan).select(
-        F.col("key").alias(key), "size", "source_size", "target", (F.col("all") + once_more.cast("long")).alias("times"))
+        F.col("key").alias(key), "size", "source_size", "target", (F.col("all") + once_more.cast("long")).alias("times"),
+        *[F.col("carried")[c].alias(c) for c in carry])
 
 
 def _with_plan(sizes: DataFrame, plan: DataFrame) -> DataFrame:

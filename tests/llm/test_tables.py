@@ -98,6 +98,13 @@ def test_preferences_share_their_prompt(spark):
     assert got[3]["prompt_turns"] == 1 and got[3]["chosen"] == got[3]["rejected"] == []
 
 
+def test_mixed_documents_may_lack_an_id_or_share_one(spark):
+    rows = [(None, "a b c", "en", "web", 5), (None, "d e f", "en", "web", 5), (7, "g h i", "en", "web", 5), (7, "j k l", "en", "web", 5)]
+    docs = ship_library(spark).createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.mixed_sources(spark, docs, "").collect()
+    assert sorted(r["text"] for r in got) == ["a b c", "d e f", "g h i", "j k l"]
+
+
 def test_pipeline_keeps_clean_documents(spark, sf):
     docs = spark.read.parquet(f"{sf}/documents.parquet")
     before = docs.count()
