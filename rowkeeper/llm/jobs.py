@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowkeeper.llm import ann, bpe, kneser_ney, langid, mixing, neardup, pii, rules, urls
+from rowkeeper.llm import ann, bpe, codes, kneser_ney, langid, mixing, neardup, pieces, pii, rules, urls
 from rowkeeper.llm.ship import ship_library
 from rowkeeper.sources.tables import read_table
 
@@ -49,6 +49,17 @@ def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bpe.encode_texts(_load(spark, sf_dir, "documents"), default_tokenizer())
 
 
+def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """As ``document_tokens``, by the SentencePiece model in the folder that TOKENIZER_DIR names."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode_pieces(_load(spark, sf_dir, "documents"), model)
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A code of 16 bytes for each embedding, and how far it is from the embedding."""
+    return codes.compress_vectors(_load(spark, sf_dir, "embeddings"))
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of each document, learned from two thirds of them."""
     docs = _load(spark, sf_dir, "documents").withColumn("held_out", langid.held_out())
