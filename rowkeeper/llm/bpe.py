@@ -150,6 +150,11 @@ class TextEncoder:
         self.chunks, self.controls = re.compile(f"[^{WHITE}]+"), re.compile("[\x1c-\x1f]")
         self.words_seen, self.chunks_seen = Recent(CACHE_WORDS), Recent(CACHE_CHUNKS)
 
+    def forget(self) -> None:
+        """Let go of all words seen."""
+        self.words_seen, self.chunks_seen = Recent(CACHE_WORDS), Recent(CACHE_CHUNKS)
+        self.words.compatible.cache_clear()
+
     def decode(self, ids: list[str]) -> str:
         """Tokens as the vocabulary writes them, joined by blanks."""
         return " ".join(map(self.shown.__getitem__, ids))
@@ -190,7 +195,7 @@ def _encoder(name: str) -> TextEncoder:
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
-                 with_text: bool = False) -> DataFrame:
+                 with_text: bool = False, keep_words: bool = True) -> DataFrame:
     """Encode every text, decode the ids again, and give counts and digests of both.
 
     ``tokenizer`` is the path of a tokenizer file on the driver; Spark sends
@@ -198,7 +203,9 @@ def encode_texts(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     ``ids_sha256`` of the decimal ids joined by one blank and
     ``decoded_sha256`` of the decoded text; ``with_text`` adds ``ids`` (array)
     and ``decoded``. A null or empty text has no tokens; a text with lone
-    special tokens has just those. Other columns are not read.
+    special tokens has just those. Other columns are not read. Python workers
+    keep the ids of words for their next task; without ``keep_words`` they let
+    go of them, which leaves more memory to other steps of the same session.
     """
     spark = docs.sparkSession
     name = _send(spark, tokenizer)
@@ -220,6 +227,8 @@ def encode_texts(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
                 [pa.array([], t) for t in kinds[:5 if with_text else 3]]
             names = [key, "n_tokens", "ids_sha256", "decoded_sha256", "ids", "decoded"]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names[:len(columns) + 1])
+        if not keep_words:
+            encoder.forget()
 
     return docs.select(key, text).mapInArrow(run, schema)
 

@@ -4,9 +4,9 @@ A node stands for the turns with which some conversations begin. Totals over
 a node's branch come from a centroid decomposition of the trie: in each round
 every component gives up one node, chosen so that no part left has more than
 half of the component. What lay below that node in the component is added up
-once and credited to the nodes from it to the component's top. So there are
-about as many rounds as the number of nodes has binary digits, whether the trie is
-one long chain or one node with a million branches.
+once and credited to the nodes from it to the component's top. So a few
+rounds are enough, whether the trie is one long chain or one node with a
+million branches; components that became small are finished in one task each.
 """
 
 from __future__ import annotations
@@ -21,8 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowkeeper.operators.running import running_totals, spread_rows
-from rowkeeper.session import cut_lineage
+from rowkeeper.session import bounded_broadcast, cut_lineage
 
+#: Components of at most so many nodes are split further in one task.
+SMALL = 1_000
+#: Most large components that are sent to every task; more are joined by a shuffle.
+MAX_BROADCAST = 200_000
 #: The digest of a node at which no conversation ends.
 NO_ENDS = hashlib.sha256().hexdigest()
 
@@ -48,28 +52,89 @@ def shared_paths(turns: DataFrame) -> DataFrame:
     return cut_lineage(paths.join(above, ["conv", "depth"], "left"))
 
 
+def add_up_component(above: list[int], values: list[list[int]]) -> list[list[int]]:
+    """The sums of ``values`` over each node of one component and all below it, by centroid decomposition.
+
+    Nodes are numbered from the top down; ``above`` gives the node above each, -1 for the top.
+    """
+    totals, parts = [[0] * len(v) for v in values], [list(range(len(above)))]
+    while parts:
+        part = parts.pop()
+        size = dict.fromkeys(part, 1)
+        for i in reversed(part[1:]):
+            size[above[i]] += size[i]
+        # nodes with more than half of the component below them are a chain; the centroid is its end
+        centroid = next(i for i in reversed(part) if 2 * size[i] > len(part))
+        home, new = {centroid: centroid}, {}
+        for i in part:
+            if i != centroid:
+                up = home.get(above[i])
+                if up is not None:
+                    home[i] = i if up == centroid else up
+                new.setdefault(home.get(i, -1), []).append(i)
+        for v, t in zip(values, totals):
+            below, i = sum([v[k] for k in home]), centroid
+            while i in size:
+                t[i] += below
+                i = above[i]
+        parts += new.values()
+    return totals
+
+
+def _add_up_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole components in order of (top, top_depth, depth), with the sums of all their nodes."""
+
+    def done(rows: list[tuple]) -> pa.RecordBatch:
+        number = {r[2:4]: i for i, r in enumerate(rows)}
+        above = [-1, *[number[r[4], r[3] - 1] for r in rows[1:]]]
+        totals = add_up_component(above, [list(v) for v in list(zip(*rows))[5:]])
+        return pa.RecordBatch.from_arrays([*map(pa.array, list(zip(*rows))[2:4]), *map(pa.array, totals)], names)
+
+    rows, names = [], []
+    for batch in batches:
+        names, found = batch.schema.names[2:4] + batch.schema.names[5:], []
+        for row in zip(*[c.to_pylist() for c in batch.columns]):
+            if rows and rows[0][:2] != row[:2]:
+                found.append(done(rows))
+                rows = []
+            rows.append(row)
+        yield from pa.Table.from_batches(found).combine_chunks().to_batches() if found else []
+    if rows:
+        yield done(rows)
+
+
 def branch_totals(nodes: DataFrame, paths: DataFrame, values: list[str]) -> DataFrame:
     """The sums of ``values`` over each node and all below it, by centroid decomposition.
 
-    ``nodes`` (conv_id, depth, size, values) are one tree with a node of depth
-    0 on top; ``size`` counts the nodes of a node's branch. ``paths`` tells of
-    every conversation which node it passes at each depth, as
-    :func:`shared_paths` gives it, with the top's conversation as ``up`` of depth 1.
+    ``nodes`` (conv_id, depth, parent_conv_id, size, values) are one tree with
+    a node of depth 0 on top; ``size`` counts the nodes of a node's branch.
+    ``paths`` tells of every conversation which node it passes at each depth,
+    as :func:`shared_paths` gives it, with the top's conversation as ``up`` of
+    depth 1. Components of more than ``SMALL`` nodes are split by joins over
+    all tasks, all of them in each round; the others are done where they lie.
     """
-    top = ["top", "top_depth"]
+    top, node = ["top", "top_depth"], ["conv_id", "depth"]
     root = nodes.where("depth = 0").select("conv_id").first()
     if root is None:
-        return nodes.select("conv_id", "depth", *values)
-    left, credits = nodes.withColumns({"top": F.lit(root["conv_id"]), "top_depth": F.lit(0).cast("bigint")}), []
-    while not left.isEmpty():
-        whole = left.where((F.col("conv_id") == F.col("top")) & (F.col("depth") == F.col("top_depth"))) \
+        return nodes.select(*node, *values)
+    left, credits, small = nodes.withColumns({"top": F.lit(root["conv_id"]), "top_depth": F.lit(0).cast("bigint")}), [], []
+    while True:
+        # there are few large components: at most one for every SMALL nodes
+        large = left.where((F.col("conv_id") == F.col("top")) & (F.col("depth") == F.col("top_depth")) & (F.col("size") > SMALL)) \
             .select(*top, F.col("size").alias("whole"))
+        if large.isEmpty():
+            small.append(left)
+            break
+        large = bounded_broadcast(large, MAX_BROADCAST)
+        small.append(left.join(large, top, "left_anti"))
+        left = left.join(large, top)
         # nodes with more than half of their component below them are a chain; the centroid is its end
-        centroids = left.join(whole, top).where(2 * F.col("size") > F.col("whole")).groupBy(*top) \
-            .agg(F.max_by(F.struct("conv_id", "depth", "size"), "depth").alias("c"))
+        centroids = cut_lineage(left.where(2 * F.col("size") > F.col("whole")).groupBy(*top)
+                                .agg(F.max_by(F.struct(*node, "size"), "depth").alias("c")))
         # a deeper node lies below the centroid if its conversation passes it; another lies above if the centroid's does
         deeper = F.col("depth") > F.col("c.depth")
-        looked = left.join(centroids, top).withColumn("by", F.when(deeper, F.col("conv_id")).otherwise(F.col("c.conv_id"))) \
+        looked = left.join(bounded_broadcast(centroids, MAX_BROADCAST), top) \
+            .withColumn("by", F.when(deeper, F.col("conv_id")).otherwise(F.col("c.conv_id"))) \
             .withColumn("on", F.when(deeper, F.col("c.depth") + 1).otherwise(F.col("depth")))
         passed = paths.select(F.col("conv").alias("by"), F.col("depth").alias("on"), "at", "up")
         chosen = (F.col("conv_id") == F.col("c.conv_id")) & (F.col("depth") == F.col("c.depth"))
@@ -78,13 +143,16 @@ def branch_totals(nodes: DataFrame, paths: DataFrame, values: list[str]) -> Data
         placed = cut_lineage(looked.join(passed, ["by", "on"], "left").withColumn("place", place))
         sums = placed.where("place IN ('centroid', 'below')").groupBy(*top).agg(*[F.sum(v).alias(f"_{v}") for v in values])
         credits.append(placed.where("place IN ('centroid', 'above')").join(sums, top)
-                       .select("conv_id", "depth", *[F.col(f"_{v}").alias(v) for v in values]))
+                       .select(*node, *[F.col(f"_{v}").alias(v) for v in values]))
         below = F.col("place") == "below"
         left = placed.where("place != 'centroid'").select(
-            "conv_id", "depth", F.when(F.col("place") == "above", F.col("size") - F.col("c.size")).otherwise(F.col("size")).alias("size"),
+            *node, "parent_conv_id", F.when(F.col("place") == "above", F.col("size") - F.col("c.size")).otherwise(F.col("size")).alias("size"),
             *values, F.when(below, F.col("at")).otherwise(F.col("top")).alias("top"),
             F.when(below, F.col("on")).otherwise(F.col("top_depth")).alias("top_depth"))
-    return reduce(DataFrame.unionByName, credits).groupBy("conv_id", "depth").agg(*[F.sum(v).alias(v) for v in values])
+    rest = reduce(DataFrame.unionByName, small).select(*top, *node, "parent_conv_id", *values)
+    credits.append(rest.repartition(*top).sortWithinPartitions(*top, "depth")
+                   .mapInArrow(_add_up_components, rest.select(*node, *values).schema))
+    return reduce(DataFrame.unionByName, credits).groupBy(*node).agg(*[F.sum(v).alias(v) for v in values])
 
 
 def _joined_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +236,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
         .withColumn("n_leaves", (F.col("ends") == F.col("n_convs")).cast("bigint")) \
         .withColumn("saved_tokens", F.coalesce((F.col("n_convs") - 1) * F.col("chars"), F.lit(0).cast("bigint")))
     nodes, values = cut_lineage(nodes), ["n_leaves", "saved_tokens"]
-    totals = branch_totals(nodes.select("conv_id", "depth", "size", *values), paths.withColumn("up", F.coalesce("up", top)), values)
+    totals = branch_totals(nodes.select("conv_id", "depth", "parent_conv_id", "size", *values), paths.withColumn("up", F.coalesce("up", top)), values)
     children = nodes.where("depth > 0").groupBy(F.col("parent_conv_id").alias("conv_id"), (F.col("depth") - 1).alias("depth")) \
         .agg(F.count(F.lit(1)).alias("n_children"))
     ends = members.where("length = depth").select(F.col("at").alias("conv_id"), "depth", "conv").unionByName(
