@@ -71,11 +71,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, key: str = "page_id", url: st
     urls = pages.select(F.col(key).alias("id"), host.alias("host"), path.alias("path"))
     rules = rules.select(F.translate("host", _UPPER, _LOWER).alias("host"), F.coalesce("path", F.lit("")).alias("path"),
                          "verdict").where("host != '' AND verdict IS NOT NULL")
-    # longer suffixes than the longest rule has can match none
-    depth = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 0
+    # no rule sees more labels than the deepest has, nor characters behind the longest one's end
+    deepest, longest = rules.agg(F.max(F.size(F.split("host", r"\."))), F.max(F.length("host") + F.length("path") + 1)).first()
     labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(max(depth, 1)))),
-                           lambda n: _key(F.slice(labels, -n, n), F.col("path")))
+    suffixes = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(deepest or 1))),
+                           lambda n: F.substr(_key(F.slice(labels, -n, n), F.col("path")), F.lit(1), F.lit(longest or 1)))
     no = F.lit(None).cast("string")
     keys = urls.where("host != ''").select(F.explode(suffixes).alias("key"), no.alias("rule"), no.alias("verdict"),
                                            "id", "host", "path")

@@ -56,6 +56,14 @@ def test_url_rules_equal_trying_each(spark):
     assert urls.judge_urls(pages, none).where("rule IS NULL AND verdict = 'allow'").count() == len(got)
 
 
+def test_very_long_urls(spark):
+    texts = ["http://a.org/" + "x" * 1_000_000, "http://" + "a." * 50_000 + "org/es/", "http://a.net/" + "y" * 1_000_000]
+    rules = [("org", "/", "allow"), ("org", "/es/", "block")]
+    pages = ship_library(spark).createDataFrame(list(enumerate(texts)), "page_id long, url string")
+    got = urls.judge_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string"), otherwise="none")
+    assert {r["page_id"]: r["verdict"] for r in got.collect()} == {0: "allow", 1: "block", 2: "none"}
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(2)
     rows = [(i, rng.choice(["a"] * 20 + ["b"] * 5 + ["c", "d", None]), "w " * rng.randint(0, 60)) for i in range(5_000)]
