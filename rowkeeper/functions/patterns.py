@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An e-mail address inside text. It begins where a run of its characters does, or
-# where the last match ended, so a long run without an at sign is read only once.
-EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+# An e-mail address inside text: local part, @, labels, and a last label that begins
+# with two letters. It begins where a run of its characters does, or where the last match
+# ended, so a long run without an at sign is read only once. Each label is taken for
+# good, so a domain of any length is read in a loop: labels that can end an address are
+# passed as long as another one follows.
+_OTHER_LABELS = r"(?:\.(?![A-Za-z]{2})[A-Za-z0-9-]++)*+"
+EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++"
+         r"(?:" + _OTHER_LABELS + r"\.[A-Za-z0-9-]++(?=" + _OTHER_LABELS + r"\.[A-Za-z]{2}))*+"
+         + _OTHER_LABELS + r"\.[A-Za-z]{2,}")
 
 # A number run: from a digit to a digit over digits, spaces, hyphens and
 # parentheses, holding at least seven digits. Possessive, so a run of any length

@@ -7,14 +7,10 @@ one-character string is its code point.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _chars(c: Column) -> Column:
-    return F.filter(F.split(c, ""), lambda x: x != "")
-
-
 def find_chars(df: DataFrame, keys: list[str], col: str, char_class: str) -> DataFrame:
     """Every occurrence of a character matching the regex class ``char_class``:
     keys, pos (code points from 1), ch, code.
@@ -38,14 +34,15 @@ def column_alphabet(df: DataFrame, col: str, by: list[str] | None = None) -> Dat
     """Every character of a column once (per ``by`` group): ch, code, n =
     occurrences, rows = rows that hold it.
 
-    Each row contributes its own alphabet with counts, so only (group,
+    Each text is read once, however many different characters it has: its
+    characters are sorted and cut into runs of equal ones. So only (group,
     character) pairs are aggregated, partially before the shuffle.
     """
     by = by or []
-    text = F.col(col)
-    per_row = df.filter(text.isNotNull() & (F.length(text) > 0)).select(
-        *by, F.inline(F.transform(F.array_distinct(_chars(text)), lambda c: F.struct(
-            c.alias("ch"), (F.length(text) - F.length(F.replace(text, c, F.lit("")))).alias("n")))))
+    ordered = F.array_join(F.array_sort(F.split(F.col(col), "")), "")
+    per_row = df.filter(F.length(col) > 0).select(
+        *by, F.inline(F.transform(F.regexp_extract_all(ordered, F.lit(r"(?s)(.)\1*+"), 0), lambda run: F.struct(
+            F.substr(run, F.lit(1), F.lit(1)).alias("ch"), F.length(run).alias("n")))))
     return per_row.groupBy(*by, "ch").agg(F.sum("n").cast("bigint").alias("n"),
                                           F.count(F.lit(1)).alias("rows")).select(
         *by, "ch", F.ascii("ch").alias("code"), "n", "rows")
