@@ -57,6 +57,6 @@ def running_totals(rows: DataFrame, keys: list[str], order: list[str], totals: d
     before = Window.partitionBy(*names).orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
     carried = rows.join(F.broadcast(some), same).groupBy(*names, F.col("_task").alias("_at")) \
         .agg(*[KINDS[k][0](c).alias(name) for name, (k, c) in totals.items()]) \
-        .select(*names, "_at", *[KINDS[k][0](name).over(before).alias(f"_{name}") for name, (k, _) in totals.items()])
+        .select(*names, "_at", *[KINDS[k][0](name).over(before).alias(f"_before_{name}") for name, (k, _) in totals.items()])
     joined = out.join(F.broadcast(carried), same & (F.col("_task") == F.col("_at")), "left")
-    return joined.select(*rows.columns, *[KINDS[k][1](F.col(name), F.col(f"_{name}")).alias(name) for name, (k, _) in totals.items()])
+    return joined.select(*rows.columns, *[KINDS[k][1](F.col(name), F.col(f"_before_{name}")).alias(name) for name, (k, _) in totals.items()])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowkeeper.operators import emails as EM
 from rowkeeper.operators import changes as C
+from rowkeeper.operators.asof import join_as_of
 from rowkeeper.operators.keys import latest_per_key
 from rowkeeper.plans.common import COPY_COLUMNS, load
 from rowkeeper.session import run_dir
@@ -85,6 +86,42 @@ def account_history_versions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def ticket_account_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticket with its account's contact data, status and balance when it was opened.
+
+    The latest accepted change made until then tells them; without one, the
+    account's row in accounts_copy does. ``existed`` is false where there was
+    no account, and for tickets without one.
+    """
+    accepted = assessed(spark, folder).where("accepted")
+    tickets = load(spark, folder, "tickets").select("ticket_id", "account_id", "opened_at")
+    found = join_as_of(tickets, accepted, ["account_id"], "opened_at", "changed_at", ORDER, ["op", *VALUES], "change")
+    start = start_state(spark, folder).select(F.col("account_id").alias("_id"), F.struct(*VALUES).alias("start"))
+    found = found.join(start, F.col("account_id") == F.col("_id"), "left")
+    changed = F.col("change").isNotNull()
+    existed = F.when(changed, F.col("change.op") != "delete").otherwise(F.col("start").isNotNull())
+    return found.select("ticket_id", "account_id", "opened_at", existed.alias("existed"), "change.change_id", *[
+        F.when(existed, F.when(changed, F.col(f"change.{c}")).otherwise(F.col(f"start.{c}"))).alias(c) for c in VALUES])
+
+
+TICKET_ACCOUNT_STATE_SQL = """
+WITH accepted AS (
+  SELECT DISTINCT c.* FROM row_changes c JOIN context_policy p ON c.context = p.context AND c.op = p.op),
+last AS (
+  SELECT t.ticket_id, c.* FROM tickets t JOIN accepted c ON c.account_id = t.account_id AND c.changed_at <= t.opened_at
+  QUALIFY row_number() OVER (PARTITION BY t.ticket_id ORDER BY c.seq DESC, c.change_id DESC) = 1),
+start AS (
+  SELECT * FROM accounts_copy QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY updated_at DESC) = 1)
+SELECT t.ticket_id, t.account_id, t.opened_at,
+  CASE WHEN l.ticket_id IS NOT NULL THEN l.op <> 'delete' ELSE s.account_id IS NOT NULL END AS existed, l.change_id,
+  CASE WHEN l.ticket_id IS NULL THEN s.email WHEN l.op <> 'delete' THEN l.email END AS email,
+  CASE WHEN l.ticket_id IS NULL THEN s.phone WHEN l.op <> 'delete' THEN l.phone END AS phone,
+  CASE WHEN l.ticket_id IS NULL THEN s.status WHEN l.op <> 'delete' THEN l.status END AS status,
+  CASE WHEN l.ticket_id IS NULL THEN s.balance WHEN l.op <> 'delete' THEN l.balance END AS balance
+FROM tickets t LEFT JOIN last l ON l.ticket_id = t.ticket_id LEFT JOIN start s ON s.account_id = t.account_id
+"""
+
+
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
     """Tickets and update/delete changes that point to no account."""
     ids = load(spark, folder, "accounts").select("account_id")

@@ -9,6 +9,7 @@ from rowkeeper.functions import sqltext as Q
 from rowkeeper.operators import definitions as DF
 from rowkeeper.operators import graph as G
 from rowkeeper.operators.keys import latest_per_key
+from rowkeeper.operators.line_diff import diff_lines
 from rowkeeper.plans.access_jobs import top_tables
 from rowkeeper.plans.common import load
 from rowkeeper.session import run_dir, text_partitions
@@ -96,6 +97,13 @@ def compare_definition_lines(spark: SparkSession, folder: str) -> DataFrame:
                     "line", "n_prod", "n_stage")
 
 
+def definition_line_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Line by line, how to turn stage's code objects into prod's: lines removed, added and moved."""
+    d = _named_latest(spark, folder)
+    edits = diff_lines(_side(d, "stage"), _side(d, "prod"), ["db_name", "schema_key", "name_key"])
+    return edits.withColumnsRenamed({"schema_key": "schema_name", "name_key": "object_name"})
+
+
 def definition_deploy_plan(spark: SparkSession, folder: str) -> DataFrame:
     """create, alter or drop per (db_name, object_id) to make stage equal to prod,
     written with its counts per database and action."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowkeeper.operators import digests as D
 from rowkeeper.operators import keys as K
 from rowkeeper.operators import sync as S
 from rowkeeper.operators.tableset import sync_report, sync_tables
@@ -32,6 +33,27 @@ def diff_tables(spark: SparkSession, folder: str) -> DataFrame:
     return S.diff_tables(src, tgt, KEY, ACCOUNT_COMMON)
 
 
+def copy_digest_check(spark: SparkSession, folder: str, width: int = 10) -> DataFrame:
+    """Where accounts_copy differs from accounts, by digests of small key ranges.
+
+    Both sides' digests are written as tables, from which a later check can
+    start. Only the rows of ranges that differ are compared with each other.
+    """
+    out, sides = run_dir(spark, "copy_digest_check"), []
+    pair = _pair(spark, folder)
+    for name, df in zip(("source", "copy"), pair):
+        D.range_digests(df, "account_id", ACCOUNT_COMMON, width).write.parquet(f"{out}/{name}_digests")
+        sides.append(spark.read.parquet(f"{out}/{name}_digests"))
+    ranges = D.differing_ranges(*sides)
+    changes = S.diff_tables(*[D.rows_in_ranges(df, "account_id", width, ranges) for df in pair], KEY, ACCOUNT_COMMON)
+    keys = changes.groupBy(D.range_of("account_id", width).alias("range_start")).agg(F.count(F.lit(1)).alias("differing_keys"))
+    source, copy = [df.withColumnsRenamed({"rows": f"{n}_rows", "digest": f"{n}_digest"}) for n, df in zip(("source", "copy"), sides)]
+    return source.join(copy, "range_start", "full_outer").join(keys, "range_start", "left") \
+        .na.fill(0, ["source_rows", "copy_rows", "differing_keys"]) \
+        .select("range_start", "source_rows", "copy_rows", "source_digest", "copy_digest", "differing_keys",
+                (F.col("differing_keys") == 0).alias("is_equal"))
+
+
 def diff_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Every changed cell of keys held once on both sides, values as text."""
     src, tgt = _pair(spark, folder)

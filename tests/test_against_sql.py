@@ -16,6 +16,7 @@ CASES = [
     (change_jobs.guard_changes, change_jobs.GUARD_CHANGES_SQL),
     (change_jobs.rejected_change_summary, change_jobs.REJECTED_CHANGE_SUMMARY_SQL),
     (change_jobs.latest_change_per_account, change_jobs.LATEST_CHANGE_PER_ACCOUNT_SQL),
+    (change_jobs.ticket_account_state, change_jobs.TICKET_ACCOUNT_STATE_SQL),
     (change_jobs.orphan_references, change_jobs.ORPHAN_REFERENCES_SQL),
     (change_jobs.normalize_emails, change_jobs.NORMALIZE_EMAILS_SQL),
     (change_jobs.apply_changes, change_jobs.APPLY_CHANGES_SQL),
