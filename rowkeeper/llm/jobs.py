@@ -30,7 +30,8 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document holds e-mail and IP addresses, card and phone numbers."""
     docs = _load(spark, sf_dir, "documents")
     field = pii.learn_field(pii.labelled_examples(docs))
-    return pii.find_personal_data(docs, field).withColumn("base_sha256", F.sha2("base_spans", 256)).drop("base_spans")
+    return pii.find_personal_data(docs, field).select("doc_id", *[f"n_{k}" for k in pii.KINDS],
+                                                      F.sha2("base_spans", 256).alias("base_sha256"), "spans")
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,7 +42,9 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents quality rules keep, with the counts they look at."""
-    return rules.judge_quality(_load(spark, sf_dir, "documents"), _load(spark, sf_dir, "labels"))
+    found = rules.judge_quality(_load(spark, sf_dir, "documents"), _load(spark, sf_dir, "labels"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return found.select(*first, *[c for c in found.columns if c not in first])
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:

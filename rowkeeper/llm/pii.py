@@ -123,13 +123,17 @@ def learn_field(labelled: DataFrame) -> crf.Field:
 
 
 def _field_spans(text: str, found: list[tuple[int, int, int]], taken: list[Span]) -> list[Span]:
-    """Spans of labelled byte ranges, without outer punctuation, that touch no span of the patterns."""
+    """Spans of labelled byte ranges, without outer punctuation, that touch no span of the patterns.
+
+    A card number must pass its check here too.
+    """
     out, data = [], text.encode()
     for kind, a, b in found:
         start = len(data[:a].decode())
         if m := _TRIM.search(data[a:b].decode()):
             start, end = start + m.start(), start + m.end()
-            sure = "@" in m[0] if kind == 0 else len(_NOT_DIGIT.sub("", m[0])) >= 4
+            digits = _NOT_DIGIT.sub("", m[0])
+            sure = "@" in m[0] if kind == 0 else 13 <= len(digits) <= 19 and passes_luhn(digits) if kind == 2 else len(digits) >= 4
             if sure and not any(s < end and start < e for _, s, e in taken):
                 out.append((kind, start, end))
     return out

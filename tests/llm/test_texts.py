@@ -127,6 +127,11 @@ def test_personal_data(spark):
     assert pii.find_personal_data(docs.limit(0), pii.learn_field(pii.labelled_examples(docs.limit(0)))).count() == 0
 
 
+def test_the_field_adds_no_card_that_fails_its_check():
+    text = "card 4111 1111 1111 1112 or 4111 1111 1111 1111"
+    assert pii._field_spans(text, [(2, 5, 24), (2, 28, 47)], []) == [(2, 28, 47)]
+
+
 def test_languages_of_held_out_documents(spark, sf):
     docs = ship_library(spark).read.parquet(f"{sf}/documents.parquet").withColumn("held_out", langid.held_out())
     found = langid.predict_languages(docs, langid.learn_profiles(docs.where("NOT held_out"))).where("held_out")
