@@ -75,7 +75,7 @@ def change_feed_batch(out: str, policy: DataFrame, start: DataFrame, apply: bool
     the days the batch touched are recomputed (``volume``). With ``apply`` the
     per-account summary (``summary/v<batch>``) and the whole new copy
     (``copy/v<batch>``) are published; with ``audit`` the altered cells are
-    appended to ``audit``.
+    appended to ``audit``, and each account's last change by arrival is kept (``arrived/v<batch>``).
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -94,9 +94,10 @@ def change_feed_batch(out: str, policy: DataFrame, start: DataFrame, apply: bool
                     F.count_distinct("change_id").alias("changes"), F.count_distinct("account_id").alias("accounts"))
                 write_days(counts, f"{out}/volume", batch_id)
             acc = assessed.filter("accepted").select(*FEED_COLUMNS)
-            prev_path = _version_before(spark, f"{out}/summary", batch_id) if (apply or audit) else None
-            prev = spark.read.parquet(prev_path) if prev_path else None
             if audit:
+                # changes count in order of arrival here: a batch's last change stands, whatever came before
+                seen_path = _version_before(spark, f"{out}/arrived", batch_id)
+                prev = spark.read.parquet(seen_path) if seen_path else None
                 if prev is not None:
                     pstate = prev.select("account_id", (F.col("last.op") != "delete").alias("_pp"),
                                          *[F.col(f"last.{c}").alias(f"_p_{c}") for c in VALUES])
@@ -110,7 +111,13 @@ def change_feed_batch(out: str, policy: DataFrame, start: DataFrame, apply: bool
                 prior_state = prior_state.join(acc.select("account_id").distinct(), "account_id", "left_semi")
                 write_days(_audit(acc, prior_state).withColumn("day", F.to_date("changed_at")), f"{out}/audit",
                            batch_id)
+                arrived = C.summarize_feed(acc, "account_id", ORDER, VALUES, "changed_at")
+                if prev is not None:
+                    arrived = arrived.unionByName(prev.join(acc, "account_id", "left_anti"))
+                arrived.write.mode("overwrite").parquet(f"{out}/arrived/v{batch_id:012d}")
             if apply:
+                prev_path = _version_before(spark, f"{out}/summary", batch_id)
+                prev = spark.read.parquet(prev_path) if prev_path else None
                 summ = C.summarize_feed(acc, "account_id", ORDER, VALUES, "changed_at")
                 merged = summ if prev is None else C.merge_summaries(prev, summ, "account_id", ORDER)
                 merged.write.mode("overwrite").parquet(f"{out}/summary/v{batch_id:012d}")
@@ -118,10 +125,6 @@ def change_feed_batch(out: str, policy: DataFrame, start: DataFrame, apply: bool
                 copy = C.apply_summary(start, merged, "account_id", VALUES, "updated_at", "changed_at", [],
                                        "synced_at")
                 copy.write.mode("overwrite").parquet(f"{out}/copy/v{batch_id:012d}")
-            elif audit:
-                summ = C.summarize_feed(acc, "account_id", ORDER, VALUES, "changed_at")
-                merged = summ if prev is None else C.merge_summaries(prev, summ, "account_id", ORDER)
-                merged.write.mode("overwrite").parquet(f"{out}/summary/v{batch_id:012d}")
             assessed.unpersist()
         finally:
             b.unpersist()

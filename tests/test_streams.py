@@ -1,6 +1,7 @@
 """Streams fed in several files, stopped and restarted, end where the batch
 SQL of their result ends: nothing lost, nothing counted twice."""
 
+import datetime
 import os
 import tempfile
 
@@ -9,6 +10,7 @@ import pytest
 
 from rowkeeper.plans import change_jobs, stream_jobs
 from rowkeeper.plans.common import COPY_COLUMNS, load
+from rowkeeper.sources.tables import ROW_CHANGES
 from rowkeeper.streaming import access as SA
 from rowkeeper.streaming import changes as SC
 from tests.conftest import canon, duck_for
@@ -65,3 +67,18 @@ def test_change_feed_over_restarts(spark, folder):
         duck.sql(stream_jobs.CHANGE_VOLUME_STREAM_SQL).fetchall())
     assert canon(SC.read_copy(spark, out).collect()) == canon(
         duck.sql(change_jobs.GUARDED_CHANGE_STREAM_SQL).fetchall())
+
+
+def test_audit_follows_arrival_over_restarts(spark):
+    """A change that arrives after one with a higher number is logged against that one's values."""
+    feed, at = tempfile.mkdtemp(prefix="rowkeeper-feed-"), datetime.datetime(2026, 1, 1)
+    out = os.path.join(tempfile.mkdtemp(prefix="rowkeeper-out-"), "feed")
+    policy = spark.createDataFrame([("app", "update", "")], "context string, op string, note string")
+    start = spark.createDataFrame([(1, "old")], "account_id long, email string").selectExpr(
+        *[c if c in ("account_id", "email") else f"CAST(NULL AS {'double' if c == 'balance' else 'string'}) AS {c}" for c in COPY_COLUMNS])
+    for seq in (10, 5, 20):
+        row = spark.createDataFrame([(seq, 1, "update", "app", seq, at, f"mail{seq}", None, None, None)], ROW_CHANGES)
+        row.write.mode("append").parquet(f"{feed}/row_changes.parquet")
+        SC.run_change_feed(spark, feed, out, policy, start, audit=True)
+    got = [(r.change_id, r.old_value, r.new_value) for r in SC.read_audit(spark, out).collect()]
+    assert sorted(got) == [(5, "mail10", "mail5"), (10, "old", "mail10"), (20, "mail5", "mail20")]
