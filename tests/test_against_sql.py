@@ -20,6 +20,7 @@ CASES = [
     (change_jobs.orphan_references, change_jobs.ORPHAN_REFERENCES_SQL),
     (change_jobs.normalize_emails, change_jobs.NORMALIZE_EMAILS_SQL),
     (change_jobs.apply_changes, change_jobs.APPLY_CHANGES_SQL),
+    (access_jobs.peak_open_sessions, access_jobs.PEAK_OPEN_SESSIONS_SQL),
     (access_jobs.top_tables_by_access, access_jobs.TOP_TABLES_BY_ACCESS_SQL),
     (access_jobs.top_logins_per_table, access_jobs.TOP_LOGINS_PER_TABLE_SQL),
     (access_jobs.late_access_events, access_jobs.LATE_ACCESS_EVENTS_SQL),
