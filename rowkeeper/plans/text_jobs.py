@@ -15,6 +15,7 @@ from rowkeeper.operators import emails as EM
 from rowkeeper.operators import mask as MK
 from rowkeeper.operators.access import salted_key
 from rowkeeper.operators.people import email_groups
+from rowkeeper.operators.similar import one_edit_pairs
 from rowkeeper.plans.common import load
 from rowkeeper.plans.definition_jobs import definitions
 from rowkeeper.session import mask_salt, run_dir
@@ -35,6 +36,15 @@ def dedup_by_email(spark: SparkSession, folder: str) -> DataFrame:
     return EM.dedup_by_email(load(spark, folder, "accounts"), "account_id")
 
 
+def similar_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of person addresses that differ by one character, as one of them may be a typing error."""
+    people = email_groups(load(spark, folder, "accounts")).where("dedup_address IS NOT NULL") \
+        .groupBy("dedup_address").agg(F.count(F.lit(1)).alias("accounts"), F.min("keeper_id").alias("keeper_id"))
+    first, second = people.toDF("first", "accounts", "keeper_id"), people.toDF("second", "similar_accounts", "similar_keeper_id")
+    return one_edit_pairs(people, "dedup_address").join(first, "first").join(second, "second").select(
+        F.col("first").alias("address"), F.col("second").alias("similar_address"), "accounts", "similar_accounts", "keeper_id", "similar_keeper_id")
+
+
 def email_domain_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts, persons, tagged addresses and raw spellings per domain."""
     acc = load(spark, folder, "accounts").select("email")
@@ -190,6 +200,14 @@ SELECT account_id, email_norm, is_valid, local_part, domain, dedup_address,
 FROM d
 """
 
+SIMILAR_ADDRESSES_SQL = f"""
+WITH p AS (
+  SELECT dedup_address AS a, count(*) AS n, min(keeper_id) AS k FROM ({EMAIL_CLEANUP_SQL})
+  WHERE dedup_address IS NOT NULL GROUP BY dedup_address)
+SELECT x.a AS address, y.a AS similar_address, x.n AS accounts, y.n AS similar_accounts, x.k AS keeper_id, y.k AS similar_keeper_id
+FROM p x JOIN p y ON x.a < y.a AND levenshtein(x.a, y.a) = 1
+"""
+
 ACCOUNT_TICKET_MERGE_SQL = f"""
 WITH g AS ({EMAIL_CLEANUP_SQL})
 SELECT t.ticket_id, t.account_id, coalesce(g.keeper_id, t.account_id) AS owner_id,

@@ -34,6 +34,7 @@ CASES = [
     (stats_jobs.value_frequency_top, stats_jobs.VALUE_FREQUENCY_TOP_SQL),
     (stats_jobs.whitespace_anomalies, stats_jobs.WHITESPACE_ANOMALIES_SQL),
     (text_jobs.email_cleanup, text_jobs.EMAIL_CLEANUP_SQL),
+    (text_jobs.similar_addresses, text_jobs.SIMILAR_ADDRESSES_SQL),
     (text_jobs.account_ticket_merge, text_jobs.ACCOUNT_TICKET_MERGE_SQL),
     (text_jobs.email_domain_summary, text_jobs.EMAIL_DOMAIN_SUMMARY_SQL),
     (text_jobs.dedup_by_email, text_jobs.DEDUP_BY_EMAIL_SQL),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rowkeeper.operators.asof import join_as_of
 from rowkeeper.operators.digests import diff_by_digests
 from rowkeeper.operators.line_diff import line_edits, split_lines
+from rowkeeper.operators.similar import one_edit_pairs
 from rowkeeper.operators.sync import diff_tables
 from rowkeeper.plans import definition_jobs, sync_jobs
 from tests.conftest import canon
@@ -105,3 +106,12 @@ def test_line_diff_turns_stage_into_prod(spark, data_dir, scale):
             both = {r.line for r in mine if r.action == "added"} & set(removed.values())
             assert all(r.moved == (r.line in both) for r in mine)
     assert not edits
+
+
+def test_one_edit_pairs_equal_trying_all(spark):
+    rng = random.Random(12)
+    texts = {"".join(rng.choices("abé🎉", k=rng.randint(0, 5))) for _ in range(400)}
+    edits = lambda t: {t[:i] + c + t[j:] for i in range(len(t) + 1) for j in (i, i + 1) for c in ("", *"abé🎉") if j <= len(t)} - {t}
+    want = sorted({tuple(sorted((t, e))) for t in texts for e in edits(t) & texts})
+    df = spark.createDataFrame([(t,) for t in [*texts, *texts, None]], "t string")
+    assert sorted(map(tuple, one_edit_pairs(df, "t").collect())) == want
