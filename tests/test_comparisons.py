@@ -11,8 +11,8 @@ from rowkeeper.operators.digests import diff_by_digests
 from rowkeeper.operators.line_diff import line_edits, split_lines
 from rowkeeper.operators.similar import one_edit_pairs
 from rowkeeper.operators.sync import diff_tables
-from rowkeeper.plans import definition_jobs, sync_jobs
-from tests.conftest import canon
+from rowkeeper.plans import access_jobs, definition_jobs, sync_jobs
+from tests.conftest import canon, duck_for
 
 
 def test_every_event_finds_its_version(spark):
@@ -115,3 +115,12 @@ def test_one_edit_pairs_equal_trying_all(spark):
     want = sorted({tuple(sorted((t, e))) for t in texts for e in edits(t) & texts})
     df = spark.createDataFrame([(t,) for t in [*texts, *texts, None]], "t string")
     assert sorted(map(tuple, one_edit_pairs(df, "t").collect())) == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_totals_by_level(spark, data_dir, scale):
+    folder = os.path.join(data_dir, scale)
+    got = {tuple(r[:5]): r[5:] for r in access_jobs.access_totals_by_level(spark, folder).collect()}
+    want = {r[:5]: r[5:] for r in duck_for(folder).sql(access_jobs.ACCESS_TOTALS_BY_LEVEL_SQL).fetchall()}
+    assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in want.items()}
+    assert all(abs(got[k][1] - logins) <= 0.05 * logins for k, (_, logins) in want.items())
