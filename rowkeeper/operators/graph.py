@@ -67,6 +67,52 @@ def levels(nodes: DataFrame, edges: DataFrame, part: list[str], node: str = "nod
     return n.join(lv, [*part, node], "left").select(*part, node, F.col("level").cast("int"))
 
 
+def circular_groups(nodes: DataFrame, edges: DataFrame, part: list[str], node: str = "node", src: str = "src",
+                    dst: str = "dst") -> DataFrame:
+    """For every node, ``group_node``: the smallest node of those that it reaches and that reach it.
+
+    Nodes that no circle leads to, or that lead to none, are trimmed first;
+    they are groups of their own. In what is left, each node learns the
+    smallest node that reaches it. A node that learns only itself begins a
+    group: the nodes that learned it and lead back to it. Such groups are
+    taken out, and the rest is looked at again.
+    """
+    keys = [*part, node]
+    n = cut_lineage(nodes.select(*keys).distinct())
+    e = cut_lineage(edges.select(*part, src, dst).where(F.col(src) != F.col(dst)).distinct())
+
+    def between(some: DataFrame, e: DataFrame) -> DataFrame:
+        """The edges with both ends in ``some``."""
+        for end in (src, dst):
+            e = e.join(some.select(*part, F.col(node).alias(end)), [*part, end], "left_semi")
+        return cut_lineage(e.select(*part, src, dst))
+
+    left = n
+    for a, b in ((src, dst), (dst, src)):
+        left = cut_lineage(levels(left, e, part, node, a, b).where("level IS NULL").select(*keys))
+        e = between(left, e)
+    found = []
+    while not left.isEmpty():
+        learned = left.withColumn("group_node", F.col(node))
+        while True:  # each node takes the smallest of what it and the nodes before it learned
+            passed = e.join(learned.withColumnRenamed(node, src), [*part, src]).select(*part, F.col(dst).alias(node), "group_node")
+            new = cut_lineage(learned.unionByName(passed).groupBy(*keys).agg(F.min("group_node").alias("group_node")))
+            settled = new.join(learned, [*keys, "group_node"], "left_anti").isEmpty()
+            learned = new
+            if settled:
+                break
+        group = newest = cut_lineage(learned.where(F.col(node) == F.col("group_node")))
+        while not newest.isEmpty():  # back from each group's first node, among those that learned it
+            before = e.join(newest.withColumnRenamed(node, dst), [*part, dst]).select(*part, F.col(src).alias(node), "group_node").distinct()
+            newest = cut_lineage(before.join(learned, [*keys, "group_node"], "left_semi").join(group, keys, "left_anti"))
+            group = group.unionByName(newest)
+        found.append(group)
+        left = cut_lineage(left.join(group, keys, "left_anti"))
+        e = between(left, e)
+    groups = reduce(DataFrame.unionByName, found) if found else n.limit(0).withColumn("group_node", F.col(node))
+    return n.join(groups, keys, "left").select(*keys, F.coalesce("group_node", node).alias("group_node"))
+
+
 def connected_groups(links: DataFrame, node: str = "node", group: str = "group_key") -> DataFrame:
     """Connected groups of nodes linked through shared group keys.
 

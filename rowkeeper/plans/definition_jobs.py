@@ -12,7 +12,7 @@ from rowkeeper.operators.keys import latest_per_key
 from rowkeeper.operators.line_diff import diff_lines
 from rowkeeper.plans.access_jobs import top_tables
 from rowkeeper.plans.common import load
-from rowkeeper.session import run_dir, text_partitions
+from rowkeeper.session import cut_lineage, run_dir, text_partitions
 
 PIECE_LIMIT = 4000
 
@@ -223,6 +223,25 @@ def deploy_order(spark: SparkSession, folder: str) -> DataFrame:
     return lv.select("server", "db_name", F.col("node").alias("object_name"), "level")
 
 
+def deploy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which objects refer to each other in circles and go together, and a level for every group.
+
+    A group comes after all groups it refers to, so levels have no gaps for
+    circles as in ``deploy_order``.
+    """
+    part = ["server", "db_name"]
+    e = cut_lineage(dependency_edges(spark, folder).select(*part, F.col("object_name").alias("src"), F.col("ref_name").alias("dst")))
+    nodes = _objects(spark, folder).select(*part, F.col("name").alias("node"))
+    groups = cut_lineage(G.circular_groups(nodes, e, part))
+    for end in ("src", "dst"):
+        e = e.join(groups.withColumnsRenamed({"node": end, "group_node": f"{end}_group"}), [*part, end])
+    between = e.where("src_group != dst_group").select(*part, F.col("src_group").alias("src"), F.col("dst_group").alias("dst"))
+    sizes = groups.groupBy(*part, "group_node").agg(F.count(F.lit(1)).alias("group_size"))
+    levels = G.levels(sizes.select(*part, F.col("group_node").alias("node")), between, part).withColumnRenamed("node", "group_node")
+    return groups.join(sizes, [*part, "group_node"]).join(levels, [*part, "group_node"]).select(
+        *part, F.col("node").alias("object_name"), F.col("group_node").alias("group_name"), "group_size", "level")
+
+
 def definition_names_parsed(spark: SparkSession, folder: str) -> DataFrame:
     """Every object name a definition creates or uses (see
     :func:`rowkeeper.operators.definitions.statement_names`)."""
