@@ -8,40 +8,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Share of the rows that a sketch must tell apart for a column set to be counted exactly; sketches are within 5 %.
-NEARLY_ALL = 0.9
 #: Longer texts are compared by a digest.
 LONG_TEXT = 64
 
 
+def _agreement(df: DataFrame, columns: list[str], full: list[str]) -> set[str] | None:
+    """None if ``columns`` tell all different rows apart, else columns of ``full`` in which two different rows agree.
+
+    ``full`` tells them apart. Of the pairs seen, the one with most columns in common is taken.
+    """
+    row = F.struct(*full)
+    same = F.array_compact(F.array(*[F.when(F.col(f"_low.`{c}`") == F.col(f"_high.`{c}`"), F.lit(c)) for c in full]))
+    pairs = df.groupBy(*columns).agg(F.min(row).alias("_low"), F.max(row).alias("_high")).where("_low != _high").select(same.alias("same"))
+    found = pairs.agg(F.max_by("same", F.size("same"))).first()[0]
+    return found and set(found)
+
+
 def minimal_keys(df: DataFrame) -> list[list[str]]:
     """Every smallest set of columns without nulls that tells all different rows of ``df`` apart.
 
     Sets are looked at by size, and those that hold a key already found are
-    left out. One pass estimates how many rows each set of a size tells
-    apart; only sets that tell nearly all apart are counted exactly. If even
-    all columns together are no key, the table has none. A table of at most
-    one different row is told apart by any column. Map columns are left out.
+    left out. A set that is no key is refuted by two rows that agree in it;
+    all sets within the columns in which these two agree are then refuted
+    too, without reading the table again. If even all columns together are no key, the table
+    has none. A table of one different row is told apart by any
+    column. Map columns are left out.
     """
     columns = [c for c in df.columns if not isinstance(df.schema[c].dataType, T.MapType)]
     if not columns or df.isEmpty():
         return []
     nulls = df.select([F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first()
     full = [c for c in columns if not nulls[c]]
-    rows = df.select(*columns).distinct().count()
-
-    def is_key(columns: tuple[str, ...]) -> bool:
-        return df.select(*columns).distinct().count() == rows
-
-    if not full or not is_key(tuple(full)):
+    if not full or df.select(*full).distinct().count() != df.select(*columns).distinct().count():
         return []
     keys: list[set[str]] = []
+    # sets of all columns but one refute the most
+    refuted = [a for c in full if len(full) > 1 and (a := _agreement(df, [x for x in full if x != c], full))]
     for size in range(1, len(full) + 1):
-        sets = [s for s in combinations(full, size) if not any(k <= set(s) for k in keys)]
-        if not sets:
-            break
-        estimates = df.select([F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*s))).alias(str(i)) for i, s in enumerate(sets)]).first()
-        keys += [set(s) for s, n in zip(sets, estimates) if n >= NEARLY_ALL * rows and is_key(s)]
+        for columns in combinations(full, size):
+            if any(k <= set(columns) for k in keys) or any(set(columns) <= a for a in refuted):
+                continue
+            agreement = _agreement(df, list(columns), full)
+            if agreement is None:
+                keys.append(set(columns))
+            else:
+                refuted.append(agreement)
     return [[c for c in full if c in k] for k in keys]
 
 
