@@ -16,6 +16,7 @@ from rowkeeper.plans.common import COPY_COLUMNS, load
 from rowkeeper.session import run_dir, use_utc
 from rowkeeper.streaming import access as SA
 from rowkeeper.streaming import changes as SC
+from rowkeeper.streaming import unlogged as SU
 
 
 def access_log_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -76,6 +77,13 @@ def change_audit_stream(spark: SparkSession, folder: str, out: str | None = None
     return SC.read_audit(spark, out)
 
 
+def unlogged_changes_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Accepted changes that no logged write by the account's login accompanied
+    within ten minutes: changes made past the access log."""
+    use_utc(spark)
+    out = out or run_dir(spark, "unlogged_changes_stream")
+    SU.run_unlogged_changes(spark, folder, out, load(spark, folder, "context_policy"), load(spark, folder, "accounts"))
+    return SU.read_unlogged(spark, out)
 
 
 LOGGED_EVENTS_SQL = """
@@ -125,3 +133,12 @@ SELECT CAST(changed_at AS DATE) AS day, context, op, CAST(count(DISTINCT change_
        CAST(count(DISTINCT account_id) AS BIGINT) AS accounts
 FROM row_changes GROUP BY ALL
 """
+
+UNLOGGED_CHANGES_STREAM_SQL = f"""
+SELECT c.change_id, c.account_id, a.login, c.op, c.context, c.changed_at
+FROM ({_GUARD_SQL}) c LEFT JOIN accounts a ON a.account_id = c.account_id
+WHERE c.accepted AND NOT EXISTS (
+    SELECT 1 FROM table_accesses t WHERE t.login = a.login AND t.action <> 'select'
+    AND epoch_us(t.received_at) - epoch_us(t.ts) <= 86400000000
+    AND abs(epoch_us(t.ts) - epoch_us(c.changed_at)) <= 600000000)
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowkeeper.operators.access import MICROS_PER_DAY, is_late
+from rowkeeper.sources import store
 from rowkeeper.sources.tables import TABLE_ACCESSES, stream_table
 from rowkeeper.streaming.microbatch import (batch_days, latest_snapshot, read_days, read_store, run_until_done,
                                             write_days)
@@ -42,13 +43,13 @@ def late_batch(out: str):
     return process
 
 
-def access_log_batch(out: str, hourly: bool = False, sessions: bool = False):
+def access_log_batch(out: str, hourly: bool = False, sessions: bool = False, delay_us: int = MICROS_PER_DAY):
     """The foreachBatch function of the access log, over :func:`first_deliveries`.
 
     Per batch: the events first delivered in this batch are appended to
-    ``log`` (by day of ts). With ``hourly``, the counts of the days the new
-    events touch are recomputed from the log and written as a new snapshot;
-    with ``sessions`` the login sessions the new events touch are rebuilt.
+    ``log`` (by day of ts). With ``hourly`` they are added to the counts of
+    their hours, see :func:`count_hours`; with ``sessions`` the login sessions
+    the new events touch are rebuilt.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -56,21 +57,65 @@ def access_log_batch(out: str, hourly: bool = False, sessions: bool = False):
                .select("event_id", "_r.*").select(*LOG_COLUMNS).withColumn("day", F.to_date("ts"))).persist()
         try:
             write_days(new, f"{out}/log", batch_id)
-            days = batch_days(new) if (hourly or sessions) else []
+            days = batch_days(new) if sessions else []
+            if hourly and not new.isEmpty():
+                count_hours(new, out, batch_id, delay_us)
         finally:
             new.unpersist()
         if sessions and days:
             new_ids = read_days(spark, f"{out}/log", days).filter(F.col("batch") == batch_id)
             update_sessions(spark, out, new_ids, batch_id)
-        if hourly and days:
-            logged = read_days(spark, f"{out}/log", days)
-            counts = (logged.groupBy("table_name", "action", F.date_trunc("hour", "ts").alias("hour"))
-                      .agg(F.count(F.lit(1)).alias("events"), F.sum("rows_touched").alias("rows_touched"))
-                      .withColumn("day", F.to_date("hour")))
-            write_days(counts, f"{out}/hourly", batch_id)
     return process
 
 
+HOUR_COLUMNS = ["table_name", "action", "hour", "events", "rows_touched"]
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def _add_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("table_name", "action", "hour").agg(
+        F.sum("events").alias("events"), F.sum("rows_touched").alias("rows_touched"))
+
+
+def _clock(spark: SparkSession, out: str, batches: int, delay_us: int) -> int | None:
+    """The start of the last hour that is over after the first ``batches`` batches, in microseconds.
+
+    An hour is over once something was received after the last moment at
+    which a delivery for it still counts.
+    """
+    clock = read_store(spark, f"{out}/clock")
+    seen = clock.where(F.col("batch") < batches).agg(F.max("seen_us")).first()[0] if clock is not None else None
+    return None if seen is None else (seen - delay_us) // MICROS_PER_HOUR * MICROS_PER_HOUR - MICROS_PER_HOUR
+
+
+def count_hours(new: DataFrame, out: str, batch_id: int, delay_us: int) -> None:
+    """Count a batch's new events per hour, and emit the hours that are over.
+
+    ``hour_parts`` keeps what each batch adds to each hour, so no event is read
+    twice. An hour's total goes to ``hourly`` once, in the batch after which it
+    can't change any more. Should files come in another order than they were
+    received in, an hour that gets more events after that is emitted again.
+    """
+    spark = new.sparkSession
+    parts = new.groupBy("table_name", "action", F.date_trunc("hour", "ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("events"), F.sum("rows_touched").alias("rows_touched")).withColumn("day", F.to_date("hour"))
+    write_days(parts, f"{out}/hour_parts", batch_id)
+    (new.agg(F.max(F.unix_micros("received_at")).alias("seen_us")).withColumn("batch", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{out}/clock"))
+    before, now = _clock(spark, out, batch_id, delay_us), _clock(spark, out, batch_id + 1, delay_us)
+    before, now = (before if before is not None else -1 << 60), max(now, before or now)
+    stored = spark.read.parquet(f"{out}/hour_parts").where(F.col("batch") <= batch_id)
+    at, day_of = F.unix_micros("hour"), lambda us: F.to_date(F.timestamp_micros(F.lit(us)))
+    over = (at > before) & (at <= now) & (F.col("day") <= day_of(now))
+    if before > -1 << 60:
+        over &= F.col("day") >= day_of(before)
+    again = [r[0] for r in stored.where((F.col("batch") == batch_id) & (at <= before)).select(at).distinct().collect()]
+    if again:
+        over |= at.isin(again) & F.col("day").isin([day_of(us) for us in again])
+    (_add_up(stored.where(over)).withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{out}/hourly"))
+
+
 def run_access_log(spark: SparkSession, folder: str, out: str, files_per_trigger: int | None = None,
                    hourly: bool = False, sessions: bool = False, delay_us: int = MICROS_PER_DAY) -> None:
     """Read table_accesses from ``folder`` as a stream and keep the log in ``out``.
@@ -82,7 +127,7 @@ def run_access_log(spark: SparkSession, folder: str, out: str, files_per_trigger
     src = stream_table(spark, folder, "table_accesses", TABLE_ACCESSES, files_per_trigger)
     late = is_late(F.col("received_at"), F.col("ts"), delay_us)
     run_until_done(src.filter(late), late_batch(out), f"{out}/_checkpoint/late")
-    run_until_done(first_deliveries(src.filter(~late)), access_log_batch(out, hourly=hourly, sessions=sessions),
+    run_until_done(first_deliveries(src.filter(~late)), access_log_batch(out, hourly, sessions, delay_us),
                    f"{out}/_checkpoint/log", output_mode="update")
 
 
@@ -100,13 +145,25 @@ def read_late(spark: SparkSession, out: str) -> DataFrame:
     return late.groupBy("day").agg(F.sum("late_deliveries").alias("late_deliveries"))
 
 
-def read_hourly(spark: SparkSession, out: str) -> DataFrame:
-    h = read_store(spark, f"{out}/hourly")
-    if h is None:
-        return spark.createDataFrame([], "table_name string, action string, hour timestamp, events bigint, "
-                                         "rows_touched bigint")
-    return latest_snapshot(h.drop("day"), ["table_name", "action", "hour"]).select(
-        "table_name", "action", "hour", "events", "rows_touched")
+HOURS = "table_name string, action string, hour timestamp, events bigint, rows_touched bigint"
+
+
+def read_final_hours(spark: SparkSession, out: str) -> DataFrame:
+    """The counts of the hours that are over."""
+    if not store.exists(spark, f"{out}/hourly"):
+        return spark.createDataFrame([], HOURS)
+    emitted = spark.read.schema(f"{HOURS}, batch bigint").parquet(f"{out}/hourly")
+    return latest_snapshot(emitted, ["table_name", "action", "hour"]).select(*HOUR_COLUMNS)
+
+
+def read_hourly(spark: SparkSession, out: str, delay_us: int = MICROS_PER_DAY) -> DataFrame:
+    """The counts of all hours: those that are over, and what the open ones have so far."""
+    now = _clock(spark, out, 1 << 60, delay_us)
+    if now is None:
+        return spark.createDataFrame([], HOURS)
+    parts = spark.read.parquet(f"{out}/hour_parts").where(
+        (F.unix_micros("hour") > now) & (F.col("day") >= F.to_date(F.timestamp_micros(F.lit(now)))))
+    return read_final_hours(spark, out).unionByName(_add_up(parts))
 
 
 # Silence between two events that ends a login session, in microseconds.
