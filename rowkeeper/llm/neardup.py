@@ -139,21 +139,21 @@ def _may_be_similar() -> Column:
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, data, offsets in text_slices(batch.column(1)):
+        for _, data, offsets in text_slices(batch.column(0)):
             shingles, first = sets.shingle_sets(data, offsets)
             found = [shingles[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(found)), pa.array(found, pa.binary())],
-                                             ["key", "shingles"])
+            yield pa.RecordBatch.from_arrays([_signed(sets.sums_of(mix(shingles), first)), pa.array(found, pa.binary())],
+                                             ["set", "shingles"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each set with the one whose key is ``at``, which comes first; only that one is kept."""
+    """Compare each set with the set ``at``, which comes first; only that one is kept."""
     at, own = None, np.zeros(0, np.uint64)
     for batch in batches:
         keep = []
-        for here, key, shingles in zip(*[batch.column(k) for k in range(3)]):
+        for here, own_set, shingles in zip(*[batch.column(k) for k in range(3)]):
             found = np.frombuffer(shingles.as_py(), np.uint64)
-            if here.equals(key):
+            if here.equals(own_set):
                 at, own = here, found
                 keep.append(False)
             else:
@@ -162,33 +162,34 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(keep, pa.bool_())).select([0, 1]).rename_columns(["a", "b"])
 
 
-def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs of representatives ``a`` and ``b`` whose sets are similar, compared exactly.
+def _links(pairs: DataFrame, firsts: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs of sets ``a`` and ``b`` that are similar, compared exactly.
 
-    The texts that occur in pairs are read again, and only their shingles move:
-    each set goes to the first of every pair it is in.
+    One text of each set that occurs in pairs is read again, and only its
+    shingles move: each set goes to the first of every pair it is in. Sets are
+    told apart by their contents, so texts that share a key aren't mixed up.
     """
-    kind = texts.schema["key"].dataType.simpleString()
-    meet = cut_lineage(pairs.select(F.col("b").alias("key"), F.col("a").alias("at"))
+    meet = cut_lineage(pairs.select(F.col("b").alias("set"), F.col("a").alias("at"))
                        .union(pairs.select("a", "a")).distinct())
-    few = texts.join(bounded_broadcast(meet.select("key").distinct(), MAX_BROADCAST_KEYS), "key", "left_semi")
-    moved = few.select("key", "text").mapInArrow(_shingles, f"key {kind}, shingles binary") \
-        .join(bounded_broadcast(meet, MAX_BROADCAST_KEYS), "key").select("at", "key", "shingles")
-    return cut_lineage(moved.repartition("at").sortWithinPartitions("at", F.col("key") != F.col("at"))
-                       .mapInArrow(_compare, f"a {kind}, b {kind}"))
+    keys = firsts.join(bounded_broadcast(meet.select("set").distinct(), MAX_BROADCAST_KEYS), "set", "left_semi")
+    few = texts.join(bounded_broadcast(keys.select("key").distinct(), MAX_BROADCAST_KEYS), "key", "left_semi")
+    moved = few.select("text").mapInArrow(_shingles, "set bigint, shingles binary") \
+        .join(bounded_broadcast(meet, MAX_BROADCAST_KEYS), "set").select("at", "set", "shingles")
+    return cut_lineage(moved.repartition("at").sortWithinPartitions("at", F.col("set") != F.col("at"))
+                       .mapInArrow(_compare, "a bigint, b bigint"))
 
 
 def _groups(links: DataFrame) -> DataFrame:
-    """``key`` and ``label``, the smallest key that links lead to, for each linked representative."""
+    """``set`` and ``label``, one label for all sets that links lead to, for each linked set."""
     ends = links.select(F.col("a").alias("node"), F.col("a").alias("group_key")) \
         .union(links.select(F.col("b").alias("node"), F.col("a").alias("group_key")))
-    return connected_groups(ends).withColumnRenamed("node", "key")
+    return connected_groups(ends).withColumnRenamed("node", "set")
 
 
 def _across(table: pa.Table) -> pa.Table:
     """Pairs of one block, from different connected groups, whose sketches are close enough."""
     own, other = table["own"].to_numpy(), table["other"].to_numpy()
-    key, label, n = table["key"], table["label"].to_numpy(), table["n"].to_numpy()
+    found_set, label, n = table["set"], table["label"].to_numpy(), table["n"].to_numpy()
     sketch = np.stack([table[s].to_numpy() for s in SKETCH], axis=1).view(np.uint64)
     left = np.flatnonzero(own == table["low"].to_numpy())
     right = left if (own == other).all() else np.flatnonzero(own == table["high"].to_numpy())
@@ -199,7 +200,7 @@ def _across(table: pa.Table) -> pa.Table:
         near = near[bits * (100 + sets.SIMILAR) <= (100 - sets.SIMILAR) * (n[near] + n[i])]
         found.append(np.stack((np.full(len(near), i), near)))
     a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-    return pa.table({"a": key.take(pa.array(a)), "b": key.take(pa.array(b))})
+    return pa.table({"a": found_set.take(pa.array(a)), "b": found_set.take(pa.array(b))})
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -208,10 +209,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Returns ``key``, ``n_shingles`` and ``component_id``, the smallest key of
     the documents reachable by links; a document without links is its own
     group. Documents without words, or null, have no shingles and no links.
-    Equal documents form a group without being compared. One row per input row.
+    Equal documents form a group without being compared. One row per input row:
+    texts that share a key are judged each on its own. A key may be of any type
+    that has an order.
     """
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    kind = texts.schema["key"].dataType.simpleString()
     described = cut_lineage(_describe(texts))
     # of equal sets, the document with the smallest key stands for all
     firsts = cut_lineage(described.where("n > 0").groupBy("set").agg(
@@ -223,13 +225,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     pairs = met.where("NOT many").select("a", "b").distinct()
     close = pairs.withColumnsRenamed({"a": "x", "b": "y"}).join(firsts.alias("a"), F.col("x") == F.col("a.set")) \
         .join(firsts.alias("b"), F.col("y") == F.col("b.set")).where(_may_be_similar()) \
-        .select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
-    links = _links(cut_lineage(close), texts)
+        .select(F.col("x").alias("a"), F.col("y").alias("b"))
+    links = _links(cut_lineage(close), firsts, texts)
     labels = _groups(links)
 
     # what is left: holders of large signatures that aren't connected yet
     holders = met.where("many").select("signature", F.col("a").alias("set")).distinct().join(firsts, "set") \
-        .join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
+        .join(labels, "set", "left").withColumn("label", F.coalesce("label", "set"))
     holders = cut_lineage(holders)
     open_ = holders.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size"),
                                              F.sum(F.xxhash64("set").cast("decimal(20,0)")).alias("holders")).where("low != high")
@@ -240,14 +242,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     dealt = holders.join(open_.select("signature", "size"), "signature").withColumn("own", own) \
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))) \
         .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-    across = dealt.select("signature", "key", "label", "n", "own", "other", "low", "high", *SKETCH) \
-        .groupBy("signature", "low", "high").applyInArrow(_across, f"a {kind}, b {kind}")
+    across = dealt.select("signature", "set", "label", "n", "own", "other", "low", "high", *SKETCH) \
+        .groupBy("signature", "low", "high").applyInArrow(_across, "a bigint, b bigint")
     more = cut_lineage(across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     if not more.isEmpty():
-        links = links.union(_links(more, texts))
+        links = links.union(_links(more, firsts, texts))
         labels = _groups(links)
 
-    of_set = firsts.select("set", F.col("key").alias("first")).join(labels.withColumnRenamed("key", "first"), "first", "left") \
-        .select("set", F.coalesce("label", "first").alias("group"))
+    members = labels.join(firsts.select("set", "key"), "set")
+    smallest = bounded_broadcast(members.groupBy("label").agg(F.min("key").alias("group")), MAX_BROADCAST_KEYS)
+    of_set = firsts.select("set", F.col("key").alias("first")).join(labels.join(smallest, "label"), "set", "left") \
+        .select("set", F.coalesce("group", "first").alias("group"))
     return described.withColumn("set", F.when(F.col("n") > 0, F.col("set"))).join(of_set, "set", "left") \
         .select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("group", "key").alias("component_id"))

@@ -183,6 +183,16 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert got == plain_groups(texts)
 
 
+def test_texts_that_share_an_id_keep_their_links(spark):
+    one, two = (" ".join(f"{mark}{i}" for i in range(60)) for mark in "ab")
+    rows = [(1, one), (1, two), (1, two), (2, two + " end"), (3, one + " end"), (4, "alone"), (0, one + " end more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.struct("doc_id", F.xxhash64("text")))
+    got = sorted((r[0], r[2]) for r in neardup.near_duplicates(docs).collect())
+    assert got == [(0, 0), (1, 0), (1, 1), (1, 1), (2, 1), (3, 0), (4, 4)]
+    by_row = neardup.near_duplicates(docs, key="row").where("row = component_id").select("row.doc_id").distinct()
+    assert sorted(r[0] for r in by_row.collect()) == [0, 1, 4]
+
+
 def test_perplexity_tells_noise_from_trusted_text(spark):
     rng = random.Random(5)
     speak = lambda: " ".join(rng.choices(["the", "cat", "sat", "on", "a", "mat", "and", "slept"], k=40))
