@@ -103,12 +103,30 @@ class WordEncoder:
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
+#: Letters and numbers that Unicode 16 added, by general category. Python's tables may be older.
+NEWER = {
+    "L": "1C89-1C8A A7CB-A7CD A7DA-A7DC 105C0-105F3 10D4A-10D65 10D6F-10D85 10EC2-10EC4 11380-11389 1138B-1138B "
+         "1138E-1138E 11390-113B5 113B7-113B7 113D1-113D1 113D3-113D3 11BC0-11BE0 13460-143FA 16100-1611D "
+         "16D40-16D6C 18CFF-18CFF 1E5D0-1E5ED 1E5F0-1E5F0",
+    "N": "10D40-10D49 116D0-116E3 11BF0-11BF9 16130-16139 16D70-16D79 1CCF0-1CCF9 1E5F1-1E5FA",
+}
+#: Capitals that Unicode 16 and 17 added: first, last, and the small letter of the first.
+NEWER_CAPITALS = [
+    (0x1C89, 0x1C89, 0x1C8A), (0xA7CB, 0xA7CB, 0x264), (0xA7CC, 0xA7CC, 0xA7CD), (0xA7CE, 0xA7CE, 0xA7CF),
+    (0xA7D2, 0xA7D2, 0xA7D3), (0xA7D4, 0xA7D4, 0xA7D5), (0xA7DA, 0xA7DA, 0xA7DB), (0xA7DC, 0xA7DC, 0x19B),
+    (0x10D50, 0x10D65, 0x10D70), (0x16EA0, 0x16EB8, 0x16EBB),
+]
+_SMALL = {c: small + c - first for first, last, small in NEWER_CAPITALS for c in range(first, last + 1)}
+_CAPITAL = re.compile("[" + "".join(map(chr, _SMALL)) + "]")
+
+
 @functools.cache
 def _class(major: str) -> str:
     """All characters of a general category (L, N), as ranges for a pattern."""
     inside = [unicodedata.category(chr(c))[0] == major for c in range(0x110000)]
     edges = [c for c in range(1, 0x110000) if inside[c] != inside[c - 1]]
-    return "".join(f"{chr(a)}-{chr(b - 1)}" for a, b in zip(edges[::2], edges[1::2]))
+    newer = ["-".join(chr(int(end, 16)) for end in span.split("-")) for span in NEWER[major].split()]
+    return "".join([*(f"{chr(a)}-{chr(b - 1)}" for a, b in zip(edges[::2], edges[1::2])), *newer])
 
 
 class Recent(dict):
@@ -180,6 +198,8 @@ class TextEncoder:
             else:
                 # a capital sigma, wherever it stands, becomes the same small letter
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+                if not part.isascii() and _CAPITAL.search(part):
+                    part = part.translate(_SMALL)
                 # split() cuts at four control characters that aren't white space here
                 chunks = self.chunks.findall(part) if self.controls.search(part) else part.split()
                 found += [seen[c] or one(c) for c in chunks]

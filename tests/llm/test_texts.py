@@ -41,6 +41,15 @@ def test_encoding_equals_the_tokenizers_library(spark, tokenizer):
         assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_every_letter_and_number_splits_as_in_the_library(tokenizer):
+    """All characters of the planes that hold letters, each between a letter and a digit."""
+    with open(tokenizer, encoding="utf-8") as f:
+        encoder = bpe.TextEncoder(json.load(f))
+    texts = [f"a{chr(c)}b{chr(c)}1" for c in range(0x34000) if not 0xD800 <= c < 0xE000]
+    wanted = Tokenizer.from_file(tokenizer).encode_batch(texts, add_special_tokens=False)
+    assert not [hex(ord(t[1])) for t, w in zip(texts, wanted) if encoder.encode(t)[1] != " ".join(map(str, w.ids))]
+
+
 def test_a_single_token_word_is_its_token(tokenizer):
     with open(tokenizer, encoding="utf-8") as f:
         spec = json.load(f)
