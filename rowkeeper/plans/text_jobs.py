@@ -293,7 +293,7 @@ def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     links = identity_links(spark, folder).select(F.col("account_id").alias("node"), "group_key")
     labels = connected_groups(links)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(F.col("node").alias("account_id"), F.col("label").alias("cluster_id"),
+    return labels.join(sizes.hint("merge"), "label").select(F.col("node").alias("account_id"), F.col("label").alias("cluster_id"),
                                               "cluster_size")
 
 

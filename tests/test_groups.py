@@ -1,12 +1,22 @@
-"""Groups of nodes in circles, and their order, against plain reachability."""
+"""Groups of linked nodes, and their order, against plain reachability."""
 
 import os
 import random
 
-from rowkeeper.operators.graph import circular_groups
+import pytest
+
+from rowkeeper.operators.graph import circular_groups, closure, connected_groups, levels
 from rowkeeper.plans import definition_jobs
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    """Any table that is broadcast, and so held by the driver, is an error."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    yield
+    spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def reachable(edges, start):
     seen, todo = {start}, [start]
     while todo:
@@ -44,3 +54,16 @@ def test_deploy_groups_follow_their_references(spark, data_dir):
     for key, r in rows.items():
         assert r.level == needed.get(key[:2] + (r.group_name,), 0)
         assert order[key] is None or (order[key] == r.level and r.group_size == 1)
+
+
+def test_linked_accounts_are_not_held_by_the_driver(spark, no_broadcast):
+    links = spark.createDataFrame([(i, f"k{j}") for i in range(40) for j in (i // 2, 100 + i // 3)], "node long, group_key string")
+    assert {r.node: r.label for r in connected_groups(links).collect()} == {i: i // 6 * 6 for i in range(40)}
+
+
+def test_references_are_not_held_by_the_driver(spark, no_broadcast):
+    edges = spark.createDataFrame([(0, 1, 2), (0, 2, 1), (0, 2, 3), (0, 3, 4)], "p int, src int, dst int")
+    nodes = spark.createDataFrame([(0, i) for i in range(1, 6)], "p int, node int")
+    assert {r.node: r.group_node for r in circular_groups(nodes, edges, ["p"]).collect()} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5}
+    assert {r.node: r.level for r in levels(nodes, edges, ["p"]).collect()} == {1: None, 2: None, 3: 1, 4: 0, 5: 0}
+    assert closure(edges, ["p"]).count() == 9
