@@ -67,3 +67,7 @@ def test_references_are_not_held_by_the_driver(spark, no_broadcast):
     assert {r.node: r.group_node for r in circular_groups(nodes, edges, ["p"]).collect()} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5}
     assert {r.node: r.level for r in levels(nodes, edges, ["p"]).collect()} == {1: None, 2: None, 3: 1, 4: 0, 5: 0}
     assert closure(edges, ["p"]).count() == 9
+
+
+def test_deploy_groups_are_not_held_by_the_driver(spark, data_dir, no_broadcast):
+    assert definition_jobs.deploy_groups(spark, os.path.join(data_dir, "sf0.001")).count()
