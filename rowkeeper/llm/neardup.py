@@ -22,9 +22,9 @@ from rowkeeper.llm.texts import mix, text_slices
 from rowkeeper.operators.graph import connected_groups
 from rowkeeper.session import bounded_broadcast, cut_lineage
 
-#: Texts whose shingles are counted to find frequent ones, and how many of these must have one.
+#: A shingle is frequent if one in so many texts has it, and at least so many texts.
 #: What is found changes the work, never the result.
-SAMPLE, FREQUENT = 5_000, 5
+ONE_IN, FREQUENT = 1_000, 5
 #: Holders of one signature that are all compared with each other at once.
 FEW = 8
 #: Holders in one block, where a signature has more.
@@ -40,36 +40,39 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def _frequent_shingles(docs: DataFrame) -> np.ndarray:
-    share = min(1.0, SAMPLE / max(1, docs.count()))
-    few = docs.where(F.shiftrightunsigned(F.xxhash64("key"), 11) / F.lit(float(1 << 53)) <= share)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, data, offsets in text_slices(batch.column(0)):
-                found, counts = np.unique(sets.shingle_sets(data, offsets)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([_signed(found), pa.array(counts)], ["shingle", "n"])
-
-    counts = few.select("text").mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
-    found = counts.where(F.col("n") >= FREQUENT).select("shingle").toPandas()["shingle"].to_numpy(np.int64)
-    return np.sort(found.view(np.uint64))
-
-
 def _describe(docs: DataFrame) -> DataFrame:
-    """For each document its number of shingles, a hash of its set and the set's sketch."""
+    """For each document its number of shingles, a hash of its set and the set's sketch.
+
+    Rows with ``held`` are no documents: ``set`` is a shingle then that several
+    texts of a task have, and ``held`` their number. So texts are read once for both.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted, columns = sets.FrequentShingles(), ["key", "n", "set", *SKETCH, "held"]
         for batch in batches:
             for row, data, offsets in text_slices(batch.column(1)):
                 shingles, first = sets.shingle_sets(data, offsets)
-                columns = [pa.array(np.diff(first)), _signed(sets.sums_of(mix(shingles), first)),
-                           *map(pa.array, sets.sketches(shingles, first).T)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(first) - 1), *columns],
-                                                 ["key", "n", "set", *SKETCH])
+                counted.add(shingles)
+                n = len(first) - 1
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(row, n), pa.array(np.diff(first)), _signed(sets.sums_of(mix(shingles), first)),
+                     *map(pa.array, sets.sketches(shingles, first).T), pa.nulls(n, pa.int64())], columns)
+            kind = batch.schema.field(0).type
+        found, held = counted.result(2)
+        if len(found):
+            none = pa.nulls(len(found), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(found), kind), none, _signed(found), *[none] * len(SKETCH), pa.array(held)], columns)
 
     kind = docs.schema["key"].dataType.simpleString()
     return docs.select("key", "text").mapInArrow(
-        run, f"key {kind}, n bigint, set bigint, " + ", ".join(f"{s} bigint" for s in SKETCH))
+        run, f"key {kind}, n bigint, set bigint, " + ", ".join(f"{s} bigint" for s in SKETCH) + ", held bigint")
+
+
+def _frequent_shingles(described: DataFrame) -> np.ndarray:
+    """The shingles that many of all texts have, in order."""
+    least = max(FREQUENT, described.where("held IS NULL").count() // ONE_IN)
+    found = described.where("held IS NOT NULL").groupBy("set").agg(F.sum("held").alias("held")).where(F.col("held") >= least)
+    return np.sort(found.select("set").toPandas()["set"].to_numpy(np.int64).view(np.uint64))
 
 
 def _signatures(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -215,12 +218,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     described = cut_lineage(_describe(texts))
+    frequent = _frequent_shingles(described)
+    described = described.where("held IS NULL")
     # of equal sets, the document with the smallest key stands for all
     firsts = cut_lineage(described.where("n > 0").groupBy("set").agg(
         F.min("key").alias("key"), F.min("n").alias("n"), *[F.min(s).alias(s) for s in SKETCH]))
 
     order = ["signature", "set"]
-    met = cut_lineage(_signatures(texts, _frequent_shingles(texts)).repartition("signature").sortWithinPartitions(*order)
+    met = cut_lineage(_signatures(texts, frequent).repartition("signature").sortWithinPartitions(*order)
                       .mapInArrow(_neighbours, "signature bigint, a bigint, b bigint, many boolean"))
     pairs = met.where("NOT many").select("a", "b").distinct()
     close = pairs.withColumnsRenamed({"a": "x", "b": "y"}).join(firsts.alias("a"), F.col("x") == F.col("a.set")) \

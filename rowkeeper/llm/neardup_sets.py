@@ -24,8 +24,9 @@ SPARE = 0.15
 #: Deals of the elements: first without frequent ones, then of all, each with other segments.
 DEALS = 5
 SKETCH_WORDS = 8
-#: Shorter signatures take less space in the shuffle; the few that meet by chance only cost a comparison.
-SIGNATURE_BITS = 48
+#: Only the upper bits of a signature are used: equal lower bytes take no space in the shuffle.
+#: The few signatures that meet by chance only cost a comparison.
+SIGNATURE_BITS = 40
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +125,7 @@ def signatures(shingles: np.ndarray, first: np.ndarray, frequent: np.ndarray) ->
                 spot, content = every, all_content
                 of = np.searchsorted(base, spot, "right") - 1
             tag = (band[of] * DEALS + deal).astype(np.uint64) << np.uint64(32) | (spot - base[of]).astype(np.uint64)
-            out.append(mix(content ^ mix(tag)) >> np.uint64(64 - SIGNATURE_BITS))
+            out.append(mix(content ^ mix(tag)) >> np.uint64(64 - SIGNATURE_BITS) << np.uint64(64 - SIGNATURE_BITS))
             owners.append(of)
             full = np.bincount(of, minlength=len(sizes))
             todo = todo & (segments - full > spare)
@@ -133,6 +134,50 @@ def signatures(shingles: np.ndarray, first: np.ndarray, frequent: np.ndarray) ->
     return np.concatenate(out), np.concatenate(owners)
 
 
+class FrequentShingles:
+    """Counts the shingles of any number of sets in bounded memory, to find those that many sets have.
+
+    When more than ``most`` different ones are held, all counts are lowered by
+    that of the one in the middle, and those at zero go. So a count is never too
+    high, and too low by at most twice the number of all shingles divided by ``most``.
+    """
+
+    def __init__(self, most: int = 1 << 18):
+        self.most = most
+        self.found, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.new: list[np.ndarray] = []
+
+    def add(self, shingles: np.ndarray) -> None:
+        self.new.append(shingles)
+        if sum(map(len, self.new)) + len(self.found) > self.most:
+            self._merge()
+            if len(self.found) > self.most // 2:
+                self.counts -= np.partition(self.counts, -(self.most // 2))[-(self.most // 2)]
+                self._keep(1)
+
+    def _merge(self) -> None:
+        values, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.new]), return_counts=True)
+        self.new = []
+        at = np.searchsorted(self.found, values)
+        known = np.zeros(len(values), bool)
+        inside = at < len(self.found)
+        known[inside] = self.found[at[inside]] == values[inside]
+        self.counts[at[known]] += counts[known]
+        values, counts = np.concatenate((self.found, values[~known])), np.concatenate((self.counts, counts[~known]))
+        order = np.argsort(values)
+        self.found, self.counts = values[order], counts[order]
+
+    def _keep(self, least: int) -> None:
+        keep = self.counts >= least
+        self.found, self.counts = self.found[keep], self.counts[keep]
+
+    def result(self, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles counted at least ``least`` times, and their counts."""
+        self._merge()
+        self._keep(least)
+        return self.found, self.counts
+
+
 def sketches(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     """A row of ``SKETCH_WORDS`` integers for each set: parities of 64 * SKETCH_WORDS groups of elements.
 

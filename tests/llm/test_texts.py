@@ -6,11 +6,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rowkeeper.llm import bpe, kneser_ney, langid, neardup, pii, rules
+from rowkeeper.llm import bpe, kneser_ney, langid, neardup, neardup_sets, pii, rules
 from rowkeeper.llm.ship import ship_library
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -192,6 +193,28 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert got == plain_groups(texts)
 
 
+def test_frequent_shingles_are_counted_in_all_texts(spark):
+    texts = [f"words that stand in some texts {i} {i + 1} {i + 2}" if i % 50 == 0 else f"{i} {i + 1} {i + 2} {i + 3} {i + 4}" for i in range(6_000)]
+    docs = table(spark, texts).withColumnRenamed("doc_id", "key")
+    data = np.frombuffer(b"words that stand in some texts", np.uint8)
+    want = np.sort(neardup_sets.shingle_sets(data, np.array([0, len(data)]))[0])
+    described = neardup._describe(docs).cache()
+    assert neardup._frequent_shingles(described).tolist() == want.tolist()
+    assert {r.set for r in described.where("held = 120").select("set").collect()} <= set(want.view(np.int64).tolist())
+    assert described.where("held IS NULL").count() == 6_000
+
+
+def test_counts_in_bounded_memory_keep_what_is_frequent():
+    rng, counted, whole = np.random.default_rng(3), neardup_sets.FrequentShingles(1_000), Counter()
+    for _ in range(200):
+        some = np.concatenate((rng.integers(100, 1 << 60, 90, dtype=np.uint64), rng.integers(0, 10, 10, dtype=np.uint64)))
+        counted.add(some)
+        whole.update(some.tolist())
+    found = dict(zip(*map(np.ndarray.tolist, counted.result(50))))
+    assert found.keys() == set(range(10))
+    assert all(whole[k] - 2 * whole.total() // 1_000 <= n <= whole[k] for k, n in found.items())
+
+
 def test_texts_that_share_an_id_keep_their_links(spark):
     one, two = (" ".join(f"{mark}{i}" for i in range(60)) for mark in "ab")
     rows = [(1, one), (1, two), (1, two), (2, two + " end"), (3, one + " end"), (4, "alone"), (0, one + " end more")]
