@@ -76,7 +76,7 @@ def _frequent_shingles(described: DataFrame) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Rows of a signature and a set that has it; equal sets of a task count once."""
+    """Rows of a set and one of its signatures; equal sets of a task count once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.uint64)
@@ -90,9 +90,9 @@ def _signatures(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 seen = np.union1d(seen, hashes)
                 found, owner = sets.signatures(shingles, first, frequent)
                 keep = new[owner]
-                yield pa.RecordBatch.from_arrays([_signed(found[keep]), _signed(hashes[owner[keep]])], ["signature", "set"])
+                yield pa.RecordBatch.from_arrays([_signed(hashes[owner[keep]]), _signed(found[keep])], ["set", "signature"])
 
-    return docs.select("text").mapInArrow(run, "signature bigint, set bigint")
+    return docs.select("text").mapInArrow(run, "set bigint, signature bigint")
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,8 +104,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     signature, holder = np.zeros(0, np.int64), np.zeros(0, np.int64)
     old = 0  # rows at the front that belong to the batch before
     for batch in batches:
-        signature = np.append(signature, batch.column(0).to_numpy())
-        holder = np.append(holder, batch.column(1).to_numpy())
+        holder = np.append(holder, batch.column(0).to_numpy())
+        signature = np.append(signature, batch.column(1).to_numpy())
         new = np.ones(len(signature), bool)
         new[1:] = (signature[1:] != signature[:-1]) | (holder[1:] != holder[:-1])
         old = int(new[:old].sum())
@@ -140,13 +140,14 @@ def _may_be_similar() -> Column:
     return bits * (100 + sets.SIMILAR) <= (100 - sets.SIMILAR) * (F.col("a.n") + F.col("b.n"))
 
 
-def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The set of each text and the text, compressed: a fifth of the size of its shingles."""
     for batch in batches:
         for _, data, offsets in text_slices(batch.column(0)):
             shingles, first = sets.shingle_sets(data, offsets)
-            found = [shingles[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
-            yield pa.RecordBatch.from_arrays([_signed(sets.sums_of(mix(shingles), first)), pa.array(found, pa.binary())],
-                                             ["set", "shingles"])
+            packed = [pa.compress(data[a:b].tobytes(), "zstd", asbytes=True) for a, b in zip(offsets[:-1], offsets[1:])]
+            yield pa.RecordBatch.from_arrays([_signed(sets.sums_of(mix(shingles), first)), pa.array(np.diff(offsets)),
+                                              pa.array(packed, pa.binary())], ["set", "size", "packed"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,8 +155,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     at, own = None, np.zeros(0, np.uint64)
     for batch in batches:
         keep = []
-        for here, own_set, shingles in zip(*[batch.column(k) for k in range(3)]):
-            found = np.frombuffer(shingles.as_py(), np.uint64)
+        for here, own_set, size, packed in zip(*[batch.column(k) for k in range(4)]):
+            text = np.frombuffer(pa.decompress(packed.as_py(), size.as_py(), "zstd", asbytes=True), np.uint8)
+            found = sets.shingle_sets(text, np.array([0, len(text)]))[0]
             if here.equals(own_set):
                 at, own = here, found
                 keep.append(False)
@@ -168,20 +170,27 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _links(pairs: DataFrame, firsts: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs of sets ``a`` and ``b`` that are similar, compared exactly.
 
-    One text of each set that occurs in pairs is read again, and only its
-    shingles move: each set goes to the first of every pair it is in. Sets are
-    told apart by their contents, so texts that share a key aren't mixed up.
+    One text of each set that occurs in pairs is read again and moves to the
+    first of every pair it is in. Sets are told apart by their contents, so
+    texts that share a key aren't mixed up.
     """
     meet = cut_lineage(pairs.select(F.col("b").alias("set"), F.col("a").alias("at"))
                        .union(pairs.select("a", "a")).distinct())
     keys = firsts.join(bounded_broadcast(meet.select("set").distinct(), MAX_BROADCAST_KEYS), "set", "left_semi")
     few = texts.join(bounded_broadcast(keys.select("key").distinct(), MAX_BROADCAST_KEYS), "key", "left_semi")
-    moved = few.select("text").mapInArrow(_shingles, "set bigint, shingles binary") \
-        .join(bounded_broadcast(meet, MAX_BROADCAST_KEYS), "set").select("at", "set", "shingles")
+    moved = few.select("text").mapInArrow(_packed, "set bigint, size bigint, packed binary") \
+        .join(bounded_broadcast(meet, MAX_BROADCAST_KEYS), "set").select("at", "set", "size", "packed")
     return cut_lineage(moved.repartition("at").sortWithinPartitions("at", F.col("set") != F.col("at"))
                        .mapInArrow(_compare, "a bigint, b bigint"))
 
 
+def _across_groups(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs whose sets no links connect yet."""
+    for end in ("a", "b"):
+        pairs = pairs.join(labels.select(F.col("set").alias(end), F.col("label").alias(f"{end}_label")).hint("merge"), end, "left")
+    return pairs.where(F.coalesce("a_label", "a") != F.coalesce("b_label", "b")).select("a", "b")
+
+
 def _groups(links: DataFrame) -> DataFrame:
     """``set`` and ``label``, one label for all sets that links lead to, for each linked set."""
     ends = links.select(F.col("a").alias("node"), F.col("a").alias("group_key")) \
@@ -231,8 +240,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     close = pairs.withColumnsRenamed({"a": "x", "b": "y"}).join(firsts.alias("a"), F.col("x") == F.col("a.set")) \
         .join(firsts.alias("b"), F.col("y") == F.col("b.set")).where(_may_be_similar()) \
         .select(F.col("x").alias("a"), F.col("y").alias("b"))
-    links = _links(cut_lineage(close), firsts, texts)
+    close = cut_lineage(close)
+    # each set meets one other first; that connects most groups, and only pairs across groups are left to compare
+    links = _links(close.groupBy("b").agg(F.min("a").alias("a")), firsts, texts)
     labels = _groups(links)
+    rest = cut_lineage(_across_groups(close, labels))
+    if not rest.isEmpty():
+        links = links.union(_links(rest, firsts, texts))
+        labels = _groups(links)
 
     # what is left: holders of large signatures that aren't connected yet
     holders = met.where("many").select("signature", F.col("a").alias("set")).distinct().join(firsts, "set") \

@@ -215,6 +215,12 @@ def test_counts_in_bounded_memory_keep_what_is_frequent():
     assert all(whole[k] - 2 * whole.total() // 1_000 <= n <= whole[k] for k, n in found.items())
 
 
+def test_pairs_within_a_group_are_not_compared_again(spark):
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (3, 4), (5, 6)], "a long, b long")
+    labels = spark.createDataFrame([(1, 1), (2, 1), (3, 1)], "set long, label long")
+    assert sorted(map(tuple, neardup._across_groups(pairs, labels).collect())) == [(3, 4), (5, 6)]
+
+
 def test_texts_that_share_an_id_keep_their_links(spark):
     one, two = (" ".join(f"{mark}{i}" for i in range(60)) for mark in "ab")
     rows = [(1, one), (1, two), (1, two), (2, two + " end"), (3, one + " end"), (4, "alone"), (0, one + " end more")]
