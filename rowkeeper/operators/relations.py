@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,16 +12,39 @@ from pyspark.sql import types as T
 LONG_TEXT = 64
 
 
-def _agreement(df: DataFrame, columns: list[str], full: list[str]) -> set[str] | None:
-    """None if ``columns`` tell all different rows apart, else columns of ``full`` in which two different rows agree.
+#: A set of columns is tried on one in so many of its values first: most sets that are no key are refuted there.
+SLICES = 64
+#: Values held by different rows that are looked at to refute a set of columns.
+REFUTING = 200
 
-    ``full`` tells them apart. Of the pairs seen, the one with most columns in common is taken.
+
+def _digest(df: DataFrame, columns: list[str]) -> Column:
+    """A hash of ``columns`` in which nulls count."""
+    plain = [F.to_json(F.struct(c)) if isinstance(df.schema[c].dataType, (T.ArrayType, T.StructType)) else F.col(c) for c in columns]
+    return F.xxhash64(*plain, *[F.col(c).isNull() for c in columns if df.schema[c].nullable])
+
+
+def _agreements(df: DataFrame, columns: list[str], every: list[str]) -> list[set[str]]:
+    """Empty if ``columns`` tell all different rows apart, else sets of columns in which two different rows agree.
+
+    Only hashes of the rows are shuffled. The rows of some values that
+    different rows seem to hold are then compared themselves.
     """
-    row = F.struct(*full)
-    same = F.array_compact(F.array(*[F.when(F.col(f"_low.`{c}`") == F.col(f"_high.`{c}`"), F.lit(c)) for c in full]))
-    pairs = df.groupBy(*columns).agg(F.min(row).alias("_low"), F.max(row).alias("_high")).where("_low != _high").select(same.alias("same"))
-    found = pairs.agg(F.max_by("same", F.size("same"))).first()[0]
-    return found and set(found)
+    hashed = df.select(_digest(df, columns).alias("_value"), _digest(df, every).alias("_row"))
+    row = F.struct(*every)
+    same = F.array_compact(F.array(*[F.when(F.col(f"_low.`{c}`").eqNullSafe(F.col(f"_high.`{c}`")), F.lit(c)) for c in every]))
+
+    def compared(some: DataFrame) -> list[set[str]]:
+        pairs = some.groupBy(*columns).agg(F.min(row).alias("_low"), F.max(row).alias("_high")).where("NOT _low <=> _high")
+        return [set(r[0]) for r in pairs.select(same.alias("same")).distinct().limit(REFUTING).collect()]
+
+    for part in (hashed.where(F.pmod("_value", F.lit(SLICES)) == 0), hashed):
+        held = part.groupBy("_value").agg(F.min("_row").alias("_low"), F.max("_row").alias("_high")).where("_low != _high")
+        values = [r[0] for r in held.select("_value").limit(REFUTING).collect()]
+        if values and (found := compared(df.where(_digest(df, columns).isin(values)))):
+            return found
+    # different values with one hash: too rare to be worth more than comparing all rows
+    return compared(df) if values else []
 
 
 def minimal_keys(df: DataFrame) -> list[list[str]]:
@@ -39,20 +62,19 @@ def minimal_keys(df: DataFrame) -> list[list[str]]:
         return []
     nulls = df.select([F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first()
     full = [c for c in columns if not nulls[c]]
-    if not full or df.select(*full).distinct().count() != df.select(*columns).distinct().count():
+    if not full or _agreements(df, full, columns):
         return []
     keys: list[set[str]] = []
     # sets of all columns but one refute the most
-    refuted = [a for c in full if len(full) > 1 and (a := _agreement(df, [x for x in full if x != c], full))]
+    refuted = [a for c in full if len(full) > 1 for a in _agreements(df, [x for x in full if x != c], full)]
     for size in range(1, len(full) + 1):
         for columns in combinations(full, size):
             if any(k <= set(columns) for k in keys) or any(set(columns) <= a for a in refuted):
                 continue
-            agreement = _agreement(df, list(columns), full)
-            if agreement is None:
+            agreements = _agreements(df, list(columns), full)
+            refuted += agreements
+            if not agreements:
                 keys.append(set(columns))
-            else:
-                refuted.append(agreement)
     return [[c for c in full if c in k] for k in keys]
 
 

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+from rowkeeper.operators import relations
 from rowkeeper.operators.relations import column_references, minimal_keys
 from rowkeeper.plans import schema_jobs
 
@@ -57,3 +58,14 @@ def test_references_of_long_texts_and_empty_columns(spark):
     b = spark.createDataFrame([("x" * 100, 1), ("y", 2), ("1", 3)], "t string, n long")
     got = {tuple(r[:4]) for r in column_references({"a": a, "b": b}).collect()}
     assert got == {("a", "t", "b", "t"), ("a", "n", "b", "n")}
+
+
+def test_one_look_refutes_many_column_sets(spark):
+    rows = [(i, i % 7, i % 5, None if i % 2 else i) for i in range(400)] + [(400 + i, i, 900 + i, 1) for i in range(2)]
+    df = spark.createDataFrame(rows, "a int, b int, c int, d int").cache()
+    assert relations._agreements(df, ["a"], ["a", "b", "c", "d"]) == []
+    found = relations._agreements(df, ["b"], ["a", "b", "c", "d"])
+    assert len(found) > 1 and all("b" in f and "a" not in f for f in found)
+    # rows that differ only in where their null is are different
+    nulls = spark.createDataFrame([(1, None, 5), (1, 5, None)], "a int, b int, c int")
+    assert relations._agreements(nulls, ["a"], ["a", "b", "c"]) == [{"a"}]
