@@ -43,12 +43,13 @@ def _signed(values: np.ndarray) -> pa.Array:
 def _describe(docs: DataFrame) -> DataFrame:
     """For each document its number of shingles, a hash of its set and the set's sketch.
 
-    Rows with ``held`` are no documents: ``set`` is a shingle then that several
-    texts of a task have, and ``held`` their number. So texts are read once for both.
+    Rows with ``held`` are no documents, but one for each task: the shingles that
+    several of its texts have, and in ``times`` how many. So texts are read once for both.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted, columns = sets.FrequentShingles(), ["key", "n", "set", *SKETCH, "held"]
+        counted, columns = sets.FrequentShingles(), ["key", "n", "set", *SKETCH, "held", "times"]
+        numbers = pa.list_(pa.int64())
         for batch in batches:
             for row, data, offsets in text_slices(batch.column(1)):
                 shingles, first = sets.shingle_sets(data, offsets)
@@ -56,23 +57,25 @@ def _describe(docs: DataFrame) -> DataFrame:
                 n = len(first) - 1
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, n), pa.array(np.diff(first)), _signed(sets.sums_of(mix(shingles), first)),
-                     *map(pa.array, sets.sketches(shingles, first).T), pa.nulls(n, pa.int64())], columns)
+                     *map(pa.array, sets.sketches(shingles, first).T), pa.nulls(n, numbers), pa.nulls(n, numbers)], columns)
             kind = batch.schema.field(0).type
         found, held = counted.result(2)
         if len(found):
-            none = pa.nulls(len(found), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(found), kind), none, _signed(found), *[none] * len(SKETCH), pa.array(held)], columns)
+            none, whole = pa.nulls(1, pa.int64()), pa.array([0, len(found)], pa.int32())
+            lists = [pa.ListArray.from_arrays(whole, x) for x in (_signed(found), pa.array(held))]
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, kind), none, none, *[none] * len(SKETCH), *lists], columns)
 
     kind = docs.schema["key"].dataType.simpleString()
     return docs.select("key", "text").mapInArrow(
-        run, f"key {kind}, n bigint, set bigint, " + ", ".join(f"{s} bigint" for s in SKETCH) + ", held bigint")
+        run, f"key {kind}, n bigint, set bigint, " + ", ".join(f"{s} bigint" for s in SKETCH) + ", held array<bigint>, times array<bigint>")
 
 
 def _frequent_shingles(described: DataFrame) -> np.ndarray:
     """The shingles that many of all texts have, in order."""
     least = max(FREQUENT, described.where("held IS NULL").count() // ONE_IN)
-    found = described.where("held IS NOT NULL").groupBy("set").agg(F.sum("held").alias("held")).where(F.col("held") >= least)
-    return np.sort(found.select("set").toPandas()["set"].to_numpy(np.int64).view(np.uint64))
+    found = described.where("held IS NOT NULL").select(F.inline(F.arrays_zip("held", "times"))) \
+        .groupBy("held").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
+    return np.sort(found.select("held").toPandas()["held"].to_numpy(np.int64).view(np.uint64))
 
 
 def _signatures(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -228,7 +231,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     described = cut_lineage(_describe(texts))
     frequent = _frequent_shingles(described)
-    described = described.where("held IS NULL")
+    described = described.where("held IS NULL").drop("held", "times")
     # of equal sets, the document with the smallest key stands for all
     firsts = cut_lineage(described.where("n > 0").groupBy("set").agg(
         F.min("key").alias("key"), F.min("n").alias("n"), *[F.min(s).alias(s) for s in SKETCH]))

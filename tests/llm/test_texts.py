@@ -200,7 +200,7 @@ def test_frequent_shingles_are_counted_in_all_texts(spark):
     want = np.sort(neardup_sets.shingle_sets(data, np.array([0, len(data)]))[0])
     described = neardup._describe(docs).cache()
     assert neardup._frequent_shingles(described).tolist() == want.tolist()
-    assert {r.set for r in described.where("held = 120").select("set").collect()} <= set(want.view(np.int64).tolist())
+    assert described.where("held IS NOT NULL").count() <= described.rdd.getNumPartitions()
     assert described.where("held IS NULL").count() == 6_000
 
 
