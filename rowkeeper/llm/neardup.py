@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rowkeeper.llm import neardup_sets as sets
 from rowkeeper.llm.texts import mix, text_slices
-from rowkeeper.operators.graph import connected_groups
+from rowkeeper.operators.graph import linked_groups
 from rowkeeper.session import bounded_broadcast, cut_lineage
 
 #: A shingle is frequent if one in so many texts has it, and at least so many texts.
@@ -29,6 +29,11 @@ ONE_IN, FREQUENT = 1_000, 5
 FEW = 8
 #: Holders in one block, where a signature has more.
 BLOCK = 2_048
+#: Upper bits of a set's hash that move with its signatures. All sets with a mark
+#: stand for it later, so sets that share one only cost comparisons.
+MARK_BITS = 32
+#: Signatures packed together, those expected in one range, and those held before their holders meet.
+PACKED, IN_RANGE, HELD = 1 << 20, 1 << 18, 1 << 22
 #: Texts whose keys are sent to all executors, so that only these texts are read again;
 #: with more, they are found by a shuffle join.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -78,11 +83,11 @@ def _frequent_shingles(described: DataFrame) -> np.ndarray:
     return np.sort(found.select("held").toPandas()["held"].to_numpy(np.int64).view(np.uint64))
 
 
-def _signatures(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Rows of a set and one of its signatures; equal sets of a task count once."""
+def _signatures(docs: DataFrame, frequent: np.ndarray, ranges: int) -> DataFrame:
+    """The signatures of all sets with the sets' marks, packed by range of signatures; equal sets of a task count once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.uint64)
+        seen, waiting = np.zeros(0, np.uint64), []
         for batch in batches:
             for _, data, offsets in text_slices(batch.column(0)):
                 shingles, first = sets.shingle_sets(data, offsets)
@@ -93,49 +98,88 @@ def _signatures(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 seen = np.union1d(seen, hashes)
                 found, owner = sets.signatures(shingles, first, frequent)
                 keep = new[owner]
-                yield pa.RecordBatch.from_arrays([_signed(hashes[owner[keep]]), _signed(found[keep])], ["set", "signature"])
+                waiting.append((found[keep], hashes[owner[keep]] >> np.uint64(64 - MARK_BITS)))
+                if sum(len(x) for x, _ in waiting) >= PACKED:
+                    yield _pack(waiting, ranges)
+                    waiting = []
+        if waiting:
+            yield _pack(waiting, ranges)
 
-    return docs.select("text").mapInArrow(run, "set bigint, signature bigint")
+    return docs.select("text").mapInArrow(run, "range int, packed binary")
+
+
+def _pack(found: list[tuple[np.ndarray, np.ndarray]], ranges: int) -> pa.RecordBatch:
+    """Signatures in order, each as its distance from the one before, and their marks: one row for each range.
+
+    Bytes of one place stand together, as the upper ones of the distances are mostly zero.
+    """
+    signature, mark = map(np.concatenate, zip(*found))
+    signature = signature >> np.uint64(64 - sets.SIGNATURE_BITS)
+    order = np.argsort(signature)
+    signature, mark = signature[order], mark[order]
+    width = np.uint64((1 << sets.SIGNATURE_BITS) // ranges)
+    of = signature // width
+    first = np.flatnonzero(np.diff(of, prepend=np.uint64(ranges)))
+    step = np.diff(signature, prepend=np.uint64(0))
+    step[first] = signature[first] % width
+    cells = np.stack((step, mark), axis=1).astype("<u4").view(np.uint8)
+    packed = [cells[a:b].T.tobytes() for a, b in zip(first, np.append(first[1:], len(of)))]
+    return pa.RecordBatch.from_arrays([pa.array(of[first].astype(np.int32)), pa.array(packed, pa.binary())], ["range", "packed"])
+
+
+def _unpack(packed: pa.Scalar) -> np.ndarray:
+    """For each signature its place in the range, in the upper half, and the mark of its set."""
+    cells = np.ascontiguousarray(np.frombuffer(packed.as_buffer(), np.uint8).reshape(8, -1).T).view("<u4").astype(np.uint64)
+    return np.cumsum(cells[:, 0]) << np.uint64(MARK_BITS) | cells[:, 1]
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by signature and set: pairs of neighbours, and all holders of large signatures.
+    """From packed signatures sorted by range: pairs of neighbours, and all holders of large signatures.
 
-    Each set meets the next two holders, and all others of at most ``FEW``.
-    Only the last ``FEW`` rows are kept from one batch to the next.
+    One range is held at a time. If that grows long, its holders meet before it
+    is complete, and only ``FEW`` and one of each signature wait for the others.
     """
-    signature, holder = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    old = 0  # rows at the front that belong to the batch before
+    at, held, size, most = None, [], 0, HELD
     for batch in batches:
-        holder = np.append(holder, batch.column(0).to_numpy())
-        signature = np.append(signature, batch.column(1).to_numpy())
-        new = np.ones(len(signature), bool)
-        new[1:] = (signature[1:] != signature[:-1]) | (holder[1:] != holder[:-1])
-        old = int(new[:old].sum())
-        signature, holder = signature[new], holder[new]
-        # A holder is one of many if FEW others stand before it; the first of these are given too then.
-        many = np.zeros(len(signature), bool)
-        many[FEW:] = signature[FEW:] == signature[:-FEW]
-        many[:old] = False
-        late = np.flatnonzero(many)
-        front = late[~many[late - 1]] if len(late) else late
-        rows = np.unique(np.concatenate([late, *[front - k for k in range(1, FEW + 1)]]))
-        pairs = []
-        for apart in range(1, FEW):
-            same = signature[apart:] == signature[:-apart]
-            same[:max(0, old - apart)] = False
-            at = np.flatnonzero(same)
-            if apart > 2:
-                at = at[~many[at + apart]]
-            pairs.append(np.stack((np.minimum(holder[at], holder[at + apart]), np.maximum(holder[at], holder[at + apart]))))
-        pairs = np.unique(np.concatenate(pairs, axis=1), axis=1)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate((np.zeros(pairs.shape[1], np.int64), signature[rows]))),
-             pa.array(np.concatenate((pairs[0], holder[rows]))),
-             pa.array(np.concatenate((pairs[1], np.zeros(len(rows), np.int64)))),
-             pa.array(np.arange(pairs.shape[1] + len(rows)) >= pairs.shape[1])], ["signature", "a", "b", "many"])
-        signature, holder = signature[-FEW - 1:], holder[-FEW - 1:]
-        old = len(signature)
+        for here, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+            if here != at and held:
+                yield _meetings(at, np.unique(np.concatenate(held)))
+                held, size, most = [], 0, HELD
+            at = here
+            held.append(_unpack(packed))
+            size += len(held[-1])
+            if size > most:
+                found = np.unique(np.concatenate(held))
+                yield _meetings(at, found)
+                late = np.zeros(len(found), bool)
+                late[FEW + 1:] = (found[FEW + 1:] ^ found[:-FEW - 1]) >> np.uint64(MARK_BITS) == 0
+                held = [found[~late]]
+                size = len(held[0])
+                most = max(HELD, 2 * size)
+    if held:
+        yield _meetings(at, np.unique(np.concatenate(held)))
+
+
+def _meetings(at: int, found: np.ndarray) -> pa.RecordBatch:
+    """Each set meets the next two holders of a signature, and all others of at most ``FEW``."""
+    signature = (found >> np.uint64(MARK_BITS)).astype(np.int64) + (at << MARK_BITS)
+    holder = (found & np.uint64((1 << MARK_BITS) - 1)).astype(np.int64)
+    first = np.flatnonzero(np.diff(signature, prepend=-1))
+    sizes = np.diff(first, append=len(signature))
+    many = np.repeat(sizes > FEW, sizes)
+    pairs = []
+    for apart in range(1, FEW):
+        near = np.flatnonzero(signature[apart:] == signature[:-apart])
+        if apart > 2:
+            near = near[~many[near]]
+        pairs.append(np.stack((np.minimum(holder[near], holder[near + apart]), np.maximum(holder[near], holder[near + apart]))))
+    pairs = np.unique(np.concatenate(pairs, axis=1), axis=1)
+    rows = np.flatnonzero(many)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.concatenate((np.zeros(pairs.shape[1], np.int64), signature[rows]))),
+         pa.array(np.concatenate((pairs[0], holder[rows]))),
+         pa.array(np.concatenate((pairs[1], np.zeros(len(rows), np.int64)))),
+         pa.array(np.arange(pairs.shape[1] + len(rows)) >= pairs.shape[1])], ["signature", "a", "b", "many"])
 
 
 def _may_be_similar() -> Column:
@@ -179,10 +223,11 @@ def _links(pairs: DataFrame, firsts: DataFrame, texts: DataFrame) -> DataFrame:
     """
     meet = cut_lineage(pairs.select(F.col("b").alias("set"), F.col("a").alias("at"))
                        .union(pairs.select("a", "a")).distinct())
-    keys = firsts.join(bounded_broadcast(meet.select("set").distinct(), MAX_BROADCAST_KEYS), "set", "left_semi")
-    few = texts.join(bounded_broadcast(keys.select("key").distinct(), MAX_BROADCAST_KEYS), "key", "left_semi")
+    send = F.broadcast if meet.count() <= MAX_BROADCAST_KEYS else lambda df: df
+    keys = firsts.join(send(meet.select("set")), "set", "left_semi")
+    few = texts.join(send(keys.select("key")), "key", "left_semi")
     moved = few.select("text").mapInArrow(_packed, "set bigint, size bigint, packed binary") \
-        .join(bounded_broadcast(meet, MAX_BROADCAST_KEYS), "set").select("at", "set", "size", "packed")
+        .join(send(meet), "set").select("at", "set", "size", "packed")
     return cut_lineage(moved.repartition("at").sortWithinPartitions("at", F.col("set") != F.col("at"))
                        .mapInArrow(_compare, "a bigint, b bigint"))
 
@@ -196,9 +241,7 @@ def _across_groups(pairs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _groups(links: DataFrame) -> DataFrame:
     """``set`` and ``label``, one label for all sets that links lead to, for each linked set."""
-    ends = links.select(F.col("a").alias("node"), F.col("a").alias("group_key")) \
-        .union(links.select(F.col("b").alias("node"), F.col("a").alias("group_key")))
-    return connected_groups(ends).withColumnRenamed("node", "set")
+    return linked_groups(links).withColumnRenamed("node", "set")
 
 
 def _across(table: pa.Table) -> pa.Table:
@@ -236,24 +279,26 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     firsts = cut_lineage(described.where("n > 0").groupBy("set").agg(
         F.min("key").alias("key"), F.min("n").alias("n"), *[F.min(s).alias(s) for s in SKETCH]))
 
-    order = ["signature", "set"]
-    met = cut_lineage(_signatures(texts, frequent).repartition("signature").sortWithinPartitions(*order)
+    # a set has fewer signatures than shingles, mostly; a place in a range has 32 bits
+    n_shingles = firsts.agg(F.sum("n")).first()[0] or 0
+    ranges = 1 << max(sets.SIGNATURE_BITS - 32, (n_shingles // IN_RANGE).bit_length())
+    met = cut_lineage(_signatures(texts, frequent, ranges).repartition("range").sortWithinPartitions("range")
                       .mapInArrow(_neighbours, "signature bigint, a bigint, b bigint, many boolean"))
-    pairs = met.where("NOT many").select("a", "b").distinct()
-    close = pairs.withColumnsRenamed({"a": "x", "b": "y"}).join(firsts.alias("a"), F.col("x") == F.col("a.set")) \
-        .join(firsts.alias("b"), F.col("y") == F.col("b.set")).where(_may_be_similar()) \
-        .select(F.col("x").alias("a"), F.col("y").alias("b"))
+    marked = firsts.withColumn("mark", F.shiftrightunsigned("set", 64 - MARK_BITS))
+    shared = marked.groupBy("mark").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low != high")
+    pairs = met.where("NOT many").select(F.col("a").alias("x"), F.col("b").alias("y")).distinct().union(shared.select("mark", "mark"))
+    close = pairs.join(marked.alias("a"), F.col("x") == F.col("a.mark")).join(marked.alias("b"), F.col("y") == F.col("b.mark")) \
+        .where(((F.col("x") != F.col("y")) | (F.col("a.set") < F.col("b.set"))) & _may_be_similar()) \
+        .select(F.least("a.set", "b.set").alias("a"), F.greatest("a.set", "b.set").alias("b"))
     close = cut_lineage(close)
     # each set meets one other first; that connects most groups, and only pairs across groups are left to compare
-    links = _links(close.groupBy("b").agg(F.min("a").alias("a")), firsts, texts)
-    labels = _groups(links)
+    labels = _groups(_links(close.groupBy("b").agg(F.min("a").alias("a")), firsts, texts))
     rest = cut_lineage(_across_groups(close, labels))
     if not rest.isEmpty():
-        links = links.union(_links(rest, firsts, texts))
-        labels = _groups(links)
+        labels = _groups(labels.union(_links(rest, firsts, texts)).toDF("a", "b"))
 
     # what is left: holders of large signatures that aren't connected yet
-    holders = met.where("many").select("signature", F.col("a").alias("set")).distinct().join(firsts, "set") \
+    holders = met.where("many").select("signature", F.col("a").alias("mark")).distinct().join(marked, "mark").drop("mark") \
         .join(labels, "set", "left").withColumn("label", F.coalesce("label", "set"))
     holders = cut_lineage(holders)
     open_ = holders.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size"),
@@ -269,8 +314,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         .groupBy("signature", "low", "high").applyInArrow(_across, "a bigint, b bigint")
     more = cut_lineage(across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     if not more.isEmpty():
-        links = links.union(_links(more, firsts, texts))
-        labels = _groups(links)
+        labels = _groups(labels.union(_links(more, firsts, texts)).toDF("a", "b"))
 
     members = labels.join(firsts.select("set", "key"), "set")
     smallest = bounded_broadcast(members.groupBy("label").agg(F.min("key").alias("group")), MAX_BROADCAST_KEYS)

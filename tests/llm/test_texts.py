@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -215,6 +216,40 @@ def test_counts_in_bounded_memory_keep_what_is_frequent():
     assert all(whole[k] - 2 * whole.total() // 1_000 <= n <= whole[k] for k, n in found.items())
 
 
+def test_signatures_move_in_few_bytes(spark):
+    rng = random.Random(9)
+    texts = [" ".join(str(rng.randrange(10_000)) for _ in range(300)) for _ in range(400)]
+    rows = neardup._signatures(table(spark, texts).coalesce(1), np.zeros(0, np.uint64), 256).collect()
+    data = [np.frombuffer(t.encode(), np.uint8) for t in texts]
+    shingles, first = sets_of = neardup_sets.shingle_sets(np.concatenate(data), np.cumsum([0, *map(len, data)]))
+    found, owner = neardup_sets.signatures(*sets_of, np.zeros(0, np.uint64))
+    marks = neardup_sets.sums_of(neardup.mix(shingles), first) >> np.uint64(32)
+    want = sorted(zip((found >> np.uint64(24)).tolist(), marks[owner].tolist()))
+    got = [(r[0] << 32 | x >> 32, x & 0xFFFFFFFF) for r in rows for x in neardup._unpack(pa.scalar(bytes(r[1]), pa.binary())).tolist()]
+    assert sorted(got) == want
+    assert sum(len(r[1]) for r in rows) == 8 * len(want) and len(rows) <= 256
+
+
+def test_holders_of_a_long_range_meet_before_it_is_complete(monkeypatch):
+    rng = np.random.default_rng(4)
+    place, mark = rng.integers(0, 300, 4_000), rng.integers(0, 1 << 32, 4_000)
+    place[::2] = 7  # one signature with very many holders
+    parts = [neardup._pack([(((5 << 32 | place[k::20]) << 24).astype(np.uint64), mark[k::20].astype(np.uint64))], 256) for k in range(20)]
+
+    def met():
+        rows = [r for b in neardup._neighbours(iter(parts)) for r in b.to_pylist()]
+        return {(r["signature"], r["a"]) for r in rows if r["many"]}, {(r["a"], r["b"]) for r in rows if not r["many"]}
+
+    many, pairs = met()
+    monkeypatch.setattr(neardup, "HELD", 500)
+    assert met()[0] == many and len(many) > 2_000
+    holders = {}
+    for p, m in zip(place.tolist(), mark.tolist()):
+        holders.setdefault(p, set()).add(m)
+    few = {(a, b) for h in holders.values() if len(h) <= neardup.FEW for a in h for b in h if a < b}
+    assert few and few <= pairs and few <= met()[1]
+
+
 def test_pairs_within_a_group_are_not_compared_again(spark):
     pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (3, 4), (5, 6)], "a long, b long")
     labels = spark.createDataFrame([(1, 1), (2, 1), (3, 1)], "set long, label long")

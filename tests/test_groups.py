@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from rowkeeper.operators.graph import circular_groups, closure, connected_groups, levels
+from rowkeeper.operators.graph import circular_groups, closure, connected_groups, levels, linked_groups
 from rowkeeper.plans import definition_jobs
 
 
@@ -61,6 +61,15 @@ def test_linked_accounts_are_not_held_by_the_driver(spark, no_broadcast):
     assert {r.node: r.label for r in connected_groups(links).collect()} == {i: i // 6 * 6 for i in range(40)}
 
 
+def test_long_chains_are_grouped(spark):
+    order = random.Random(5).sample(range(600), 600)
+    pairs = [(a, b) for k, (a, b) in enumerate(zip(order, order[1:])) if k % 200 != 199] + [(700, 700)]
+    want = {x: min(order[k // 200 * 200:k // 200 * 200 + 200]) for k, x in enumerate(order)} | {700: 700}
+    assert {r.node: r.label for r in linked_groups(spark.createDataFrame(pairs, "a long, b long")).collect()} == want
+    keys = spark.createDataFrame([(x, k) for k, pair in enumerate(pairs) for x in pair], "node long, group_key long")
+    assert {r.node: r.label for r in connected_groups(keys).collect()} == want
+
+
 def test_references_are_not_held_by_the_driver(spark, no_broadcast):
     edges = spark.createDataFrame([(0, 1, 2), (0, 2, 1), (0, 2, 3), (0, 3, 4)], "p int, src int, dst int")
     nodes = spark.createDataFrame([(0, i) for i in range(1, 6)], "p int, node int")
