@@ -15,18 +15,20 @@ import hashlib
 import json
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-#: Lower-case words, and chunks between blanks, whose ids a Python worker keeps: up to twice so many.
-CACHE_WORDS = 100_000
+#: Lower-case chunks between blanks whose ids and tokens a Python worker keeps: up to twice so many.
 CACHE_CHUNKS = 250_000
+#: Longer ones aren't kept.
+LONG_KEY = 64
 
 _END = "￿"  # stands for the mark at a word's end; no byte is written so
+_CLOSE = "\n"  # no token is written with it
 _NEVER = 1 << 60
 
 
@@ -130,30 +132,30 @@ def _class(major: str) -> str:
 
 
 class Recent(dict):
-    """What was used lately; of bounded size, and never empty after it was full."""
+    """What ``make`` gave for the texts used lately; of bounded size, and never empty after it was full."""
 
-    def __init__(self, most: int):
+    def __init__(self, most: int, make: Callable[[str], str]):
         super().__init__()
-        self.most, self.older = most, {}
+        self.most, self.make, self.older = most, make, {}
 
-    def __missing__(self, key: str) -> str | None:
+    def __missing__(self, key: str) -> str:
         found = self.older.get(key)
-        if found is not None:
-            self.keep(key, found)
-        return found
-
-    def keep(self, key: str, value: str) -> None:
-        if len(key) < 64:
+        if found is None:
+            found = self.make(key)
+        if len(key) < LONG_KEY:
             if len(self) >= self.most:
                 self.older = dict(self)
                 self.clear()
-            self[key] = value
+            self[key] = found
+        return found
 
 
 class TextEncoder:
     """Encodes and decodes whole texts: normal form, lower case, words, ids.
 
-    What is found for a word is its ids as text, joined by blanks.
+    What is found for a chunk between blanks is its ids and these ids
+    decoded, each joined by blanks and closed by ``_CLOSE``. A word that stands
+    alone between blanks is a chunk, too.
     """
 
     def __init__(self, spec: dict):
@@ -165,47 +167,48 @@ class TextEncoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.shown = {str(i): t for i, t in self.words.shown.items()} | {str(i): t for t, i in self.special.items()}
-        self.chunks, self.controls = re.compile(f"[^{WHITE}]+"), re.compile("[\x1c-\x1f]")
-        self.words_seen, self.chunks_seen = Recent(CACHE_WORDS), Recent(CACHE_CHUNKS)
+        self.chunks = re.compile(f"[^{WHITE}]+")
+        self.forget()
 
     def forget(self) -> None:
         """Let go of all words seen."""
-        self.words_seen, self.chunks_seen = Recent(CACHE_WORDS), Recent(CACHE_CHUNKS)
+        self.seen = Recent(CACHE_CHUNKS, self._chunk)
         self.words.compatible.cache_clear()
 
     def decode(self, ids: list[str]) -> str:
         """Tokens as the vocabulary writes them, joined by blanks."""
         return " ".join(map(self.shown.__getitem__, ids))
 
-    def _word(self, word: str) -> str:
-        letters = byte_letters()
-        found = " ".join(map(str, self.words.encode("".join([letters[b] for b in word.encode()]))))
-        self.words_seen.keep(word, found)
-        return found
+    def _found(self, ids: list[int]) -> str:
+        texts = [*map(str, ids)]
+        return f"{' '.join(texts)}{_CLOSE}{self.decode(texts)}{_CLOSE}"
 
     def _chunk(self, chunk: str) -> str:
-        words = [chunk] if chunk.isalpha() else self.split.findall(chunk)
-        found = " ".join([self.words_seen[w] or self._word(w) for w in words])
-        self.chunks_seen.keep(chunk, found)
-        return found
+        if not chunk.isascii() and _CAPITAL.search(chunk):
+            chunk = chunk.translate(_SMALL)
+        if not chunk.isalpha() and len(words := self.split.findall(chunk)) > 1:
+            parts = "".join(map(self.seen.__getitem__, words)).split(_CLOSE)
+            return f"{' '.join(parts[:-1:2])}{_CLOSE}{' '.join(parts[1::2])}{_CLOSE}"
+        if not (chunk.isascii() and chunk.isalpha()):  # those letters stand for themselves
+            letters = byte_letters()
+            chunk = "".join([letters[b] for b in chunk.encode()])
+        return self._found(self.words.encode(chunk))
 
     def encode(self, text: str) -> tuple[int, str, str]:
         """How many tokens a text has, their ids and the decoded text."""
-        found, seen, one = [], self.chunks_seen, self._chunk
+        found = []
         for k, part in enumerate(self.specials.split(text) if self.specials else [text]):
             if k % 2:
-                found.append(str(self.special[part]))
+                found.append(self._found([self.special[part]]))
             else:
                 # a capital sigma, wherever it stands, becomes the same small letter
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                if not part.isascii() and _CAPITAL.search(part):
-                    part = part.translate(_SMALL)
                 # split() cuts at four control characters that aren't white space here
-                chunks = self.chunks.findall(part) if self.controls.search(part) else part.split()
-                found += [seen[c] or one(c) for c in chunks]
-        joined = " ".join(found)
-        ids = joined.split()
-        return len(ids), joined, self.decode(ids)
+                chunks = self.chunks.findall(part) if any(c in part for c in "\x1c\x1d\x1e\x1f") else part.split()
+                found += map(self.seen.__getitem__, chunks)
+        parts = "".join(found).split(_CLOSE)
+        ids = " ".join(parts[:-1:2])
+        return ids.count(" ") + 1 if ids else 0, ids, " ".join(parts[1::2])
 
 
 @functools.cache

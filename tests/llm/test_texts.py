@@ -52,6 +52,16 @@ def test_every_letter_and_number_splits_as_in_the_library(tokenizer):
     assert not [hex(ord(t[1])) for t, w in zip(texts, wanted) if encoder.encode(t)[1] != " ".join(map(str, w.ids))]
 
 
+def test_words_seen_before_are_neither_encoded_nor_decoded_again(tokenizer):
+    with open(tokenizer, encoding="utf-8") as f:
+        encoder = bpe.TextEncoder(json.load(f))
+    encoder.encode("Naïve words, 7")
+    encoder.words = encoder.shown = None
+    library, text = Tokenizer.from_file(tokenizer), "WORDS,words naïve , 7words"
+    ids = library.encode(text, add_special_tokens=False).ids
+    assert encoder.encode(text) == (len(ids), " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))
+
+
 def test_a_single_token_word_is_its_token(tokenizer):
     with open(tokenizer, encoding="utf-8") as f:
         spec = json.load(f)
