@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowkeeper.session import cut_lineage, smaller_tasks
+
 #: Longer texts are compared by a digest.
 LONG_TEXT = 64
+#: Cells whose values are dealt to one partition, on average.
+CELLS_A_PARTITION = 1_000_000
 
 
 #: A set of columns is tried on one in so many of its values first: most sets that are no key are refuted there.
@@ -84,13 +89,14 @@ def column_references(tables: dict[str, DataFrame], most_orphans: float = 0.05)
     Every value is sent once to where all columns holding it meet, with its
     number of rows in each. Values held by the same columns are added up
     there, so that columns are compared over these few sets of columns, not
-    over their values. Returns ``table_name``, ``column_name``,
+    over their values. The more cells the tables have, the more partitions
+    their values are dealt over, so that a task's memory stays bounded. Returns ``table_name``, ``column_name``,
     ``ref_table``, ``ref_column``, ``filled_rows`` (values that aren't null),
     ``orphan_rows`` (those the other column lacks; at most the share
     ``most_orphans``), ``orphan_share`` and ``ref_is_unique``. Text is
     compared exactly with text, whole numbers by value.
     """
-    names, values = [], []
+    names, values, sizes = [], [], []
     for table, df in tables.items():
         cells = []
         for field in df.schema:
@@ -104,6 +110,7 @@ def column_references(tables: dict[str, DataFrame], most_orphans: float = 0.05)
             cells.append(F.struct(F.lit(len(names)).alias("column"), value.alias("value")))
             names.append((table, field.name))
         if cells:
+            sizes.append(df.agg((F.count(F.lit(1)) * len(cells)).alias("cells")))
             values.append(df.select(F.inline(F.array(*cells))).where("value IS NOT NULL").groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
     spark = next(iter(tables.values())).sparkSession
     cells = spark.createDataFrame([], "column int, value string, n bigint")
@@ -113,7 +120,9 @@ def column_references(tables: dict[str, DataFrame], most_orphans: float = 0.05)
     held = cells.groupBy("value").agg(F.array_sort(F.collect_list(F.struct("column", "n"))).alias("by"))
     sets = held.select(F.col("by.column").alias("columns"), F.inline("by")).groupBy("columns", "column") \
         .agg(F.sum("n").alias("rows"), F.max("n").alias("most"))
-    sets = sets.select("columns", "column", "rows", "most")
+    size = reduce(DataFrame.unionByName, sizes).agg(F.sum("cells")).first()[0] if sizes else 0
+    with smaller_tasks(spark, size // CELLS_A_PARTITION):
+        sets = cut_lineage(sets.select("columns", "column", "rows", "most"))
     per_column = sets.groupBy("column").agg(F.sum("rows").alias("filled_rows"), (F.max("most") == 1).alias("is_unique"))
     shared = sets.select("column", "rows", F.explode("columns").alias("other")).groupBy("column", "other").agg(F.sum("rows").alias("shared"))
     of = F.broadcast(spark.createDataFrame([(i, *n) for i, n in enumerate(names)], "id int, table string, name string"))

@@ -60,6 +60,22 @@ def test_references_of_long_texts_and_empty_columns(spark):
     assert got == {("a", "t", "b", "t"), ("a", "n", "b", "n")}
 
 
+def test_values_of_larger_tables_are_dealt_over_more_partitions(spark, monkeypatch):
+    dealt, keep = [], relations.cut_lineage
+    monkeypatch.setattr(relations, "CELLS_A_PARTITION", 20)
+    monkeypatch.setattr(relations, "cut_lineage", lambda df: dealt.append(df.rdd.getNumPartitions()) or keep(df))
+    own, joins = spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for n in (100, 200):
+            a = spark.range(n).selectExpr("id AS k", "cast(id % 7 AS string) AS t")
+            got = {tuple(r) for r in column_references({"a": a, "b": a.select("k")}).collect()}
+            assert got == {("a", "k", "b", "k", n, 0, 0.0, True), ("b", "k", "a", "k", n, 0, 0.0, True)}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", joins)
+    assert dealt == [15, 30] and spark.conf.get("spark.sql.shuffle.partitions") == own
+
+
 def test_one_look_refutes_many_column_sets(spark):
     rows = [(i, i % 7, i % 5, None if i % 2 else i) for i in range(400)] + [(400 + i, i, 900 + i, 1) for i in range(2)]
     df = spark.createDataFrame(rows, "a int, b int, c int, d int").cache()
