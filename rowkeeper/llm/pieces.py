@@ -6,7 +6,8 @@ own, come apart at the same border. So the longest piece is taken at each
 place; where it doesn't go with the piece before, the next shorter one is
 tried, and where none goes, the piece before is given up. Each beginning of a
 text has one encoding, so a place that failed once is marked and never tried
-again, and the work stays in proportion to the text.
+again, and the work stays in proportion to the text. Words not seen lately take
+these steps together, as numpy arrays; only long ones are cut one at a time.
 """
 
 from __future__ import annotations
@@ -16,19 +17,23 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator
+from itertools import chain, islice
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-#: Words whose ids a Python worker keeps.
-CACHE_WORDS = 500_000
+#: Words whose ids a Python worker keeps, those looked up together, and the letters from which a word counts as long.
+CACHE_WORDS, TOGETHER, LONG = 500_000, 1 << 18, 64
 
 SPACE = "▁"  # how pieces write a blank
 LATIN = "A-Za-z\u00c0-\u024f"
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _NEVER = -float("inf")
+#: A piece of one character has that character's number, longer ones have numbers from here on.
+_LONGER = 0x110000
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -67,20 +72,20 @@ class PieceEncoder:
     def __init__(self, model: bytes):
         self.scores: dict[str, float] = {}
         self.ids: dict[str, int] = {}
-        self.byte_ids, self.shown, first, last = {}, [], 1, 2
+        self.byte_ids, shown, first, last = {}, [], 1, 2
         trainer = normal = {}
         for field, value in _fields(model):
             if field == 1:
                 piece = dict(_fields(value))
                 text, kind = piece[1].decode(), piece.get(3, _NORMAL)
                 if kind == _BYTE:
-                    self.byte_ids[int(text[3:5], 16)] = len(self.shown)
-                    self.shown.append(bytes([int(text[3:5], 16)]))
+                    self.byte_ids[int(text[3:5], 16)] = len(shown)
+                    shown.append(bytes([int(text[3:5], 16)]))
                 elif kind == _NORMAL:
-                    self.ids[text], self.scores[text] = len(self.shown), struct.unpack("<f", piece[2])[0]
-                    self.shown.append(text.replace(SPACE, " ").encode())
+                    self.ids[text], self.scores[text] = len(shown), struct.unpack("<f", piece[2])[0]
+                    shown.append(text.replace(SPACE, " ").encode())
                 elif kind in (_UNKNOWN, _CONTROL):
-                    self.shown.append(b"")
+                    shown.append(b"")
                 else:
                     raise ValueError("pieces defined by the user are not supported")
             elif field == 2:
@@ -91,82 +96,188 @@ class PieceEncoder:
         if trainer.get(3) != 2 or len(self.byte_ids) != 256 or normal.get(2) or not normal.get(3, 1) or normal.get(4, 1) \
                 or not normal.get(5, 1):
             raise ValueError("the model must merge pieces, spell bytes, and leave texts as they are")
+        self.shown = pa.array(shown, pa.binary())
         self.begin, self.end = struct.pack("<I", first), struct.pack("<I", last)
-        self.automaton = ahocorasick.Automaton()
-        whole = {p for p in self.ids if self.merge(p) == [p]}
+        steps = {p: self.joins(p) for p in self.ids if len(p) > 1}
+        whole = [p for p in steps if steps[p][-1][1] == p]
+        number = {p: n for n, p in enumerate(whole, _LONGER)}
+        self.longer, self.steps, self.none = whole, [steps[p] for p in whole], _LONGER + len(whole)
+        # what a piece begins with has a number, too; the next character leads from one beginning to the next
+        begins = {c: ord(c) for p in whole for c in p} | number
         for p in whole:
-            if len(p) > 1:
-                self.automaton.add_word(p, len(p))
-        self.automaton.make_automaton()
+            for k in range(2, len(p)):
+                begins.setdefault(p[:k], self.none + 1 + len(begins))
+        self.next = {begins[p[:-1]] << 32 | ord(p[-1]): n for p, n in begins.items() if len(p) > 1}
+        self.steps_from = np.array(sorted(self.next) + [1 << 62])
+        self.steps_to = np.array([self.next.get(k, 0) for k in self.steps_from.tolist()])
+        self.size = np.ones(self.none + 1, np.int32)
+        self.size[_LONGER:-1] = [*map(len, whole)]
         # the next shorter piece with which a piece begins; one character always stands for itself
-        self.shorter = {p: next((k for k in range(len(p) - 1, 1, -1) if p[:k] in whole), 1) for p in whole}
-        self.fits = functools.lru_cache(1 << 18)(lambda a, b: self.merge(a + b) == [a, b])
+        self.shorter = np.full(self.none + 1, self.none, np.int32)
+        self.shorter[_LONGER:-1] = [next((number[p[:k]] for k in range(len(p) - 1, 1, -1) if p[:k] in number), ord(p[0]))
+                                    for p in whole]
+        self.fits = functools.lru_cache(1 << 18)(self._fits)
+        self.spell = functools.cache(self._spell)
         self.words, self.seen = self._borders(), {}
 
     def _borders(self) -> re.Pattern:
-        """Cuts a text where no piece reaches across: behind Latin letters, before a run of blanks and around controls."""
+        """Cuts a text where no piece reaches across: behind Latin letters, before a run of blanks and around controls.
+
+        Blanks are not written as in pieces yet: words of plain letters take half the memory so.
+        """
         if any(SPACE in p.lstrip(SPACE) or re.search(f"[{LATIN}][^{LATIN}]", p) for p in self.ids):
             return re.compile(".+", re.S)
         used = {c for p in self.ids if len(p) > 1 for c in p}
         alone = "".join([re.escape(chr(c)) for c in range(32) if chr(c) not in used])
-        other = f"[^{LATIN}{SPACE}{alone}]"
-        return re.compile(f"{SPACE}*+{other}*+[{LATIN}]++|{SPACE}*+{other}++|{SPACE}++|.", re.S)
+        other = f"[^{LATIN} {alone}]"
+        return re.compile(f" *+{other}*+[{LATIN}]++| *+{other}++| ++|.", re.S)
+
+    def joins(self, text: str) -> list[tuple[float, str, str]]:
+        """What joining the best pair, the first of equal ones, again and again makes of a short text.
 
-    def merge(self, text: str) -> list[str]:
-        """The pieces of a short text, by joining the best pair, the first of equal ones, again and again."""
-        parts, score = list(text), self.scores.get
-        while len(parts) > 1:
+        For each join its score, and the first and last piece before it; the last row has those that stay.
+        """
+        parts, score, steps = list(text), self.scores.get, []
+        while True:
             found = [score(a + b, _NEVER) for a, b in zip(parts, parts[1:])]
-            best = max(found)
+            best = max(found, default=_NEVER)
+            steps.append((best, parts[0], parts[-1]))
             if best == _NEVER:
-                break
+                return steps
             at = found.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
 
-    def split(self, word: str) -> list[str]:
+    def _text(self, piece: int) -> str:
+        return chr(piece) if piece < _LONGER else self.longer[piece - _LONGER]
+
+    def _steps(self, piece: int) -> list[tuple[float, str, str]]:
+        return self.joins(chr(piece)) if piece < _LONGER else self.steps[piece - _LONGER]
+
+    def _fits(self, pair: int) -> bool:
+        """Whether two neighbours, the first in the upper half of ``pair``, come apart at the same border.
+
+        Both grow as they do alone, the better join first, unless one across the border comes before.
+        """
+        if pair >> 32 == self.none:
+            return True
+        left, right = iter(self._steps(pair >> 32)), iter(self._steps(pair & 0xFFFFFFFF))
+        (a, _, last), (b, first, _) = next(left), next(right)
+        while True:
+            across = self.scores.get(last + first, _NEVER)
+            if across > a and across >= b:
+                return False
+            if a == b == _NEVER:
+                return True
+            if a >= b:
+                a, _, last = next(left)
+            else:
+                b, first, _ = next(right)
+
+    def _spell(self, piece: int) -> bytes:
+        """The id of a piece, or those of its bytes."""
+        text = self._text(piece)
+        ids = [self.ids[text]] if text in self.ids else [self.byte_ids[b] for b in text.encode()]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def split(self, word: str) -> list[int]:
         """The pieces of a text of any length, by backtracking."""
-        n, fits, shorter = len(word), self.fits, self.shorter
-        longest = [1] * n
-        for end, size in self.automaton.iter(word):
-            if size > longest[end - size + 1]:
-                longest[end - size + 1] = size
-        failed, out, at, size = bytearray(n // 8 + 1), [], 0, longest[0]
+        word = word.replace(" ", SPACE)
+        n, fits, size, shorter = len(word), self.fits, memoryview(self.size), memoryview(self.shorter)
+        step, letters = self.next.get, [*map(ord, word)]
+
+        def longest(at: int) -> int:
+            piece = found = letters[at]
+            while found is not None:
+                if found < self.none:
+                    piece = found
+                at += 1
+                found = step(found << 32 | letters[at]) if at < n else None
+            return piece
+
+        failed, out, at, piece = bytearray(n + 1), [], 0, longest(0)
         while at < n:
-            piece, end = word[at:at + size], at + size
-            if not failed[end >> 3] >> (end & 7) & 1 and (not out or fits(out[-1], piece)):
+            end = at + size[piece]
+            if not failed[end] and (not out or fits(out[-1] << 32 | piece)):
                 out.append(piece)
-                at, size = end, longest[end] if end < n else 0
+                at, piece = end, longest(end) if end < n else 0
                 continue
-            while size == 1:  # nothing shorter is left here: give up the piece before
-                failed[at >> 3] |= 1 << (at & 7)
-                size = len(out[-1])
-                at -= size
-                piece = out.pop()
-            size = shorter[piece]
+            piece = shorter[piece]
+            while piece == self.none:  # nothing shorter is left here: give up the piece before
+                failed[at] = 1
+                gone = out.pop()
+                at, piece = at - size[gone], shorter[gone]
         return out
 
-    def _word(self, word: str) -> bytes:
-        ids = []
-        for piece in self.split(word):
-            i = self.ids.get(piece)
-            ids += [i] if i is not None else [self.byte_ids[b] for b in piece.encode()]
-        found = struct.pack(f"<{len(ids)}I", *ids)
-        if len(word) < 64:
-            if len(self.seen) >= CACHE_WORDS:
-                self.seen.clear()
-            self.seen[word] = found
-        return found
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text with those of its begin and end, as little-endian 32-bit integers."""
-        words = self.words.findall(SPACE + text.replace(" ", SPACE)) if text else []
-        seen, one = self.seen, self._word
-        return b"".join([self.begin, *[seen.get(w) or one(w) for w in words], self.end])
+    def _longest(self, letters: np.ndarray, at: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """The longest piece that begins at each place and ends before its stop."""
+        found = letters[at]
+        piece, row, end = found.copy(), np.arange(len(at)), at + 1
+        while len(row):
+            more = end < stop[row]
+            row, end, found = row[more], end[more], found[more]
+            step = found << 32 | letters[end]
+            to = np.searchsorted(self.steps_from, step)
+            more = self.steps_from[to] == step
+            row, end, found = row[more], end[more] + 1, self.steps_to[to[more]]
+            whole = found < self.none
+            piece[row[whole]] = found[whole]
+        return piece
+
+    def split_all(self, words: list[str]) -> Iterator[list[int]]:
+        """The pieces of each of many short words, as ``split`` finds them, one step in all words at a time."""
+        text, sizes = "".join(words).replace(" ", SPACE), np.fromiter(map(len, words), np.int64, len(words))
+        letters = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
+        stops = np.cumsum(sizes)
+        at, stop = stops - sizes, stops
+        piece = self._longest(letters, at, stop)
+        failed = np.zeros(len(text) + 1, bool)
+        taken, left = np.full((2, len(text)), self.none)  # the pieces that begin and end at each place
+        while len(at):
+            end = at + self.size[piece]
+            good = np.fromiter(map(self.fits, (left[at] << 32 | piece).tolist()), bool, len(at)) & ~failed[end]
+            taken[at[good]] = piece[good]
+            on = good & (end < stop)
+            left[end[on]] = piece[on]
+            todo = on | ~good
+            at, stop, on, piece = np.where(on, end, at)[todo], stop[todo], on[todo], piece[todo]
+            piece = self.shorter[piece]
+            piece[on] = self._longest(letters, at[on], stop[on])
+            while len(stuck := np.flatnonzero(piece == self.none)):
+                here = at[stuck]
+                failed[here] = True
+                gone = left[here]
+                at[stuck] = here = here - self.size[gone]
+                taken[here], piece[stuck] = self.none, self.shorter[gone]
+        used = taken != self.none
+        found, upto = taken[used].tolist(), np.cumsum(used)[stops - 1].tolist()
+        return (found[a:b] for a, b in zip([0, *upto], upto))
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        """The ids of each word."""
+        seen, spell = self.seen, self.spell
+        if len(seen) >= CACHE_WORDS:
+            seen.clear()
+        ids = [*map(seen.get, words)]
+        missing = [i for i, found in enumerate(ids) if found is None]
+        new = [*{words[i] for i in missing if len(words[i]) < LONG}]
+        if new:
+            seen.update(zip(new, [b"".join(map(spell, found)) for found in self.split_all(new)]))
+        for i in missing:
+            ids[i] = seen.get(words[i]) or b"".join(map(spell, self.split(words[i])))
+        return ids
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text with those of its begin and end, as little-endian 32-bit integers."""
+        words = [self.words.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
+        every = [*chain.from_iterable(words)]
+        ids = chain.from_iterable(self._look_up(every[i:i + TOGETHER]) for i in range(0, len(every), TOGETHER))
+        for own in words:
+            yield b"".join([self.begin, *islice(ids, len(own)), self.end])
 
     def decode(self, ids: bytes) -> bytes:
         """The text, in UTF-8, of ids that ``encode`` gave."""
-        text = b"".join(map(self.shown.__getitem__, memoryview(ids).cast("I")))
+        shown = self.shown.take(pa.array(np.frombuffer(ids, "<u4")))
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(shown)], shown), b"")[0].as_py()
         return text.removeprefix(b" ")
 
 
@@ -199,8 +310,7 @@ def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str =
         encoder = _encoder(name)
         for batch in batches:
             rows = []
-            for value in batch.column(1):
-                ids = encoder.encode(value.as_py() or "")
+            for ids in encoder.encode([text or "" for text in batch.column(1).to_pylist()]):
                 shown = encoder.decode(ids)
                 row = len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(shown).hexdigest()
                 rows.append((*row, memoryview(ids).cast("I").tolist(), shown.decode()) if with_text else row)

@@ -30,6 +30,21 @@ def test_pieces_equal_the_library(spark, model):
         assert (row["ids"], row["n_tokens"], row["decoded"]) == (ids, len(ids), library.decode(ids))
 
 
+def test_new_words_are_looked_up_together(model, monkeypatch):
+    with open(model, "rb") as f:
+        encoder = PieceEncoder(f.read())
+    alone = []
+    split = encoder.split
+    monkeypatch.setattr(encoder, "split", lambda word: alone.append(word) or split(word))
+    rng = random.Random(6)
+    texts = [" ".join("".join(rng.choices("abcdeinrst", k=rng.randint(1, 30))) for _ in range(50)) for _ in range(100)]
+    texts += ["", "x" * 100]
+    library = SentencePieceProcessor(model_file=model)
+    got = [memoryview(ids).cast("I").tolist() for ids in encoder.encode(texts)]
+    assert got == library.encode(texts, add_bos=True, add_eos=True)
+    assert alone == [" " + "x" * 100]
+
+
 def test_other_kinds_of_models_are_refused(model):
     with open(model, "rb") as f:
         data = f.read()
