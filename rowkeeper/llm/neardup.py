@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowkeeper.llm import neardup_sets as sets
-from rowkeeper.llm.texts import mix, text_slices
+from rowkeeper.llm.texts import mix, slices, sorted_order, text_slices
 from rowkeeper.operators.graph import linked_groups
 from rowkeeper.session import bounded_broadcast, cut_lineage
 
@@ -115,7 +115,7 @@ def _pack(found: list[tuple[np.ndarray, np.ndarray]], ranges: int) -> pa.RecordB
     """
     signature, mark = map(np.concatenate, zip(*found))
     signature = signature >> np.uint64(64 - sets.SIGNATURE_BITS)
-    order = np.argsort(signature)
+    order = sorted_order(signature, sets.SIGNATURE_BITS)
     signature, mark = signature[order], mark[order]
     width = np.uint64((1 << sets.SIGNATURE_BITS) // ranges)
     of = signature // width
@@ -163,7 +163,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _meetings(at: int, found: np.ndarray) -> pa.RecordBatch:
     """Each set meets the next two holders of a signature, and all others of at most ``FEW``."""
     signature = (found >> np.uint64(MARK_BITS)).astype(np.int64) + (at << MARK_BITS)
-    holder = (found & np.uint64((1 << MARK_BITS) - 1)).astype(np.int64)
+    low = np.uint64((1 << MARK_BITS) - 1)
+    holder = found & low
     first = np.flatnonzero(np.diff(signature, prepend=-1))
     sizes = np.diff(first, append=len(signature))
     many = np.repeat(sizes > FEW, sizes)
@@ -172,14 +173,15 @@ def _meetings(at: int, found: np.ndarray) -> pa.RecordBatch:
         near = np.flatnonzero(signature[apart:] == signature[:-apart])
         if apart > 2:
             near = near[~many[near]]
-        pairs.append(np.stack((np.minimum(holder[near], holder[near + apart]), np.maximum(holder[near], holder[near + apart]))))
-    pairs = np.unique(np.concatenate(pairs, axis=1), axis=1)
+        one, other = holder[near], holder[near + apart]
+        pairs.append(np.minimum(one, other) << np.uint64(MARK_BITS) | np.maximum(one, other))
+    pairs = np.unique(np.concatenate(pairs))
     rows = np.flatnonzero(many)
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate((np.zeros(pairs.shape[1], np.int64), signature[rows]))),
-         pa.array(np.concatenate((pairs[0], holder[rows]))),
-         pa.array(np.concatenate((pairs[1], np.zeros(len(rows), np.int64)))),
-         pa.array(np.arange(pairs.shape[1] + len(rows)) >= pairs.shape[1])], ["signature", "a", "b", "many"])
+        [pa.array(np.concatenate((np.zeros(len(pairs), np.int64), signature[rows]))),
+         _signed(np.concatenate((pairs >> np.uint64(MARK_BITS), holder[rows]))),
+         _signed(np.concatenate((pairs & low, np.zeros(len(rows), np.uint64)))),
+         pa.array(np.arange(len(pairs) + len(rows)) >= len(pairs))], ["signature", "a", "b", "many"])
 
 
 def _may_be_similar() -> Column:
@@ -202,15 +204,19 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     at, own = None, np.zeros(0, np.uint64)
     for batch in batches:
         keep = []
-        for here, own_set, size, packed in zip(*[batch.column(k) for k in range(4)]):
-            text = np.frombuffer(pa.decompress(packed.as_py(), size.as_py(), "zstd", asbytes=True), np.uint8)
-            found = sets.shingle_sets(text, np.array([0, len(text)]))[0]
-            if here.equals(own_set):
-                at, own = here, found
-                keep.append(False)
-            else:
-                common = len(np.intersect1d(own, found, assume_unique=True)) if here.equals(at) else 0
-                keep.append(100 * common >= sets.SIMILAR * (len(own) + len(found) - common))
+        ats, own_sets, sizes, packed = [batch.column(k).to_pylist() for k in range(4)]
+        offsets = np.cumsum([0, *sizes])
+        for row, upto in slices(offsets):
+            texts = [pa.decompress(packed[i], sizes[i], "zstd", asbytes=True) for i in range(row, upto)]
+            shingles, first = sets.shingle_sets(np.frombuffer(b"".join(texts), np.uint8), offsets[row:upto + 1] - offsets[row])
+            for here, own_set, a, b in zip(ats[row:upto], own_sets[row:upto], first[:-1].tolist(), first[1:].tolist()):
+                found = shingles[a:b]
+                if here == own_set:
+                    at, own = here, found.copy()
+                    keep.append(False)
+                else:
+                    common = len(np.intersect1d(own, found, assume_unique=True)) if here == at else 0
+                    keep.append(100 * common >= sets.SIMILAR * (len(own) + len(found) - common))
         yield batch.filter(pa.array(keep, pa.bool_())).select([0, 1]).rename_columns(["a", "b"])
 
 

@@ -13,7 +13,7 @@ import math
 
 import numpy as np
 
-from rowkeeper.llm.texts import find_words, hash_spans, hash_windows, mix
+from rowkeeper.llm.texts import find_words, hash_spans, hash_windows, mix, sorted_order
 
 SHINGLE_WORDS = 5
 SIMILAR = 80
@@ -51,8 +51,13 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
             found.append(mix(whole))
             of.append(short)
     shingles, text = np.concatenate(found), np.concatenate(of)
-    order = np.lexsort((shingles, text))
-    shingles, text = shingles[order], text[order]
+    if len(found) > 1:
+        order = np.argsort(text, kind="stable")
+        shingles, text = shingles[order], text[order]
+    # many short stretches sort faster than all at once
+    first = np.searchsorted(text, np.arange(len(sizes) + 1)).tolist()
+    for a, b in zip(first, first[1:]):
+        shingles[a:b].sort()
     new = np.ones(len(shingles), bool)
     new[1:] = (shingles[1:] != shingles[:-1]) | (text[1:] != text[:-1])
     shingles, text = shingles[new], text[new]
@@ -112,7 +117,7 @@ def signatures(shingles: np.ndarray, first: np.ndarray, frequent: np.ndarray) ->
             salt = mix(np.array([deal * 1000 + 1], np.uint64))
             place = (mix(values ^ salt) >> np.uint64(33)).astype(np.int64) % segments[of]
             spot = base[of] + place
-            order = np.argsort(spot, kind="stable")
+            order = sorted_order(spot, int(base[-1]).bit_length())
             spot = spot[order]
             starts = np.flatnonzero(np.concatenate(([True], spot[1:] != spot[:-1]))) if len(spot) else spot
             content = sums_of(mix(values[order] + salt), np.append(starts, len(spot)))

@@ -55,6 +55,28 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def sorted_order(values: np.ndarray, bits: int) -> np.ndarray:
+    """The order that sorts integers below ``2 ** bits``, equal ones as they come.
+
+    Values are sorted with their places in the lower bits, if these fit: that is much faster than ``argsort``.
+    """
+    place = len(values).bit_length()
+    if bits + place > 64:
+        return np.argsort(values, kind="stable")
+    keys = values.astype(np.uint64) << np.uint64(place) | np.arange(len(values), dtype=np.uint64)
+    keys.sort()
+    return (keys & np.uint64((1 << place) - 1)).astype(np.int64)
+
+
+def slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First and last row, exclusive, of slices of at most ``SLICE_BYTES`` or one longer text."""
+    row = 0
+    while row < len(offsets) - 1:
+        upto = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
+        yield row, upto
+        row = upto
+
+
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The first row, the UTF-8 bytes and the text offsets of slices of a text column.
 
@@ -65,11 +87,8 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     _, ends, data = texts.buffers()
     offsets = np.frombuffer(ends, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
-    row = 0
-    while row < len(texts):
-        upto = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
+    for row, upto in slices(offsets):
         yield row, data[offsets[row]:offsets[upto]], offsets[row:upto + 1] - offsets[row]
-        row = upto
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:

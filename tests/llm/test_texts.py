@@ -260,6 +260,18 @@ def test_holders_of_a_long_range_meet_before_it_is_complete(monkeypatch):
     assert few and few <= pairs and few <= met()[1]
 
 
+def test_texts_of_a_batch_are_compared_together(monkeypatch):
+    words = [f"w{i}" for i in range(104)]
+    texts = {0: words, 1: [*words[:-5], "x"], 2: words[:50], 10: words[::-1], 11: ["y", *words[::-1]]}
+    rows = [(at, k, " ".join(texts[k]).encode()) for at, k in [(0, 0), (0, 1), (0, 2), (10, 10), (10, 11), (12, 2)]]
+    columns = zip(*[(at, k, len(t), pa.compress(t, "zstd", asbytes=True)) for at, k, t in rows])
+    calls, one = [], neardup_sets.shingle_sets
+    monkeypatch.setattr(neardup_sets, "shingle_sets", lambda *args: calls.append(1) or one(*args))
+    batch = pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["at", "set", "size", "packed"])
+    assert [tuple(r.values()) for b in neardup._compare(iter([batch])) for r in b.to_pylist()] == [(0, 1), (10, 11)]
+    assert len(calls) == 1
+
+
 def test_pairs_within_a_group_are_not_compared_again(spark):
     pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (3, 4), (5, 6)], "a long, b long")
     labels = spark.createDataFrame([(1, 1), (2, 1), (3, 1)], "set long, label long")
