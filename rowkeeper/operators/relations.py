Minimal keys: rule out column sets together before reading whole tables

Symptom: minimal_keys read its five tables about 22 times over, once or more for every column set it tried.
Evidence: over 0.008 GB it read 4,780,008 rows in 128 scan stages (278 stages in all) and shuffled 45 MB; most readings tried sets of all columns but one, which found nothing.
Fix: column sets are now ruled out together, on the first rows and then on a part of the values of all rows; only the smallest sets that are left are tried on the whole table, and nulls and rows are counted in one reading.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1516 -> 902 s, shuffle 6.68 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 14.76 -> 5.98 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 6982 -> 4640 s, shuffle 48.62 -> 28.99 GB, spill 0.00 -> 0.00 GB, read 112.71 -> 56.59 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1559 -> 922 s, shuffle 6.61 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 14.69 -> 5.76 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,10 +16,10 @@ LONG_TEXT = 64
 CELLS_A_PARTITION = 1_000_000
 
 
-#: A set of columns is tried on one in so many of its values first: most sets that are no key are refuted there.
-SLICES = 64
-#: Values held by different rows that are looked at to refute a set of columns.
-REFUTING = 200
+#: Sets of columns are tried on so many rows first, then on one in so many of their values: most that are no key are refuted there.
+FEW, SLICES = 3_000, 64
+#: Values held by different rows, and pairs of such rows, that are looked at to refute sets of columns.
+REFUTING, PAIRS = 200, 10_000
 
 
 def _digest(df: DataFrame, columns: list[str]) -> Column:
@@ -29,6 +28,26 @@ def _digest(df: DataFrame, columns: list[str]) -> Column:
     return F.xxhash64(*plain, *[F.col(c).isNull() for c in columns if df.schema[c].nullable])
 
 
+def _agreed(groups: GroupedData, every: list[str]) -> list[set[str]]:
+    """Sets of columns in which two different rows of a group agree."""
+    row = F.struct(*every)
+    same = F.array_compact(F.array(*[F.when(F.col(f"_low.`{c}`").eqNullSafe(F.col(f"_high.`{c}`")), F.lit(c)) for c in every]))
+    pairs = groups.agg(F.min(row).alias("_low"), F.max(row).alias("_high")).where("NOT _low <=> _high")
+    return [set(a) for a in {frozenset(r[0]) for r in pairs.select(same).limit(PAIRS).collect()}]
+
+
+def _quick_agreements(df: DataFrame, column_sets: list[frozenset[str]], every: list[str], slices: int) -> list[set[str]]:
+    """Sets of columns in which two different rows agree, found in one reading for all ``column_sets``.
+
+    Only one in ``slices`` of the values of each set is looked at, so none
+    found doesn't mean that there are none.
+    """
+    values = [F.struct(F.lit(i).alias("_set"), _digest(df, sorted(c)).alias("_value")) for i, c in enumerate(column_sets)]
+    rows = df.select(*every, F.inline(F.array(*values))).where(F.pmod("_value", F.lit(slices)) == 0)
+    # rows of one hash may still differ in the set
+    return [a for a in _agreed(rows.groupBy("_set", "_value"), every) if any(c <= a for c in column_sets)]
+
+
 def _agreements(df: DataFrame, columns: list[str], every: list[str]) -> list[set[str]]:
     """Empty if ``columns`` tell all different rows apart, else sets of columns in which two different rows agree.
 
@@ -36,51 +55,54 @@ def _agreements(df: DataFrame, columns: list[str], every: list[str]) -> list[set
     different rows seem to hold are then compared themselves.
     """
     hashed = df.select(_digest(df, columns).alias("_value"), _digest(df, every).alias("_row"))
-    row = F.struct(*every)
-    same = F.array_compact(F.array(*[F.when(F.col(f"_low.`{c}`").eqNullSafe(F.col(f"_high.`{c}`")), F.lit(c)) for c in every]))
+    held = hashed.groupBy("_value").agg(F.min("_row").alias("_low"), F.max("_row").alias("_high")).where("_low != _high")
+    values = [r[0] for r in held.select("_value").limit(REFUTING).collect()]
+    if not values:
+        return []
+    # different values with one hash: too rare to be worth more than comparing all rows
+    return _agreed(df.where(_digest(df, columns).isin(values)).groupBy(*columns), every) or _agreed(df.groupBy(*columns), every)
 
-    def compared(some: DataFrame) -> list[set[str]]:
-        pairs = some.groupBy(*columns).agg(F.min(row).alias("_low"), F.max(row).alias("_high")).where("NOT _low <=> _high")
-        return [set(r[0]) for r in pairs.select(same.alias("same")).distinct().limit(REFUTING).collect()]
 
-    for part in (hashed.where(F.pmod("_value", F.lit(SLICES)) == 0), hashed):
-        held = part.groupBy("_value").agg(F.min("_row").alias("_low"), F.max("_row").alias("_high")).where("_low != _high")
-        values = [r[0] for r in held.select("_value").limit(REFUTING).collect()]
-        if values and (found := compared(df.where(_digest(df, columns).isin(values)))):
-            return found
-    # different values with one hash: too rare to be worth more than comparing all rows
-    return compared(df) if values else []
+def _unrefuted(column_sets: list[frozenset[str]], agreements: list[set[str]], full: list[str]) -> list[frozenset[str]]:
+    """The smallest sets that hold one of ``column_sets`` and don't lie within any of ``agreements``."""
+    for same in agreements:
+        kept = [c for c in column_sets if not c <= same]
+        larger = {c | {x} for c in column_sets if c <= same for x in full if x not in same}
+        column_sets = kept + [c for c in larger if not any(k <= c for k in kept)]
+    return column_sets
 
 
 def minimal_keys(df: DataFrame) -> list[list[str]]:
     """Every smallest set of columns without nulls that tells all different rows of ``df`` apart.
 
-    Sets are looked at by size, and those that hold a key already found are
-    left out. A set that is no key is refuted by two rows that agree in it;
-    all sets within the columns in which these two agree are then refuted
-    too, without reading the table again. If even all columns together are no key, the table
-    has none. A table of one different row is told apart by any
-    column. Map columns are left out.
+    A set that is no key is refuted by two different rows that agree in it,
+    and so are all sets within the columns in which these two agree. The
+    smallest sets not refuted yet are tried together, first on a few rows,
+    then on a part of the values of all rows. Only sets that pass are tried
+    one by one on the whole table. A table of one different row is told apart
+    by any column. Map columns are left out.
     """
     columns = [c for c in df.columns if not isinstance(df.schema[c].dataType, T.MapType)]
-    if not columns or df.isEmpty():
+    if not columns:
         return []
-    nulls = df.select([F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first()
-    full = [c for c in columns if not nulls[c]]
-    if not full or _agreements(df, full, columns):
+    rows, *nulls = df.select(F.count(F.lit(1)), *[F.count_if(F.col(c).isNull()) for c in columns]).first()
+    if not rows:
         return []
-    keys: list[set[str]] = []
-    # sets of all columns but one refute the most
-    refuted = [a for c in full if len(full) > 1 for a in _agreements(df, [x for x in full if x != c], full)]
-    for size in range(1, len(full) + 1):
-        for columns in combinations(full, size):
-            if any(k <= set(columns) for k in keys) or any(set(columns) <= a for a in refuted):
-                continue
-            agreements = _agreements(df, list(columns), full)
-            refuted += agreements
-            if not agreements:
-                keys.append(set(columns))
-    return [[c for c in full if c in k] for k in keys]
+    full = [c for c, n in zip(columns, nulls) if not n]
+    left = [frozenset([c]) for c in full]
+    few = cut_lineage(df.select(*columns).limit(FEW))
+    while left and (found := _quick_agreements(few, left, columns, 1)):
+        left = _unrefuted(left, found, full)
+    keys: list[frozenset[str]] = []
+    passed: list[frozenset[str]] = []
+    while untried := [c for c in left if c not in keys]:
+        new = [c for c in untried if c not in passed]
+        found = _quick_agreements(df, new, columns, SLICES) if new else _agreements(df, sorted(untried[0]), columns)
+        if not found:
+            passed += new
+            keys += [] if new else untried[:1]
+        left = _unrefuted(left, found, full)
+    return sorted(([c for c in full if c in k] for k in keys), key=lambda k: (len(k), [full.index(c) for c in k]))
 
 
 def column_references(tables: dict[str, DataFrame], most_orphans: float = 0.05) -> DataFrame:

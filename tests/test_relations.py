@@ -85,3 +85,22 @@ def test_one_look_refutes_many_column_sets(spark):
     # rows that differ only in where their null is are different
     nulls = spark.createDataFrame([(1, None, 5), (1, 5, None)], "a int, b int, c int")
     assert relations._agreements(nulls, ["a"], ["a", "b", "c"]) == [{"a"}]
+
+
+def test_only_keys_are_tried_on_the_whole_table(spark, monkeypatch):
+    tried, try_one = [], relations._agreements
+    monkeypatch.setattr(relations, "_agreements", lambda df, columns, every: tried.append(sorted(columns)) or try_one(df, columns, every))
+    rows = [(i, i // 10, i % 10, i % 3, None if i % 4 else "x") for i in range(300)]
+    df = spark.createDataFrame(rows + rows[:50], "a int, b int, c int, d int, e string")
+    assert minimal_keys(df) == [["a"], ["b", "c"]] == sorted(tried)
+    # two rows that differ only in a column with nulls: there is no key
+    assert minimal_keys(spark.createDataFrame([(1, 2, None), (1, 2, "x"), (2, 2, "x")], "a int, b int, c string")) == []
+    assert len(tried) == 2
+
+
+def test_rare_agreements_are_found_beyond_the_first_rows(spark, monkeypatch):
+    monkeypatch.setattr(relations, "FEW", 20)
+    for pairs in (1, 200):  # too few for a part of the values, and enough
+        rows = [(i, i, i % 2) for i in range(1000)] + [(i, i + 5000, 1 - i % 2) for i in range(pairs)]
+        df = spark.createDataFrame(rows, "a int, b int, c int").repartition(3, "b")
+        assert minimal_keys(df) == [["b"], ["a", "c"]]
