Logged events: move each delivery once when the earliest is chosen

Symptom: peak_open_sessions and the other jobs over logged events shuffled every column of the access log twice.
Evidence: the earliest delivery was chosen with min_by, whose result and order each held the whole row; over 0.005 GB peak_open_sessions shuffled 68.6 MB.
Fix: the least delivery itself is taken with min, as the order already holds all columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1208 -> 532 s, shuffle 6.56 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.36 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 503 -> 403 MB; at 6 GB of input CPU 5181 -> 1851 s, shuffle 39.20 -> 10.44 GB, spill 0.04 -> 0.00 GB, read 4.35 -> 2.18 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 872 -> 671 MB; with hot keys, at 1 GB of input CPU 1089 -> 491 s, shuffle 6.47 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.36 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 503 -> 403 MB.

@@ -21,13 +21,14 @@ def logged_events(accesses: DataFrame, id_col: str = "event_id", ts_col: str = "
                   received_col: str = "received_at", delay_us: int = MICROS_PER_DAY) -> DataFrame:
     """Each event once, with its earliest delivery that was not late.
 
-    Late deliveries are left out first; the earliest of the rest is chosen
-    with ``min_by``, which aggregates partially before the shuffle.
+    Late deliveries are left out first. The least of the rest, ordered by
+    arrival and then by the other columns, is chosen with ``min``, which
+    aggregates partially before the shuffle and moves each row once.
     """
     ok = accesses.filter(~is_late(F.col(received_col), F.col(ts_col), delay_us))
     others = [c for c in accesses.columns if c != id_col]
-    rank = F.struct(F.col(received_col), *[F.col(c) for c in others if c != received_col])
-    picked = ok.groupBy(id_col).agg(F.min_by(F.struct(*[F.col(c) for c in others]), rank).alias("_r"))
+    delivery = F.struct(F.col(received_col), *[F.col(c) for c in others if c != received_col])
+    picked = ok.groupBy(id_col).agg(F.min(delivery).alias("_r"))
     return picked.select(id_col, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
