Daily peaks: sweep visits in slices of time, and order only the slices

Symptom: peak_open_sessions shuffled far more than it read, and read the access log twice.
Evidence: over 0.005 GB it wrote 63.1 MB of shuffle for 309,046 rows read; arrivals and departures were ordered over all tasks twice, each time dealt by range and then again for the totals.
Fix: visits are dealt once by place and slice of time, where both sweeps run; only one row for each slice and day is then ordered over all tasks, to carry on who is already there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1208 -> 532 s, shuffle 6.56 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.36 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 503 -> 403 MB; at 6 GB of input CPU 5181 -> 1851 s, shuffle 39.20 -> 10.44 GB, spill 0.04 -> 0.00 GB, read 4.35 -> 2.18 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 872 -> 671 MB; with hot keys, at 1 GB of input CPU 1089 -> 491 s, shuffle 6.47 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.36 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 503 -> 403 MB.

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowkeeper.operators.running import running_totals, spread_rows
+from rowkeeper.session import cut_lineage
+
+#: Events are swept in slices of time as long as so many stays.
+SLICE = 8
 
 
 def daily_peaks(events: DataFrame, place: str, who: str, at: str, stay: str = "30 minutes") -> DataFrame:
@@ -17,24 +21,40 @@ def daily_peaks(events: DataFrame, place: str, who: str, at: str, stay: str = "3
     too. Events with a null ``who`` or ``at`` are left out. Returns
     ``place``, ``day``, ``peak`` and ``peak_at``.
 
-    Arrivals and departures are swept in order of time, first those of each
-    one at a place, then those of each place. Both sweeps are spread over
-    many tasks, so neither a busy place nor a busy visitor is handled in one.
+    Each place is swept in slices of time, so that neither a busy place nor a
+    busy visitor is handled in one task. The events are moved once for that.
+    Then only one row for each slice goes on, to which those present before
+    are added.
     """
-    visits = events.where(F.col(who).isNotNull() & F.col(at).isNotNull()).select(place, who, F.col(at).alias("_from")).distinct()
-    until = F.col("_from") + F.expr(f"INTERVAL {stay}")
-    steps = visits.select(place, who, F.inline(F.array(
-        F.struct(F.col("_from").alias("_time"), F.lit(0).alias("_leaves")), F.struct(until.alias("_time"), F.lit(1).alias("_leaves")))))
-    keys, order = [place, who], ["_time", "_leaves"]
-    change = F.lit(1) - 2 * F.col("_leaves")
-    steps = running_totals(spread_rows(steps, keys, order), keys, order, {"_open": ("sum", change)})
-    # someone comes with the first event that is open, and goes with the last
-    moves = steps.where(F.col("_open") == F.lit(1) - F.col("_leaves")).select(place, "_time", change.alias("_move"))
+    stays = F.expr(f"INTERVAL {stay}")
+    until = F.col("_from") + stays
+    length = F.unix_micros(F.timestamp_micros(F.lit(0)) + stays) * SLICE
+
+    def slice_of(time: Column) -> Column:
+        return F.unix_micros(time) - F.pmod(F.unix_micros(time), length)
+
+    # an event also goes to the slice in which its stay ends, so that each slice has all events that overlap in it
+    visits = events.where(F.col(who).isNotNull() & F.col(at).isNotNull()).select(place, who, F.col(at).alias("_from")) \
+        .withColumn("_slice", F.explode(F.array_distinct(F.array(slice_of(F.col("_from")), slice_of(until))))) \
+        .repartition(place, "_slice")
+    own = Window.partitionBy(place, "_slice", who).orderBy("_from")
+    visits = visits.select("*", F.lag(until).over(own).alias("_before"), F.lead("_from").over(own).alias("_next"))
+    # someone comes with an event that no stay before reaches, and goes if no event follows until its end
+    comes = F.col("_before").isNull() | (F.col("_before") < F.col("_from"))
+    goes = F.col("_next").isNull() | (F.col("_next") > until)
     # who is there over midnight counts for the next day from its first moment
     midnight = F.date_trunc("day", until - F.expr("INTERVAL 1 MICROSECOND"))
-    nights = visits.where(midnight > F.col("_from")).select(place, midnight.alias("_time"), F.lit(0).alias("_move"))
-    moments = moves.unionByName(nights).groupBy(place, "_time").agg(F.sum("_move").alias("_move"))
-    levels = running_totals(spread_rows(moments, [place], ["_time"]), [place], ["_time"], {"peak": ("sum", F.col("_move"))})
+    moves = [F.when(happens & (slice_of(time) == F.col("_slice")), F.struct(time.alias("_time"), F.lit(move).alias("_move")))
+             for happens, time, move in ((comes, F.col("_from"), 1), (midnight > F.col("_from"), midnight, 0), (goes, until, -1))]
+    moves = visits.select(place, "_slice", F.inline(F.array_compact(F.array(*moves)))).withColumn("day", F.to_date("_time"))
+    # all moves of one moment count together
+    so_far = Window.partitionBy(place, "_slice", "day").orderBy("_time")
+    first = F.max_by(F.struct("_more", "_time"), F.struct("_more", -F.unix_micros("_time")))
+    slices = moves.withColumn("_more", F.sum("_move").over(so_far)).groupBy(place, "_slice", "day") \
+        .agg(F.sum("_move").alias("_change"), first.alias("_first")).select(place, "_slice", "day", "_change", "_first.*")
+    order = ["_slice", "day"]
+    levels = running_totals(spread_rows(cut_lineage(slices), [place], order), [place], order, {"_after": ("sum", F.col("_change"))}) \
+        .withColumn("peak", F.col("_after") - F.col("_change") + F.col("_more"))
     best = F.max_by(F.struct("peak", "_time"), F.struct("peak", -F.unix_micros("_time")))
-    return levels.groupBy(place, F.to_date("_time").alias("day")).agg(best.alias("_best")).where("_best.peak > 0") \
+    return levels.groupBy(place, "day").agg(best.alias("_best")).where("_best.peak > 0") \
         .select(place, "day", "_best.peak", F.col("_best._time").alias("peak_at"))
