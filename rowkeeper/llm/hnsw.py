Nearest vectors: less bookkeeping for each step of a graph search

Symptom: op3_nearest_vectors spent nearly all its CPU time in Python, building and searching the graphs.
Evidence: in a profile of one graph, comparing vectors took 6 % of a search; the rest went into copying, sorting and merging all 300 candidates of each query at every step.
Fix: a step now merges only new nodes that are nearer than the farthest candidate, finds the next nodes to follow without sorting, and remembers visited nodes in one byte instead of four; distances among candidates come from one matrix product.
Effect: at 0.6 GB of input CPU 284 -> 264 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 10264 -> 6077 s, shuffle 8.13 -> 8.13 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 102 -> 74 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 270 -> 221 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -30,56 +30,69 @@ class Graph(NamedTuple):
 def _search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int
             ) -> tuple[np.ndarray, np.ndarray]:
     """The nearest nodes of each query that a search from its entry finds, nearest first."""
-    n = len(queries)
-    rows = np.arange(n)[:, None]
-    nodes = np.full((n, width), -1)
-    near = np.full((n, width), -np.inf, np.float32)
-    done = np.ones((n, width), bool)
-    nodes[:, 0], done[:, 0] = entries, False
-    near[:, 0] = np.einsum("nd,nd->n", queries, vectors[entries])
-    seen = np.full((n, len(links)), -1, np.int32)
-    seen[rows[:, 0], entries] = 0
+    n, size = len(queries), len(links) + 1
+    # what each query has met, one query after the other; the last place of each stands for a missing link, -1
+    seen = np.zeros(n * size, bool)
+    seen[size - 1::size] = True
+    seen[np.arange(n) * size + entries] = True
+    # candidates, with room for those that one step adds; ``open_`` is the distance of those not followed yet
+    most = width + FOLLOW * links.shape[1]
+    nodes = np.full((n, most), -1, np.int32)
+    far = np.full((n, most), np.inf, np.float32)
+    nodes[:, 0], far[:, 0] = entries, -np.einsum("nd,nd->n", queries, vectors[entries])
+    open_ = far.copy()
+    all_nodes, all_far = nodes[:, :width].copy(), far[:, :width].copy()
     active = np.arange(n)
     while len(active):
-        at = active[:, None]
-        # each query follows its nearest candidates that it hasn't followed yet
-        waiting = np.where(done[active], -np.inf, near[active])
-        pick = np.argsort(-waiting, axis=1)[:, :FOLLOW]
-        open_ = np.take_along_axis(waiting, pick, 1) > -np.inf
-        found = links[np.where(open_, nodes[at, pick], 0)]
-        found[~open_] = -1
-        done[at, pick] = True
-        found = found.reshape(len(active), -1)
-        new = (found >= 0) & (seen[at, found] < 0)
-        # of a node met twice in this step, the last place counts
-        place = np.broadcast_to(np.arange(found.shape[1]), found.shape)
-        r, c = np.nonzero(new)
-        seen[active[r], found[r, c]] = c
-        new &= seen[at, found] == place
-        r, c = np.nonzero(new)
-        score = np.full(found.shape, -np.inf, np.float32)
-        score[r, c] = np.einsum("nd,nd->n", queries[active[r]], vectors[found[r, c]])
-        all_near = np.concatenate((near[active], score), 1)
-        best = np.argpartition(-all_near, width - 1, axis=1)[:, :width]
-        nodes[active] = np.take_along_axis(np.concatenate((nodes[active], found), 1), best, 1)
-        near[active] = kept = np.take_along_axis(all_near, best, 1)
-        done[active] = left = np.take_along_axis(np.concatenate((done[active], ~new), 1), best, 1) | (kept == -np.inf)
-        active = active[~left.all(axis=1)]
-    order = np.argsort(-near, axis=1, kind="stable")
-    near = np.take_along_axis(near, order, 1)
-    return np.where(near > -np.inf, np.take_along_axis(nodes, order, 1), -1), near
+        rows = np.arange(len(active))
+        found = np.full((len(active), FOLLOW, links.shape[1]), -1)
+        for k in range(FOLLOW):
+            # each query follows its nearest candidate that it hasn't followed yet
+            pick = open_[:, :width].argmin(axis=1)
+            some = open_[rows, pick] < np.inf
+            found[some, k] = links[nodes[rows[some], pick[some]]]
+            open_[rows, pick] = np.inf
+        met = (found.reshape(len(active), -1) + active[:, None] * size).ravel()
+        met = np.sort(met[~seen.take(met)])
+        met = met[np.diff(met, prepend=-1) > 0]
+        seen[met] = True
+        query = met // size
+        node = met - query * size
+        score = -np.einsum("nd,nd->n", queries.take(query, axis=0), vectors.take(node, axis=0))
+        # only nodes nearer than the farthest candidate take its place
+        row = np.searchsorted(active, query)
+        nearer = score < far[:, :width].max(axis=1)[row]
+        row, node, score = row[nearer], node[nearer], score[nearer]
+        if len(row):
+            count = np.bincount(row, minlength=len(active))
+            column = width + np.arange(len(row)) - (np.cumsum(count) - count)[row]
+            upto = width + count.max()
+            far[:, width:upto] = open_[:, width:upto] = np.inf
+            nodes[row, column], far[row, column], open_[row, column] = node, score, score
+            best = np.argpartition(far[:, :upto], width - 1, axis=1)[:, :width] + rows[:, None] * most
+            for x in (nodes, far, open_):
+                x[:, :width] = x.take(best)
+        ended = open_[:, :width].min(axis=1) == np.inf
+        if ended.any():
+            all_nodes[active[ended]], all_far[active[ended]] = nodes[ended, :width], far[ended, :width]
+            active, nodes, far, open_ = (x[~ended] for x in (active, nodes, far, open_))
+    order = np.argsort(all_far, axis=1, kind="stable")
+    near = -np.take_along_axis(all_far, order, 1)
+    return np.where(near > -np.inf, np.take_along_axis(all_nodes, order, 1), -1), near
 
 
 def _spread(vectors: np.ndarray, nodes: np.ndarray, near: np.ndarray, most: int) -> np.ndarray:
     """Of candidates, nearest first, those that are nearer to the query than to any chosen before."""
     some = vectors[np.maximum(nodes, 0)]
-    between = np.einsum("nad,nbd->nab", some, some)
+    between = some @ some.transpose(0, 2, 1)
     chosen = np.zeros(nodes.shape, bool)
     closest = np.full(nodes.shape, -np.inf, np.float32)
+    count = np.zeros(len(nodes), int)
     for c in range(nodes.shape[1]):
-        take = (nodes[:, c] >= 0) & (near[:, c] > closest[:, c]) & (chosen.sum(axis=1) < most)
+        take = (nodes[:, c] >= 0) & (near[:, c] > closest[:, c]) & (count < most)
         chosen[:, c] = take
-        closest = np.where(take[:, None], np.maximum(closest, between[:, :, c]), closest)
+        count += take
+        closest = np.where(take[:, None], np.maximum(closest, between[:, c]), closest)
     order = np.argsort(~chosen, axis=1, kind="stable")[:, :most]
     return np.where(np.take_along_axis(chosen, order, 1), np.take_along_axis(nodes, order, 1), -1)
 
