Minimal keys: need no checkpoint folder

Symptom: minimal_keys had come to need a checkpoint folder, which a session on a cluster may not have set.
Evidence: the first rows, on which column sets are tried together, were written there, though only two small steps read them.
Fix: these steps take the first rows from the table themselves.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1516 -> 902 s, shuffle 6.68 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 14.76 -> 5.98 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 6982 -> 4640 s, shuffle 48.62 -> 28.99 GB, spill 0.00 -> 0.00 GB, read 112.71 -> 56.59 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1559 -> 922 s, shuffle 6.61 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 14.69 -> 5.76 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -90,7 +90,7 @@ def minimal_keys(df: DataFrame) -> list[list[str]]:
         return []
     full = [c for c, n in zip(columns, nulls) if not n]
     left = [frozenset([c]) for c in full]
-    few = cut_lineage(df.select(*columns).limit(FEW))
+    few = df.select(*columns).limit(FEW)
     while left and (found := _quick_agreements(few, left, columns, 1)):
         left = _unrefuted(left, found, full)
     keys: list[frozenset[str]] = []

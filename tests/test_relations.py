@@ -90,6 +90,7 @@ def test_one_look_refutes_many_column_sets(spark):
 def test_only_keys_are_tried_on_the_whole_table(spark, monkeypatch):
     tried, try_one = [], relations._agreements
     monkeypatch.setattr(relations, "_agreements", lambda df, columns, every: tried.append(sorted(columns)) or try_one(df, columns, every))
+    monkeypatch.setattr(relations, "cut_lineage", None)  # a session without a checkpoint folder will do
     rows = [(i, i // 10, i % 10, i % 3, None if i % 4 else "x") for i in range(300)]
     df = spark.createDataFrame(rows + rows[:50], "a int, b int, c int, d int, e string")
     assert minimal_keys(df) == [["a"], ["b", "c"]] == sorted(tried)
